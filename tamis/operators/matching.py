@@ -113,22 +113,29 @@ def similarity_pairs(vocab: DataFrame, threshold: int = DEFAULT_THRESHOLD, col:
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be in (0, 100]")
     tok = _tokens(vocab, col)
-    exploded = tok.select("s", "len", F.posexplode("toks").alias("_p", "tok")).drop("_p")
+    exploded = tok.select("s", "len", F.explode("toks").alias("tok"))
+    # Token frequencies: bounded by distinct characters x longest spelling; adaptive execution
+    # broadcasts them once their measured size is known to be small.
     freq = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    # The token table is bounded by (distinct characters x longest spelling); its size is checked.
-    ranked = join_sized(exploded, freq, "tok", "inner", None if freq.isStreaming else _count_bound(freq))
+    ranked = exploded.join(freq, "tok")
     w = Window.partitionBy("s").orderBy("df", "tok")
     prefix = (ranked.withColumn("rk", F.row_number().over(w))
               .filter(F.col("rk") <= F.col("len") - _min_overlap(F.col("len"), threshold) + 1)
-              .select("s", "len", "tok"))
+              .select("s", "len", "tok", "rk"))
     t = threshold
     probe = prefix.select(
-        F.col("s").alias("a"), "tok",
+        F.col("s").alias("a"), "tok", F.col("rk").alias("ra"), F.col("len").alias("la"),
         F.explode(F.sequence(_min_overlap(F.col("len"), t),
-                             F.floor(F.col("len") * (200 - t) / t).cast("int"))).alias("plen"),
+                             F.floor(F.col("len") * (200 - t) / t).cast("int"))).alias("lb"),
     )
-    build = prefix.select(F.col("s").alias("b"), "tok", F.col("len").alias("plen"))
-    cands = probe.join(build, ["tok", "plen"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()
+    build = prefix.select(F.col("s").alias("b"), "tok", F.col("rk").alias("rb"), F.col("len").alias("lb"))
+    shared = probe.join(build, ["tok", "lb"]).filter(F.col("a") < F.col("b"))
+    # Positional filter: the first shared token (in global order) sits at ranks (ra, rb), so the
+    # overlap is at most 1 + min(la - ra, lb - rb); pairs that cannot reach the threshold are dropped
+    # before the exact score.
+    first = shared.groupBy("a", "b", "la", "lb").agg(F.min(F.struct("ra", "rb")).alias("f"))
+    bound = F.lit(1) + F.least(F.col("la") - F.col("f.ra"), F.col("lb") - F.col("f.rb"))
+    cands = first.filter(bound * 200 >= (F.col("la") + F.col("lb")) * t).select("a", "b")
     return _verify(cands, tok, threshold)
 
 
@@ -158,10 +165,6 @@ def approx_similarity_pairs(vocab: DataFrame, threshold: int = DEFAULT_THRESHOLD
     return _verify(cands, tok, threshold)
 
 
-def _count_bound(df: DataFrame) -> int:
-    return df.count()
-
-
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str = "a",
                          dst: str = "b", max_rounds: int = 64) -> DataFrame:
     """(vertex, component): the smallest vertex of each connected component; singletons map to themselves.
@@ -188,9 +191,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
                  .select(F.least("y", "m").alias("u"), F.greatest("y", "m").alias("w"))
                  .filter(F.col("u") != F.col("w")).distinct())
         small = checkpointed(small)
-        unchanged = small.count() == e.count() and small.join(e, ["u", "w"], "left_anti").isEmpty()
         e = small
-        if unchanged:
+        # Converged when the edges form stars: no vertex is both a centre (u) and a leaf (w); each
+        # star's centre is then its component's smallest vertex.
+        if small.select(F.col("w").alias("x")).join(small.select(F.col("u").alias("x")), "x", "left_semi").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

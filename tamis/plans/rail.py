@@ -113,29 +113,30 @@ class CleaningRun:
         cv = self.column_value_counts.filter(F.col("column").isin(self.station_columns) & F.col("value").isNotNull())
         return cv.groupBy("value").agg(F.sum("n").alias("n"))
 
+    # The vocabulary-sized tables below derive from the checkpointed value counts and the
+    # checkpointed component edges, so their lineage stays short without materialising each one.
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return checkpointed(matching.vocabulary(self.value_counts))
+        return matching.vocabulary(self.value_counts)
 
     @cached_property
     def similarity_pairs(self) -> DataFrame:
-        return checkpointed(matching.similarity_pairs(self.vocabulary, self.threshold))
+        return matching.similarity_pairs(self.vocabulary, self.threshold)
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return checkpointed(matching.station_clusters(self.vocabulary, self.similarity_pairs))
+        return matching.station_clusters(self.vocabulary, self.similarity_pairs)
 
     @cached_property
     def cluster_canonical(self) -> DataFrame:
-        return checkpointed(matching.canonical_names(self.vocabulary, self.clusters))
+        return matching.canonical_names(self.vocabulary, self.clusters)
 
     @cached_property
     def canonical_names(self) -> DataFrame:
         """(spelling, canonical), corrected by the reviews when given."""
         if self.reviews is None:
             return self.cluster_canonical
-        return checkpointed(matching.apply_reviews(self.cluster_canonical, self.reviews)
-                            .select("spelling", "canonical"))
+        return matching.apply_reviews(self.cluster_canonical, self.reviews).select("spelling", "canonical")
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -143,8 +144,14 @@ class CleaningRun:
         return checkpointed(matching.value_dictionary(self.value_counts, self.canonical_names))
 
     @cached_property
+    def dictionary_sizes(self) -> tuple[int, int]:
+        """(values, distinct canonical names) of the dictionary, from one job."""
+        r = self.dictionary.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("canonical").alias("names")).first()
+        return r["rows"], r["names"]
+
+    @property
     def dictionary_rows(self) -> int:
-        return self.dictionary.count()
+        return self.dictionary_sizes[0]
 
     # ---- rewrite, recover, derive -----------------------------------------------------------------
     @cached_property
@@ -204,7 +211,7 @@ class CleaningRun:
     def route_bound(self) -> int | None:
         """A proven bound on the number of routes: distinct canonical names squared, or the counted
         number of routes when that bound is too loose for broadcasting."""
-        names = self.dictionary.select("canonical").distinct().count() + 1
+        names = self.dictionary_sizes[1] + 1
         if names * names <= BROADCAST_MAX_ROWS:
             return names * names
         return self.canonical.select(*S.ROUTE).distinct().count()
