@@ -66,26 +66,26 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """(x, y, r) for every ordered pair: Pearson r over rows where both are non-null.
 
     Null with fewer than two such rows or a constant column over them; symmetric, r(x, x) = 1.
-    One aggregate evaluates every unordered pair.
+    Each row is expanded into one (pair, x, y) entry per unordered pair and aggregated by pair, so the
+    aggregation stays small however many columns are correlated; partial aggregation leaves one row
+    per pair and partition to shuffle.
     """
-    aggs = []
+    spark = df.sparkSession
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        x, y = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xm, ym = F.when(both, x), F.when(both, y)
-        aggs += [F.count_if(both).alias(f"n_{i}_{j}"), F.covar_samp(xm, ym).alias(f"c_{i}_{j}"),
-                 F.stddev_samp(xm).alias(f"sx_{i}_{j}"), F.stddev_samp(ym).alias(f"sy_{i}_{j}")]
-    agg = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        n, c, sx, sy = (F.col(f"{p}_{i}_{j}") for p in ("n", "c", "sx", "sy"))
-        ok = (n >= 2) & (sx > 0) & (sy > 0)
-        r = F.when(ok, F.lit(1.0) if i == j else F.try_divide(c, sx * sy))
-        rows.append(F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"), r.alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(columns[j]).alias("x"), F.lit(columns[i]).alias("y"), r.alias("r")))
-    return agg.select(F.explode(F.array(*rows)).alias("t")).select("t.*")
+    entries = F.array(*[F.struct(F.lit(k).alias("p"), F.col(columns[i]).cast("double").alias("x"),
+                                 F.col(columns[j]).cast("double").alias("y"))
+                        for k, (i, j) in enumerate(pairs)])
+    long = df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"),
+                                  F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    names = spark.createDataFrame([(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)],
+                                  "p int, x string, y string")
+    joined = names.join(F.broadcast(stats), "p", "left")
+    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(ok, F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.try_divide(F.col("c"), F.col("sx") * F.col("sy"))))
+    upper = joined.select("x", "y", r.alias("r"))
+    lower = upper.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
+    return upper.unionByName(lower)
 
 
 def _auto_bins(n: int, vmin: float, vmax: float, q1: float, q3: float) -> tuple[float, float, int]:

@@ -189,19 +189,19 @@ def recover_overall_delay(spark, data_dir):
 
 def repair_negative_counts(spark, data_dir):
     run = cleaning_run(spark, data_dir)
-    neg, _, _ = repair_chain(run, run.staged(run.canonical, "canonical"))
+    neg, _, _ = repair_chain(run, run.canonical)
     return neg.select(*S.KEPT_COLUMNS, "fixed_negative")
 
 
 def repair_counts_over_scheduled(spark, data_dir):
     run = cleaning_run(spark, data_dir)
-    _, over, _ = repair_chain(run, run.staged(run.canonical, "canonical"))
+    _, over, _ = repair_chain(run, run.canonical)
     return over.select(*S.KEPT_COLUMNS, "fixed_over")
 
 
 def repair_delay_hierarchy(spark, data_dir):
     run = cleaning_run(spark, data_dir)
-    _, _, hier = repair_chain(run, run.staged(run.canonical, "canonical"))
+    _, _, hier = repair_chain(run, run.canonical)
     return hier.select(*S.KEPT_COLUMNS, "fixed_hierarchy")
 
 

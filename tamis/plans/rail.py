@@ -6,9 +6,10 @@ read export -> drop comment columns -> drop exact duplicates -> require key fiel
 -> repair negative counts -> repair counts over scheduled -> repair the delay hierarchy -> rates.
 
 Every intermediate is a lazy DataFrame exposed as a property, so each query reuses the exact step
-it reports on. Two things are materialised: the station dictionary (it is small, and building it
-needs a loop of jobs) and the table entering the repairs, staged as Parquet in the checkpoint folder
-so that the four median layers read only the columns they need instead of recomputing parsing.
+it reports on. Two things are materialised: the typed rows, staged as Parquet in the checkpoint folder
+(the dictionary, the rewrite and the four median layers all read them, and column pruning lets each
+read only what it needs instead of re-running deduplication and parsing), and the station dictionary
+(it is small, and building it needs a loop of jobs).
 """
 
 from __future__ import annotations
@@ -66,8 +67,11 @@ class CleaningRun:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return cleaning.type_columns(self.key_complete, ["date"], S.NUMERIC_COLUMNS, S.LABEL_COLUMNS,
-                                     on_date_error=self.on_date_error)
+        """Key-complete rows with typed columns, staged once: the station dictionary and the main path
+        both read it, so deduplication and parsing run a single time."""
+        typed = cleaning.type_columns(self.key_complete, ["date"], S.NUMERIC_COLUMNS, S.LABEL_COLUMNS,
+                                      on_date_error=self.on_date_error)
+        return self.staged(typed, "typed")
 
     # ---- station dictionary -----------------------------------------------------------------------
     @cached_property
@@ -193,12 +197,11 @@ class CleaningRun:
 
     @cached_property
     def featured(self) -> DataFrame:
-        """Recovered rows plus year, month, season and delay_category, staged for the repairs."""
-        df = self.recovered_flags.withColumns({
+        """Recovered rows plus year, month, season and delay_category."""
+        return self.recovered_flags.withColumns({
             "year": F.year("date"),
             "month": F.month("date"),
         }).withColumns({"season": season(F.col("month")), "delay_category": delay_category(F.col("arr_all"))})
-        return self.staged(df, "featured")
 
     def staged(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet under the checkpoint folder and read it back (lineage cut, columns prunable)."""

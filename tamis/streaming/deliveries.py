@@ -24,6 +24,13 @@ from tamis.runtime import path_exists
 from tamis.sources.export import null_missing_values
 
 LINE_ID = ["delivery_id", "line_no"]
+# Stored lines are partitioned by a hash bucket of delivery_id (then batch id), so that looking up a
+# batch's deliveries reads only their buckets while a batch writes at most this many folders.
+DELIVERY_BUCKETS = 16
+
+
+def _bucket(col: str = "delivery_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(DELIVERY_BUCKETS)).cast("int")
 VERSION_ORDER = ["received_at", "delivery_id", "line_no"]
 DELIVERY_META = ["delivery_id", "file_name", "received_at", "line_no"]
 
@@ -58,7 +65,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def read_delivery_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    """Delivery lines arriving as Parquet files anywhere below ``source_dir`` (optionally matching ``glob``)."""
+    reader = spark.readStream.schema(DELIVERY_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -71,25 +79,27 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
      .partitionBy(*partitions).parquet(path))
 
 
-def _stored_ids(spark: SparkSession, paths: list[str], delivery_ids: list, batch_id: int) -> DataFrame | None:
+def _stored_ids(spark: SparkSession, paths: list[str], buckets: list[int], batch_id: int) -> DataFrame | None:
     existing = None
     for p in paths:
         if not path_exists(spark, p):
             continue
-        ids = (spark.read.parquet(p).filter(F.col("delivery_id").isin(delivery_ids) & (F.col("batch_id") != batch_id))
-               .select(F.col("delivery_id").cast("long"), "line_no"))
+        ids = (spark.read.schema("delivery_id long, line_no long, dbucket int, batch_id long").parquet(p)
+               .filter(F.col("dbucket").isin(buckets) & (F.col("batch_id") != batch_id))
+               .select("delivery_id", "line_no"))
         existing = ids if existing is None else existing.unionByName(ids)
     return existing
 
 
 def _new_lines(batch: DataFrame, stored_paths: list[str], batch_id: int) -> DataFrame:
+    """The batch's distinct lines not stored by another batch (a replay of this batch replaces its own)."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(LINE_ID)
-    ids = [r[0] for r in lines.select("delivery_id").distinct().collect()]
-    stored = _stored_ids(spark, stored_paths, ids, batch_id)
+    lines = batch.dropDuplicates(LINE_ID).withColumn("dbucket", _bucket())
+    buckets = [r[0] for r in lines.select("dbucket").distinct().collect()]
+    stored = _stored_ids(spark, stored_paths, buckets, batch_id)
     if stored is not None:
         lines = lines.join(stored, LINE_ID, "left_anti")
-    return lines
+    return lines.drop("dbucket")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -112,10 +122,11 @@ def validate_deliveries(spark: SparkSession, source_dir: str, out_dir: str, chec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _new_lines(batch, [typed_path, quarantine_path], batch_id)
-        out = typed_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        out = (typed_lines(lines).withColumn("dbucket", _bucket())
+               .withColumn("batch_id", F.lit(batch_id).cast("long")).persist())
         try:
-            _write_batch(out.filter("accepted"), typed_path, ["delivery_id", "batch_id"])
-            _write_batch(out.filter(~F.col("accepted")), quarantine_path, ["delivery_id", "batch_id"])
+            _write_batch(out.filter("accepted"), typed_path, ["dbucket", "batch_id"])
+            _write_batch(out.filter(~F.col("accepted")), quarantine_path, ["dbucket", "batch_id"])
         finally:
             out.unpersist()
 
@@ -128,7 +139,8 @@ STORED_SCHEMA = T.StructType(
      T.StructField("received_at", T.TimestampType()), T.StructField("accepted", T.BooleanType()),
      T.StructField("reason", T.StringType())]
     + list(S.TYPED_SCHEMA.fields)
-    + [T.StructField("delivery_id", T.LongType()), T.StructField("batch_id", T.LongType())]
+    + [T.StructField("delivery_id", T.LongType()), T.StructField("dbucket", T.IntegerType()),
+       T.StructField("batch_id", T.LongType())]
 )
 
 
@@ -142,6 +154,10 @@ def read_validated(spark: SparkSession, out_dir: str) -> DataFrame:
     return df.select(*VALIDATED_COLUMNS, "file_name")
 
 
+VERSION_SCHEMA = ("date date, service string, dep_station string, arr_station string, received_at timestamp, "
+                  "delivery_id long, line_no long, arr_all double, month_start date, batch_id long")
+
+
 # ---- running monthly trend -----------------------------------------------------------------------------
 
 def monthly_trend_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -167,7 +183,7 @@ def monthly_trend_stream(spark: SparkSession, source_dir: str, out_dir: str, che
             _write_batch(v, versions_path, ["month_start", "batch_id"])
         finally:
             v.unpersist()
-        stored = (spark.read.parquet(versions_path)
+        stored = (spark.read.schema(VERSION_SCHEMA).parquet(versions_path)
                   .filter(F.col("month_start").isin(months) & (F.col("batch_id") <= batch_id)).drop("batch_id"))
         current = latest_per_key(stored, S.MERGE_KEY, VERSION_ORDER)
         trend = current.groupBy("month_start").agg(F.count(F.lit(1)).alias("n_keys"), F.count("arr_all").alias("n"),
@@ -202,15 +218,16 @@ def station_vocabulary_stream(spark: SparkSession, source_dir: str, out_dir: str
         new = _new_lines(batch, [lines_path], batch_id)
         acc = (typed_lines(new).filter("accepted")
                .select("delivery_id", "line_no", "dep_station", "arr_station")
+               .withColumn("dbucket", _bucket())
                .withColumn("batch_id", F.lit(batch_id).cast("long"))).persist()
         try:
-            _write_batch(acc, lines_path, ["delivery_id", "batch_id"])
+            _write_batch(acc, lines_path, ["dbucket", "batch_id"])
             cells = acc.select(F.explode(F.array("dep_station", "arr_station")).alias("v")).filter(F.col("v").isNotNull())
             counts = (cells.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
                       .select(clean_spelling(F.col("v")).alias("spelling"), "n")
                       .filter(is_valid_spelling(F.col("spelling"))))
             if path_exists(spark, counts_path):
-                prev_all = spark.read.parquet(counts_path).filter(F.col("batch_id") < batch_id)
+                prev_all = spark.read.schema("spelling string, n bigint, batch_id long").parquet(counts_path).filter(F.col("batch_id") < batch_id)
                 last = prev_all.agg(F.max("batch_id")).first()[0]
                 if last is not None:
                     counts = counts.unionByName(prev_all.filter(F.col("batch_id") == last).select("spelling", "n"))
