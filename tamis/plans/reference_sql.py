@@ -1,4 +1,131 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over tables registered as views
-under their names. Used by the test suite to check the Spark jobs."""
+"""Reference SQL (DuckDB dialect) stating what some reports return, over the input tables registered as
+views under their names (punctuality_raw, punctuality_revisions, csv_export_lines, merge_reviews).
 
-REFERENCE_SQL: dict[str, str] = {}
+The statements are independent of the Spark code and are used by the test suite to check it.
+"""
+
+from tamis import schema as S
+from tamis.functions.text import MISSING_VALUE_WORDS
+
+_WORDS = ", ".join("'" + w.replace("'", "''") + "'" for w in MISSING_VALUE_WORDS)
+# RE2 class of the characters Python's str.isspace() accepts.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _nulled(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_WORDS}) THEN NULL ELSE {c} END AS {c}"
+
+
+READ_EXPORT_SQL = "SELECT " + ", ".join(_nulled(c) for c in S.RAW_COLUMNS) + " FROM punctuality_raw"
+
+DROP_COMMENTS_SQL = f"SELECT {', '.join(S.KEPT_COLUMNS)} FROM ({READ_EXPORT_SQL})"
+
+DISTINCT_RECORDS_SQL = f"SELECT DISTINCT * FROM ({DROP_COMMENTS_SQL})"
+
+KEY_COMPLETE_SQL = (f"SELECT * FROM ({DISTINCT_RECORDS_SQL}) WHERE "
+                    + " AND ".join(f"{c} IS NOT NULL" for c in S.KEY_COLUMNS))
+
+COMPLETE_CASES_SQL = (f"SELECT * FROM ({READ_EXPORT_SQL}) WHERE "
+                      + " AND ".join(f"{c} IS NOT NULL" for c in S.RAW_COLUMNS))
+
+_NULL_CELLS = " + ".join(f"({c} IS NULL)::BIGINT" for c in S.RAW_COLUMNS)
+_COL_NULLS = ", ".join(f"count(*) - count({c}) AS n_{c}" for c in S.RAW_COLUMNS)
+_PERFECT_COLS = " + ".join(f"(n_{c} = 0)::INT" for c in S.RAW_COLUMNS)
+NULL_SUMMARY_SQL = f"""
+WITH r AS ({READ_EXPORT_SQL}),
+a AS (SELECT count(*) AS rows, sum({_NULL_CELLS}) AS null_cells, count(*) FILTER (WHERE {_NULL_CELLS} = 0) AS perfect_rows,
+             {_COL_NULLS} FROM r)
+SELECT rows::BIGINT AS rows, {len(S.RAW_COLUMNS)}::INT AS columns, coalesce(null_cells, 0)::BIGINT AS null_cells,
+       perfect_rows::BIGINT AS perfect_rows, (rows - perfect_rows)::BIGINT AS rows_lost_if_strict_drop,
+       ({_PERFECT_COLS})::INT AS perfect_columns, ({len(S.RAW_COLUMNS)} - ({_PERFECT_COLS}))::INT AS columns_lost_if_strict_drop
+FROM a
+"""
+
+NORMALIZED_LABELS_SQL = f"""
+SELECT DISTINCT text, upper({_strip('text')}) AS normalized
+FROM (SELECT unnest([service, dep_station, arr_station]) AS text FROM ({KEY_COMPLETE_SQL}))
+WHERE text IS NOT NULL
+"""
+
+_PLAIN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXTS_SQL = f"""
+WITH t AS (SELECT DISTINCT text FROM (SELECT unnest([{', '.join(S.NUMERIC_COLUMNS)}]) AS text FROM ({KEY_COMPLETE_SQL}))
+           WHERE text IS NOT NULL),
+s AS (SELECT text, replace({_strip('text')}, ',', '.') AS s FROM t),
+v AS (SELECT text, CASE WHEN regexp_matches(s, '{_PLAIN}') THEN TRY_CAST(s AS DOUBLE) END AS value FROM s)
+SELECT text, CASE WHEN isfinite(value) THEN value END AS value FROM v
+"""
+
+MONTH_DATES_SQL = f"""
+WITH t AS (SELECT DISTINCT date AS date_text FROM ({KEY_COMPLETE_SQL}) WHERE date IS NOT NULL),
+s AS (SELECT date_text, {_strip('date_text')} AS s FROM t),
+p AS (SELECT date_text, s, string_split_regex(s, '[-/]') AS p FROM s)
+SELECT date_text, coalesce(
+  CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{1,2}}') THEN try_strptime(p[1] || '-' || p[2] || '-1', '%Y-%m-%d')::DATE END,
+  CASE WHEN regexp_full_match(s, '[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(p[2] || '-' || p[1] || '-1', '%Y-%m-%d')::DATE END,
+  CASE WHEN regexp_full_match(s, '[0-9]{{4}}/[0-9]{{1,2}}') THEN try_strptime(p[1] || '-' || p[2] || '-1', '%Y-%m-%d')::DATE END,
+  CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime(p[1] || '-' || p[2] || '-' || p[3], '%Y-%m-%d')::DATE END,
+  CASE WHEN regexp_full_match(s, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(p[3] || '-' || p[1] || '-' || p[2], '%Y-%m-%d')::DATE END,
+  CASE WHEN regexp_full_match(s, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(p[3] || '-' || p[2] || '-' || p[1], '%Y-%m-%d')::DATE END
+) AS date
+FROM p
+"""
+
+def _clean(expr: str) -> str:
+    inner = f"upper({_strip(expr)})"
+    return ("replace(" + _strip(f"regexp_replace(translate({inner}, '13458@''`-', 'IEASBA'), '{_WS}+', ' ', 'g')")
+            + ", 'ST ', 'SAINT ')")
+
+
+_TYPED_LABELS_SQL = f"""
+SELECT upper({_strip('dep_station')}) AS dep_station, upper({_strip('arr_station')}) AS arr_station
+FROM ({KEY_COMPLETE_SQL})
+"""
+_INVALID = "('', '0', 'NAN', 'NONE', 'NULL', 'N/A', 'NA')"
+
+STATION_SPELLING_SQL = f"""
+WITH v AS (SELECT DISTINCT value FROM (SELECT unnest([dep_station, arr_station]) AS value FROM ({_TYPED_LABELS_SQL}))
+           WHERE value IS NOT NULL)
+SELECT value, {_clean('value')} AS cleaned, {_clean('value')} NOT IN {_INVALID} AS valid FROM v
+"""
+
+STATION_VOCABULARY_SQL = f"""
+WITH c AS (SELECT {_clean('value')} AS spelling FROM
+             (SELECT unnest([dep_station, arr_station]) AS value FROM ({_TYPED_LABELS_SQL})) WHERE value IS NOT NULL)
+SELECT spelling, count(*)::BIGINT AS n FROM c WHERE spelling NOT IN {_INVALID} GROUP BY spelling
+"""
+
+# Character multiset overlap: characters numbered by occurrence, then a plain join of (char, k).
+_TOKENS = """
+SELECT s, ch, row_number() OVER (PARTITION BY s, ch ORDER BY pos) AS k
+FROM (SELECT s, unnest(string_split(s, '')) AS ch, generate_subscripts(string_split(s, ''), 1) AS pos FROM {src})
+"""
+
+STATION_SIMILARITY_PAIRS_SQL = f"""
+WITH vocab AS ({STATION_VOCABULARY_SQL}),
+w AS (SELECT spelling AS s FROM vocab),
+tok AS ({_TOKENS.format(src='w')}),
+common AS (SELECT a.s AS a, b.s AS b, count(*) AS c FROM tok a JOIN tok b ON a.ch = b.ch AND a.k = b.k AND a.s < b.s
+           GROUP BY a.s, b.s)
+SELECT a, b, floor(200 * c / (length(a) + length(b)))::INT AS score FROM common
+WHERE floor(200 * c / (length(a) + length(b))) >= 80
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "read_punctuality_export": READ_EXPORT_SQL,
+    "drop_comment_columns": DROP_COMMENTS_SQL,
+    "drop_exact_duplicates": DISTINCT_RECORDS_SQL,
+    "require_key_fields": KEY_COMPLETE_SQL,
+    "complete_cases": COMPLETE_CASES_SQL,
+    "null_summary": NULL_SUMMARY_SQL,
+    "normalize_label_text": NORMALIZED_LABELS_SQL,
+    "parse_decimal_numbers": DECIMAL_TEXTS_SQL,
+    "parse_month_dates": MONTH_DATES_SQL,
+    "clean_station_spelling": STATION_SPELLING_SQL,
+    "station_vocabulary": STATION_VOCABULARY_SQL,
+    "station_similarity_pairs": STATION_SIMILARITY_PAIRS_SQL,
+}
