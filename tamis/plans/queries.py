@@ -30,8 +30,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _input_version(spark: SparkSession, path: str) -> tuple:
+    """(path, bytes, files, modification time) of an input, from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified = fs.makeQualified(hpath)
+    summary = fs.getContentSummary(qualified)
+    return (qualified.toString(), summary.getLength(), summary.getFileCount(),
+            fs.getFileStatus(qualified).getModificationTime())
+
+
+_RUNS: dict[tuple, CleaningRun] = {}
+
+
 def cleaning_run(spark: SparkSession, data_dir: str, **kw) -> CleaningRun:
-    return CleaningRun(spark, read_export(spark, table_path(data_dir, "punctuality_raw")), **kw)
+    """The cleaning run over ``data_dir``'s raw export.
+
+    Within a session, reports over the same version of the same input share one run, so its staged
+    typed rows and station dictionary are built once; a changed input (size, file count or
+    modification time) gets a new run.
+    """
+    path = table_path(data_dir, "punctuality_raw")
+    if kw:
+        return CleaningRun(spark, read_export(spark, path), **kw)
+    key = (spark.sparkContext.applicationId, _input_version(spark, path))
+    run = _RUNS.get(key)
+    if run is None:
+        run = _RUNS[key] = CleaningRun(spark, read_export(spark, path))
+    return run
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ read export -> drop comment columns -> drop exact duplicates -> require key fiel
 -> repair negative counts -> repair counts over scheduled -> repair the delay hierarchy -> rates.
 
 Every intermediate is a lazy DataFrame exposed as a property, so each query reuses the exact step
-it reports on. Two things are materialised: the typed rows, staged as Parquet in the checkpoint folder
-(the dictionary, the rewrite and the four median layers all read them, and column pruning lets each
-read only what it needs instead of re-running deduplication and parsing), and the station dictionary
-(it is small, and building it needs a loop of jobs).
+it reports on. Three things are materialised: the typed rows, staged as Parquet in the checkpoint
+folder (the dictionary, the rewrite and the four median layers all read them, and column pruning lets
+each read only what it needs instead of re-running deduplication and parsing); the station dictionary
+(it is small, and building it needs a loop of jobs); and the cleaned table with its per-row counters,
+which every report reads.
 """
 
 from __future__ import annotations
@@ -229,11 +230,12 @@ class CleaningRun:
 
     @cached_property
     def cleaned_flags(self) -> DataFrame:
-        """The cleaned table plus the per-row recovery and repair counters."""
-        return self.repaired_hierarchy.withColumns({
+        """The cleaned table plus the per-row recovery and repair counters, staged once: every report
+        and counter of the run reads it instead of re-running the four median layers."""
+        return self.staged(self.repaired_hierarchy.withColumns({
             "cancellation_rate": safe_ratio("n_cancel", "n_sched"),
             "punctuality_rate": complement_ratio("n_arr", "n_sched"),
-        })
+        }), "cleaned")
 
     @cached_property
     def cleaned(self) -> DataFrame:
