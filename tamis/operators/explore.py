@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tamis.operators.quantiles import exact_quantiles
 from tamis.runtime import join_sized
 
 
@@ -114,12 +115,11 @@ def histogram(df: DataFrame, col: str) -> DataFrame:
     spark = df.sparkSession
     x = F.col(col).cast("double")
     vals = df.select(x.alias("x")).filter(F.col("x").isNotNull())
-    s = vals.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-                 F.percentile("x", [0.25, 0.75]).alias("q")).first()
     schema = "bin int, lo double, hi double, n bigint"
-    if not s["n"]:
+    s = exact_quantiles(vals, ["x"], [0.25, 0.75]).get((None, "x"))
+    if not s:
         return spark.createDataFrame([], schema)
-    first, last, k = _auto_bins(s["n"], s["lo"], s["hi"], s["q"][0], s["q"][1])
+    first, last, k = _auto_bins(s["n"], s["min"], s["max"], s["q"][0], s["q"][1])
     norm = k / (last - first)
     idx = F.floor((F.col("x") - F.lit(first)) * F.lit(norm)).cast("int")
     idx = F.when(idx >= k, F.lit(k - 1)).otherwise(idx)
@@ -144,15 +144,14 @@ def density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     spark = df.sparkSession
     x = F.col(col).cast("double")
     vals = df.select(x.alias("x")).filter(F.col("x").isNotNull())
-    s = vals.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-                 F.stddev_samp("x").alias("sd"), F.percentile("x", [0.25, 0.75]).alias("q")).first()
     schema = "i int, x double, density double"
-    if not s["n"] or s["n"] < 2 or not s["sd"]:
+    s = exact_quantiles(vals, ["x"], [0.25, 0.75]).get((None, "x"))
+    if not s or s["n"] < 2 or not s["std"]:
         return spark.createDataFrame([], schema)
-    first, last, k = _auto_bins(s["n"], s["lo"], s["hi"], s["q"][0], s["q"][1])
+    first, last, k = _auto_bins(s["n"], s["min"], s["max"], s["q"][0], s["q"][1])
     width = (last - first) / k
-    h = s["sd"] * s["n"] ** (-1.0 / 5.0)
-    lo, hi = float(s["lo"]), float(s["hi"])
+    h = s["std"] * s["n"] ** (-1.0 / 5.0)
+    lo, hi = float(s["min"]), float(s["max"])
     step = (hi - lo) / (grid - 1)
     weights = vals.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
     contrib = weights.select(
@@ -170,39 +169,44 @@ BOX_COLUMNS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_b
 
 
 def box_stats(df: DataFrame, value: str, by: list[str] | None = None, group_rows: int | None = None) -> DataFrame:
-    """Box-plot figures of ``value`` (optionally per group of ``by``): n, linear quartiles, whiskers at
-    the furthest values within 1.5 IQR of the quartiles, and n_beyond, the values outside the whiskers.
+    """Box-plot figures of ``value`` (optionally per group of one column ``by``): n, linear quartiles,
+    whiskers at the furthest values within 1.5 IQR of the quartiles, and n_beyond, the values outside
+    the whiskers.
 
-    Two passes: quartiles per group, then fences joined back (broadcast when the group count is
-    bounded) for the whiskers and the count beyond.
+    Two passes: exact quartiles per group, then the fences (one row per group) joined back for the
+    whiskers and the count beyond. ``group_rows`` is kept for callers that know the group count.
     """
+    spark = df.sparkSession
     by = by or []
+    if len(by) > 1:
+        raise ValueError("box_stats groups by at most one column")
     x = F.col(value).cast("double")
     cond = x.isNotNull()
     for b in by:
         cond = cond & F.col(b).isNotNull()
-    vals = df.filter(cond).select(*by, x.alias("_x"))
-    if not by:
-        vals = vals.withColumn("_g", F.lit(0))
-        keys = ["_g"]
-    else:
-        keys = by
-    q = vals.groupBy(*keys).agg(F.count("_x").alias("n"), F.percentile("_x", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    fences = q.select(*keys, "_lo", "_hi")
-    joined = join_sized(vals, fences, keys, "inner", 1 if not by else group_rows)
-    w = joined.groupBy(*keys).agg(
+    key = by[0] if by else None
+    vals = df.filter(cond).select((F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("_g"),
+                                  x.alias("_x"))
+    stats = exact_quantiles(vals, ["_x"], [0.25, 0.5, 0.75], by="_g" if key else None)
+    rows = []
+    for (g, _), s in stats.items():
+        q1, med, q3 = s["q"]
+        rows.append((g, s["n"], q1, med, q3, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
+    q = spark.createDataFrame(rows, "_g string, n bigint, q1 double, median double, q3 double, _lo double, _hi double")
+    fences = q.select("_g", "_lo", "_hi")
+    joined = vals.join(F.broadcast(fences), vals["_g"].eqNullSafe(fences["_g"])).drop(fences["_g"])
+    w = joined.groupBy("_g").agg(
         F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("upper_whisker"),
         F.count_if((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi"))).alias("n_beyond"),
     )
-    out = q.join(w, keys).select(*by, F.col("n").cast("bigint"), "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                                 F.col("n_beyond").cast("bigint"))
-    if not by:
-        # A single row even without values: every figure null.
-        spark = df.sparkSession
-        empty = spark.createDataFrame([(0,)], "_k int")
-        out = empty.join(out.withColumn("_k", F.lit(0)), "_k", "left").drop("_k")
-    return out
+    out = q.join(w, q["_g"].eqNullSafe(w["_g"])).drop(w["_g"])
+    cols = [F.col("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker", F.col("n_beyond").cast("bigint")]
+    if key:
+        return out.select(F.col("_g").alias(key), *cols)
+    if not rows:
+        # One row even without values: n = 0 and every figure null.
+        return spark.createDataFrame([(0, None, None, None, None, None, None)],
+                                     "n bigint, q1 double, median double, q3 double, lower_whisker double, "
+                                     "upper_whisker double, n_beyond bigint")
+    return out.select(*cols)

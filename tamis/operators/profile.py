@@ -81,17 +81,27 @@ DISTRIBUTION_SCHEMA = ("column string, n bigint, mean double, std double, min do
 def describe(df: DataFrame, columns: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """n, mean, std (sample), min, p25, median, p75, max per column with at least one non-null value.
 
-    Quartiles are exact linear ones (``percentile``) by default; ``approx`` uses ``percentile_approx``
-    with rank error at most n / ``accuracy``, for columns too large for the exact value map.
+    Quartiles are exact linear ones by default (:func:`tamis.operators.quantiles.exact_quantiles`, which
+    never gathers a large column's values in one task); ``approx`` uses ``percentile_approx`` with rank
+    error at most n / ``accuracy`` in a single pass.
     """
     cols = [c for c in columns if c in df.columns]
     if not cols:
         return df.sparkSession.createDataFrame([], DISTRIBUTION_SCHEMA)
+    if not approx:
+        from tamis.operators.quantiles import exact_quantiles
+
+        stats = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+        rows = []
+        for c in cols:
+            s = stats.get((None, c))
+            if s:
+                rows.append((c, s["n"], s["mean"], s["std"], s["min"], *s["q"], s["max"]))
+        return df.sparkSession.createDataFrame(rows, DISTRIBUTION_SCHEMA)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).cast("array<double>") if approx
-             else F.percentile(x, [0.25, 0.5, 0.75]))
+        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
                  F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), q.alias(f"q{i}")]
     agg = df.agg(*aggs)
