@@ -43,6 +43,22 @@ def null_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def null_profile(df: DataFrame) -> tuple[dict, list[tuple[str, int]]]:
+    """The null summary and the per-column null counts from one aggregate (one small row to the driver)."""
+    cols = df.columns
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
+    r = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~any_null).alias("perfect_rows"),
+               *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
+    per = [(c, r[f"_n{i}"]) for i, c in enumerate(cols)]
+    perfect_cols = sum(1 for _, n in per if n == 0)
+    summary = {"rows": r["rows"], "columns": len(cols), "null_cells": sum(n for _, n in per),
+               "perfect_rows": r["perfect_rows"], "rows_lost_if_strict_drop": r["rows"] - r["perfect_rows"],
+               "perfect_columns": perfect_cols, "columns_lost_if_strict_drop": len(cols) - perfect_cols}
+    return summary, per
+
+
 def null_counts(df: DataFrame, stage: str | None = None) -> DataFrame:
     """(stage, column, n_null) for every column, zero counts included."""
     cols = df.columns

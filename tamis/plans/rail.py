@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tamis import schema as S
@@ -70,7 +70,11 @@ class CleaningRun:
     def typed(self) -> DataFrame:
         """Key-complete rows with typed columns, staged once: the station dictionary and the main path
         both read it, so deduplication and parsing run a single time."""
-        typed = cleaning.type_columns(self.key_complete, ["date"], S.NUMERIC_COLUMNS, S.LABEL_COLUMNS,
+        # The deduplicated row count is observed while staging, so the funnel needs no second dedup.
+        self._dedup_observation = Observation("deduplicated")
+        observed = self.deduplicated.observe(self._dedup_observation, F.count(F.lit(1)).alias("rows"))
+        key_complete = cleaning.require_non_null(observed, S.KEY_COLUMNS)
+        typed = cleaning.type_columns(key_complete, ["date"], S.NUMERIC_COLUMNS, S.LABEL_COLUMNS,
                                       on_date_error=self.on_date_error)
         return self.staged(typed, "typed")
 
@@ -126,7 +130,7 @@ class CleaningRun:
 
     @cached_property
     def similarity_pairs(self) -> DataFrame:
-        return matching.similarity_pairs(self.vocabulary, self.threshold)
+        return checkpointed(matching.similarity_pairs(self.vocabulary, self.threshold))
 
     @cached_property
     def clusters(self) -> DataFrame:
@@ -244,13 +248,13 @@ class CleaningRun:
 
     # ---- counters -----------------------------------------------------------------------------------
     def stage_counts(self) -> dict:
-        """Rows of the read export, after deduplication, after the key filter and at the end."""
-        raw_rows = self.raw.count()
-        d = self.deduplicated.agg(
-            F.count(F.lit(1)).alias("dedup"),
-            F.count_if(_all_non_null(S.KEY_COLUMNS)).alias("key"),
-        ).first()
-        return {"raw": raw_rows, "deduplicated": d["dedup"], "key_complete": d["key"], "final": d["key"]}
+        """Rows of the read export, after deduplication, after the key filter and at the end.
+
+        The deduplicated count comes from the observation made while staging the typed rows, the
+        key-complete count from the staged rows themselves; the raw count is a metadata read."""
+        typed_rows = self.typed.count()
+        dedup = self._dedup_observation.get.get("rows")
+        return {"raw": self.raw.count(), "deduplicated": dedup, "key_complete": typed_rows, "final": typed_rows}
 
     def run_counters(self) -> dict:
         """Recovery flags, repair counts and the final table's size and nulls, from one aggregate."""
