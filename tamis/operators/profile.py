@@ -130,11 +130,17 @@ def describe(df: DataFrame, columns: list[str], approx: bool = False, accuracy:
 
 
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(column, n_distinct_est): HyperLogLog++ estimate of distinct non-null values per column."""
+    """(column, n_distinct_est): HyperLogLog++ estimate of distinct non-null values per column.
+
+    Each cell becomes a (column, 64-bit hash) entry and the sketches are built per column by a grouped
+    aggregate, so one aggregation buffer holds one sketch rather than one per column.
+    """
     cols = df.columns
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
-    return _long_rows(agg, [F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("double").alias("n_distinct_est"))
-                            for i, c in enumerate(cols)])
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in cols])))
+    est = cells.groupBy("column").agg(F.approx_count_distinct("h", rsd).cast("double").alias("n_distinct_est"))
+    return est
 
 
 def zscore_outliers(df: DataFrame, columns: list[str], z: float = 3.0, min_n: int = 10) -> DataFrame:

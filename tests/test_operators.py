@@ -272,3 +272,11 @@ def test_pair_score_matches_python(spark):
     for a, b in pairs:
         exp.append(int(200 * sum((Counter(a) & Counter(b)).values()) / (len(a) + len(b))))
     assert got == exp
+
+
+def test_approx_distinct_within_tolerance(spark):
+    rows = [(i % 1000, f"s{i % 37}", None if i % 5 == 0 else float(i % 4000)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "a long, b string, c double")
+    est = {r.column: r.n_distinct_est for r in profile.approx_distinct(df).collect()}
+    for col, exact in (("a", 1000), ("b", 37), ("c", len({float(i % 4000) for i in range(20000) if i % 5}))):
+        assert abs(est[col] - exact) <= 0.05 * exact

@@ -87,3 +87,25 @@ def test_partitioned_write_replaces_months(spark, scratch):
 def test_export_schema_order():
     assert len(S.RAW_COLUMNS) == 26 and len(S.KEPT_COLUMNS) == 23 and len(S.CLEANED_COLUMNS) == 29
     assert len(S.NUMERIC_COLUMNS) == 19 and len(S.EXPORT_HEADERS) == 26
+
+
+def test_read_export_csv_files(spark, scratch):
+    from tamis.sources.export import read_export_csv
+
+    # Made-up export rows; one comment holds a separator, quotes and a line break.
+    fields = [f"v{i}" for i in range(26)]
+    fields[7] = 'late; "very"\nlate'
+    fields[3] = "NA"
+    header = ";".join(S.EXPORT_HEADERS)
+
+    def quote(v):
+        return '"' + v.replace('"', '""') + '"' if any(ch in v for ch in ';"\n') else v
+
+    path = f"{scratch}/export.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + ";".join(quote(v) for v in fields) + "\n" + ";".join(["x"] * 26) + "\n")
+    df = read_export_csv(spark, path)
+    assert df.columns == S.RAW_COLUMNS
+    rows = sorted(df.collect(), key=lambda r: r.date)
+    assert rows[0].cancel_comments == 'late; "very"\nlate' and rows[0].arr_station is None
+    assert rows[1].date == "x"
