@@ -248,9 +248,12 @@ def export_cleaned_csv(spark, data_dir):
 
 
 def write_cleaned_by_month(spark, data_dir):
+    """The cleaned table written by year and month, run twice into the same folder: the rerun replaces
+    each month it writes, so the folder holds every cleaned row exactly once."""
     run = cleaning_run(spark, data_dir)
     path = scratch_path(spark, "cleaned-by-month")
     write_partitioned_by_month(run.cleaned, path)
+    write_partitioned_by_month(run.cleaned, path)
     return spark.read.schema(S.CLEANED_SCHEMA).parquet(path).select(*S.CLEANED_COLUMNS)
 
 
