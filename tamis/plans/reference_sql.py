@@ -115,7 +115,107 @@ SELECT a, b, floor(200 * c / (length(a) + length(b)))::INT AS score FROM common
 WHERE floor(200 * c / (length(a) + length(b))) >= 80
 """
 
+def _decimal(c: str) -> str:
+    s = f"replace({_strip(c)}, ',', '.')"
+    v = f"CASE WHEN regexp_matches({s}, '{_PLAIN}') THEN TRY_CAST({s} AS DOUBLE) END"
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+def _month_date(c: str) -> str:
+    s = _strip(c)
+    p = f"string_split_regex({s}, '[-/]')"
+    layouts = [
+        (r"[0-9]{4}-[0-9]{1,2}", "1", "2", None), (r"[0-9]{1,2}/[0-9]{4}", "2", "1", None),
+        (r"[0-9]{4}/[0-9]{1,2}", "1", "2", None), (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "1", "2", "3"),
+        (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "3", "1", "2"), (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "3", "2", "1"),
+    ]
+    cases = []
+    for rx, y, m, d in layouts:
+        day = "'1'" if d is None else f"{p}[{d}]"
+        cases.append(f"CASE WHEN regexp_full_match({s}, '{rx}') THEN "
+                     f"try_strptime({p}[{y}] || '-' || {p}[{m}] || '-' || {day}, '%Y-%m-%d')::DATE END")
+    return "coalesce(" + ", ".join(cases) + ")"
+
+
+def _typed_expr(c: str) -> str:
+    if c == "date":
+        return f"{_month_date(c)} AS date"
+    if c in S.LABEL_COLUMNS:
+        return f"upper({_strip(c)}) AS {c}"
+    return f"{_decimal(c)} AS {c}"
+
+
+TYPED_SQL = "SELECT " + ", ".join(_typed_expr(c) for c in S.KEPT_COLUMNS) + f" FROM ({KEY_COMPLETE_SQL})"
+
+CALENDAR_SQL = f"""
+SELECT DISTINCT date, year(date)::INT AS year, month(date)::INT AS month,
+  CASE WHEN month(date) IN (12, 1, 2) THEN 'winter' WHEN month(date) IN (3, 4, 5) THEN 'spring'
+       WHEN month(date) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season
+FROM ({TYPED_SQL}) WHERE date IS NOT NULL
+"""
+
+_SORTED_WORDS = "array_to_string(list_sort(list_filter(string_split_regex({x}, '{ws}+'), lambda w: length(w) > 0)), ' ')"
+
+STATION_PAIR_SCORE_SQL = f"""
+WITH p AS (SELECT DISTINCT {_clean('dep_station')} AS dep_spelling, {_clean('arr_station')} AS arr_spelling
+           FROM ({_TYPED_LABELS_SQL})),
+v AS (SELECT * FROM p WHERE dep_spelling NOT IN {_INVALID} AND arr_spelling NOT IN {_INVALID}),
+w AS (SELECT dep_spelling, arr_spelling,
+             {_SORTED_WORDS.format(x='dep_spelling', ws=_WS)} AS a2, {_SORTED_WORDS.format(x='arr_spelling', ws=_WS)} AS b2 FROM v),
+ta AS (SELECT dep_spelling, arr_spelling, ch, row_number() OVER (PARTITION BY dep_spelling, arr_spelling, ch ORDER BY pos) AS k
+       FROM (SELECT dep_spelling, arr_spelling, unnest(string_split(a2, '')) AS ch,
+                    generate_subscripts(string_split(a2, ''), 1) AS pos FROM w)),
+tb AS (SELECT dep_spelling, arr_spelling, ch, row_number() OVER (PARTITION BY dep_spelling, arr_spelling, ch ORDER BY pos) AS k
+       FROM (SELECT dep_spelling, arr_spelling, unnest(string_split(b2, '')) AS ch,
+                    generate_subscripts(string_split(b2, ''), 1) AS pos FROM w)),
+c AS (SELECT ta.dep_spelling, ta.arr_spelling, count(*) AS c FROM ta JOIN tb
+      ON ta.dep_spelling = tb.dep_spelling AND ta.arr_spelling = tb.arr_spelling AND ta.ch = tb.ch AND ta.k = tb.k
+      GROUP BY ta.dep_spelling, ta.arr_spelling)
+SELECT w.dep_spelling, w.arr_spelling,
+       CASE WHEN length(a2) + length(b2) = 0 THEN 100
+            ELSE floor(200 * coalesce(c.c, 0) / (length(a2) + length(b2))) END::INT AS score
+FROM w LEFT JOIN c ON w.dep_spelling = c.dep_spelling AND w.arr_spelling = c.arr_spelling
+"""
+
+_DETECT_ONE = """
+SELECT '{c}' AS "column", avg(length({c})) AS avg_len,
+       sum(length(regexp_replace({c}, '[^0-9]', '', 'g'))) / greatest(sum(length({c})), 1) AS digit_ratio,
+       count(DISTINCT {c}) / greatest(count(*), 1) AS unique_ratio, count(DISTINCT {c})::BIGINT AS n_distinct,
+       count({c}) AS nn
+FROM ({typed})
+"""
+DETECT_STATIONS_SQL = ("SELECT \"column\", avg_len, digit_ratio, unique_ratio, n_distinct, "
+                       "(avg_len < 50 AND digit_ratio < 0.05 AND unique_ratio < 0.1 AND n_distinct >= 5) AS selected FROM ("
+                       + " UNION ALL ".join(_DETECT_ONE.format(c=c, typed=TYPED_SQL) for c in S.STATION_COLUMNS)
+                       + ") WHERE nn > 0")
+
+_KEPT = ", ".join(S.KEPT_COLUMNS)
+REJECTED_ROWS_SQL = f"""
+WITH r AS ({DROP_COMMENTS_SQL}),
+g AS (SELECT {_KEPT}, count(*) AS n FROM r GROUP BY ALL),
+dup AS (SELECT {_KEPT}, 'duplicate' AS reason FROM g, range(1, n) WHERE n > 1),
+miss AS (SELECT {_KEPT}, 'missing_key' AS reason FROM g WHERE {' OR '.join(f'{c} IS NULL' for c in S.KEY_COLUMNS)})
+SELECT * FROM dup UNION ALL SELECT * FROM miss
+"""
+
+RETENTION_FUNNEL_SQL = f"""
+WITH c AS (SELECT (SELECT count(*) FROM punctuality_raw) AS raw, (SELECT count(*) FROM ({DISTINCT_RECORDS_SQL})) AS dedup,
+                  (SELECT count(*) FROM ({KEY_COMPLETE_SQL})) AS kc),
+s AS (SELECT 'raw' AS stage, 1 AS position, raw AS rows, 0 AS lost, raw AS base FROM c UNION ALL
+      SELECT 'deduplicated', 2, dedup, raw - dedup, raw FROM c UNION ALL
+      SELECT 'key_complete', 3, kc, dedup - kc, raw FROM c UNION ALL
+      SELECT 'final', 4, kc, 0, raw FROM c)
+SELECT stage, position::INT AS position, rows::BIGINT AS rows, rows / nullif(base, 0) AS share, lost::BIGINT AS lost,
+       lost / nullif(base, 0) AS lost_share FROM s
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "typed_punctuality": TYPED_SQL,
+    "calendar_season": CALENDAR_SQL,
+    "station_pair_score": STATION_PAIR_SCORE_SQL,
+    "detect_station_columns": DETECT_STATIONS_SQL,
+    "rejected_rows": REJECTED_ROWS_SQL,
+    "retention_funnel": RETENTION_FUNNEL_SQL,
     "read_punctuality_export": READ_EXPORT_SQL,
     "drop_comment_columns": DROP_COMMENTS_SQL,
     "drop_exact_duplicates": DISTINCT_RECORDS_SQL,
