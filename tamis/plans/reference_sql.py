@@ -209,7 +209,200 @@ SELECT stage, position::INT AS position, rows::BIGINT AS rows, rows / nullif(bas
        lost / nullif(base, 0) AS lost_share FROM s
 """
 
+
+# ---- the whole cleaning job -------------------------------------------------------------------------
+
+_VOCAB_CTES = f"""
+typed AS ({TYPED_SQL}),
+vals AS (SELECT value, count(*) AS n FROM (SELECT unnest([dep_station, arr_station]) AS value FROM typed)
+         WHERE value IS NOT NULL GROUP BY value),
+spell AS (SELECT value, n, {_clean('value')} AS cleaned FROM vals),
+vocab AS (SELECT cleaned AS spelling, sum(n)::BIGINT AS n FROM spell WHERE cleaned NOT IN {_INVALID} GROUP BY cleaned),
+w AS (SELECT spelling AS s FROM vocab),
+tok AS ({_TOKENS.format(src='w')}),
+common AS (SELECT a.s AS a, b.s AS b, count(*) AS c FROM tok a JOIN tok b ON a.ch = b.ch AND a.k = b.k AND a.s < b.s
+           GROUP BY a.s, b.s),
+pairs AS (SELECT a, b FROM common WHERE floor(200 * c / (length(a) + length(b))) >= 80),
+edges AS (SELECT a, b FROM pairs UNION ALL SELECT b AS a, a AS b FROM pairs),
+reach(v, r) AS (SELECT spelling, spelling FROM vocab UNION SELECT e.b, reach.r FROM reach JOIN edges e ON reach.v = e.a),
+clus AS (SELECT v AS spelling, min(r) AS cluster FROM reach GROUP BY v),
+ranked AS (SELECT c.cluster, c.spelling, row_number() OVER (PARTITION BY c.cluster ORDER BY vocab.n DESC, c.spelling) AS rk
+           FROM clus c JOIN vocab USING (spelling)),
+canon AS (SELECT c.spelling, r.spelling AS canonical FROM clus c JOIN ranked r ON c.cluster = r.cluster AND r.rk = 1),
+dict AS (SELECT s.value, s.cleaned, s.cleaned NOT IN {_INVALID} AS valid, s.n,
+                CASE WHEN s.cleaned NOT IN {_INVALID} THEN canon.canonical END AS canonical
+         FROM spell s LEFT JOIN canon ON s.cleaned = canon.spelling)
+"""
+
+
+def _guarded_median(col: str, donor: str) -> str:
+    return (f"CASE WHEN dep_station IS NULL OR arr_station IS NULL THEN NULL ELSE "
+            f"median(CASE WHEN {donor} THEN {col} END) OVER (PARTITION BY dep_station, arr_station) END")
+
+
+_NEG = [(c, f"{c} < 0", f"{c} >= 0") for c in S.COUNT_COLUMNS]
+_OVER = [(c, f"{c} IS NOT NULL AND n_sched IS NOT NULL AND {c} > n_sched",
+          f"{c} IS NOT NULL AND n_sched IS NOT NULL AND {c} <= n_sched") for c in ["n_cancel", "n_dep", "n_arr"]]
+
+
+def _layer(src: str, specs: list, counter: str) -> str:
+    meds = ", ".join(f"{_guarded_median(c, donor)} AS m_{c}" for c, _, donor in specs)
+    bads = ", ".join(f"coalesce({bad}, false) AS b_{c}" for c, bad, _ in specs)
+    repl = ", ".join(f"CASE WHEN b_{c} THEN m_{c} ELSE {c} END AS {c}" for c, _, _ in specs)
+    excl = ", ".join([f"m_{c}" for c, _, _ in specs] + [f"b_{c}" for c, _, _ in specs])
+    count = " + ".join(f"b_{c}::INT" for c, _, _ in specs)
+    return f"SELECT * EXCLUDE ({excl}) REPLACE ({repl}), ({count}) AS {counter} FROM (SELECT *, {meds}, {bads} FROM {src})"
+
+
+_RECOVERED = f"""
+SELECT * REPLACE (
+  CASE WHEN dep_late IS NULL AND dep_all IS NOT NULL AND n_dep IS NOT NULL AND n_dep > 0 THEN dep_all * n_sched / n_dep ELSE dep_late END AS dep_late,
+  CASE WHEN dep_all IS NULL AND dep_late IS NOT NULL AND n_dep IS NOT NULL THEN dep_late * n_dep / nullif(n_sched, 0) ELSE dep_all END AS dep_all,
+  CASE WHEN arr_late IS NULL AND arr_all IS NOT NULL AND n_arr IS NOT NULL AND n_arr > 0 THEN arr_all * n_sched / n_arr ELSE arr_late END AS arr_late,
+  CASE WHEN arr_all IS NULL AND arr_late IS NOT NULL AND n_arr IS NOT NULL THEN arr_late * n_arr / nullif(n_sched, 0) ELSE arr_all END AS arr_all)
+FROM canonical_rows
+"""
+
+_FEATURED = """
+SELECT *, year(date)::INT AS year, month(date)::INT AS month,
+  CASE WHEN month(date) IN (12, 1, 2) THEN 'winter' WHEN month(date) IN (3, 4, 5) THEN 'spring'
+       WHEN month(date) IN (6, 7, 8) THEN 'summer' WHEN month(date) IN (9, 10, 11) THEN 'autumn' END AS season,
+  CASE WHEN arr_all <= 0 THEN 'early' WHEN arr_all <= 5 THEN 'on_time' WHEN arr_all <= 15 THEN 'slight'
+       WHEN arr_all <= 30 THEN 'moderate' WHEN arr_all > 30 THEN 'severe' END AS delay_category
+FROM recovered
+"""
+
+_CLEANED_CTES = f"""{_VOCAB_CTES},
+canonical_rows AS (SELECT t.* REPLACE (d1.canonical AS dep_station, d2.canonical AS arr_station)
+                   FROM typed t LEFT JOIN dict d1 ON t.dep_station = d1.value LEFT JOIN dict d2 ON t.arr_station = d2.value),
+recovered AS ({_RECOVERED}),
+featured AS ({_FEATURED}),
+r_neg AS ({_layer('featured', _NEG, 'fixed_negative')}),
+r_over AS ({_layer('r_neg', _OVER, 'fixed_over')}),
+r_h1 AS ({_layer('r_over', [('n_30', 'n_15 IS NOT NULL AND n_30 IS NOT NULL AND n_30 > n_15', 'n_15 IS NOT NULL AND n_30 IS NOT NULL AND n_30 <= n_15')], 'fix_h1')}),
+r_h2 AS ({_layer('r_h1', [('n_60', 'n_30 IS NOT NULL AND n_60 IS NOT NULL AND n_60 > n_30', 'n_30 IS NOT NULL AND n_60 IS NOT NULL AND n_60 <= n_30')], 'fix_h2')}),
+cleaned AS (SELECT {', '.join(S.KEPT_COLUMNS)}, year, month, season, delay_category,
+                   n_cancel / nullif(n_sched, 0) AS cancellation_rate, 1 - n_arr / nullif(n_sched, 0) AS punctuality_rate,
+                   fixed_negative, fixed_over, fix_h1 + fix_h2 AS fixed_hierarchy
+            FROM r_h2)
+"""
+
+
+def _over_cleaned(select: str) -> str:
+    return f"WITH RECURSIVE {_CLEANED_CTES} {select}"
+
+
+CLEANED_TABLE_SQL = _over_cleaned(f"SELECT {', '.join(S.CLEANED_COLUMNS)} FROM cleaned")
+
+STATION_CLUSTERS_SQL = _over_cleaned(
+    "SELECT c.spelling, c.cluster, count(*) OVER (PARTITION BY c.cluster)::BIGINT AS size FROM clus c")
+STATION_CANONICAL_SQL = _over_cleaned("SELECT spelling, canonical FROM canon")
+STATION_DICTIONARY_SQL = _over_cleaned("SELECT value, cleaned, valid, n::BIGINT AS n, canonical FROM dict")
+CANONICAL_ROWS_SQL = _over_cleaned(f"SELECT {', '.join(S.KEPT_COLUMNS)} FROM canonical_rows")
+MERGE_REVIEW_SQL = _over_cleaned(
+    "SELECT canonical, list_sort(list(value)) AS variants, count(*)::BIGINT AS n_variants FROM dict "
+    "GROUP BY canonical HAVING count(*) > 1")
+CLUSTER_SUMMARY_SQL = _over_cleaned(
+    "SELECT count(*)::BIGINT AS clusters, count(*) FILTER (WHERE size > 1)::BIGINT AS clusters_with_merge, "
+    "coalesce(sum(size - 1) FILTER (WHERE size > 1), 0)::BIGINT AS variants_merged, 80::INT AS threshold, "
+    "2::INT AS station_columns FROM (SELECT cluster, count(*) AS size FROM clus GROUP BY cluster)")
+CORRECTION_COUNTS_SQL = _over_cleaned(
+    "SELECT sum(fixed_negative)::BIGINT AS values_fixed_negative, sum(fixed_over)::BIGINT AS values_fixed_count_vs_scheduled, "
+    "sum(fixed_hierarchy)::BIGINT AS values_fixed_delay_hierarchy FROM cleaned")
+VALUE_COUNTS_SEASON_SQL = _over_cleaned(
+    "SELECT season, count(*)::BIGINT AS n FROM cleaned WHERE season IS NOT NULL GROUP BY season")
+DELAY_CATEGORY_SHARES_SQL = _over_cleaned("""
+SELECT d.delay_category, d.position::INT AS position, coalesce(c.n, 0)::BIGINT AS n,
+       coalesce(c.n, 0) / nullif(sum(coalesce(c.n, 0)) OVER (), 0) AS share
+FROM (VALUES ('early', 1), ('on_time', 2), ('slight', 3), ('moderate', 4), ('severe', 5)) d(delay_category, position)
+LEFT JOIN (SELECT delay_category, count(*) AS n FROM cleaned WHERE delay_category IS NOT NULL GROUP BY delay_category) c
+USING (delay_category)""")
+MEAN_DELAY_BY_DEPARTURE_SQL = _over_cleaned(
+    "SELECT dep_station, count(arr_all)::BIGINT AS n, avg(arr_all) AS mean_arr_all FROM cleaned "
+    "WHERE dep_station IS NOT NULL GROUP BY dep_station")
+WORST_DEPARTURE_STATIONS_SQL = _over_cleaned("""
+SELECT row_number() OVER (ORDER BY mean_arr_all DESC NULLS LAST, dep_station)::INT AS rank, dep_station, n, mean_arr_all
+FROM (SELECT dep_station, count(arr_all)::BIGINT AS n, avg(arr_all) AS mean_arr_all FROM cleaned
+      WHERE dep_station IS NOT NULL GROUP BY dep_station)
+ORDER BY rank LIMIT 10""")
+MONTHLY_TREND_SQL = _over_cleaned(
+    "SELECT date_trunc('month', date)::DATE AS month_start, count(arr_all)::BIGINT AS n, avg(arr_all) AS mean_arr_all "
+    "FROM cleaned WHERE date IS NOT NULL GROUP BY 1")
+TREND_BASELINE_SQL = _over_cleaned(
+    "SELECT count(m)::BIGINT AS months, avg(m) AS baseline FROM "
+    "(SELECT avg(arr_all) AS m FROM cleaned WHERE date IS NOT NULL GROUP BY date_trunc('month', date))")
+DELAY_CATEGORY_SQL = _over_cleaned(
+    "SELECT DISTINCT arr_all, delay_category FROM cleaned WHERE arr_all IS NOT NULL")
+CANCELLATION_RATE_SQL = _over_cleaned(
+    "SELECT DISTINCT n_cancel, n_sched, n_cancel / nullif(n_sched, 0) AS cancellation_rate FROM cleaned "
+    "WHERE n_cancel IS NOT NULL AND n_sched IS NOT NULL")
+PUNCTUALITY_RATE_SQL = _over_cleaned(
+    "SELECT DISTINCT n_arr, n_sched, 1 - n_arr / nullif(n_sched, 0) AS punctuality_rate FROM cleaned "
+    "WHERE n_arr IS NOT NULL AND n_sched IS NOT NULL")
+PCT_CAUSE_TOTAL_SQL = _over_cleaned(
+    f"SELECT {', '.join(S.CAUSE_SHARES)}, "
+    + " + ".join(["0.0"] + [f"coalesce({c}, 0)" for c in S.CAUSE_SHARES]) + " AS pct_total FROM cleaned")
+WORST_ROUTES_BY_YEAR_SQL = _over_cleaned("""
+SELECT year, rank::INT AS rank, dep_station, arr_station, n, mean_punctuality FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY mean_punctuality, dep_station, arr_station) AS rank FROM (
+    SELECT year, dep_station, arr_station, count(*)::BIGINT AS n, avg(punctuality_rate) AS mean_punctuality FROM cleaned
+    WHERE year IS NOT NULL AND dep_station IS NOT NULL AND arr_station IS NOT NULL AND punctuality_rate IS NOT NULL
+    GROUP BY ALL))
+WHERE rank <= 10""")
+DELAY_CAUSE_BREAKDOWN_SQL = _over_cleaned(
+    "SELECT service, year, count(*)::BIGINT AS n, "
+    + ", ".join(f"avg({c}) AS mean_{c}" for c in S.CAUSE_SHARES)
+    + " FROM cleaned WHERE service IS NOT NULL AND year IS NOT NULL GROUP BY service, year")
+SEASONAL_CANCELLATION_SQL = _over_cleaned(
+    "SELECT service, season, count(cancellation_rate)::BIGINT AS n, avg(cancellation_rate) AS mean_cancellation_rate "
+    "FROM cleaned WHERE service IS NOT NULL AND season IS NOT NULL GROUP BY service, season")
+_CLEAN_NULLS = " + ".join(f"({c} IS NULL)::BIGINT" for c in S.CLEANED_COLUMNS)
+MONTHLY_COMPLETENESS_SQL = _over_cleaned(
+    f"SELECT date_trunc('month', date)::DATE AS month_start, count(*)::BIGINT AS rows, sum({_CLEAN_NULLS})::BIGINT AS null_cells, "
+    f"1 - sum({_CLEAN_NULLS}) / (count(*) * {len(S.CLEANED_COLUMNS)}) AS completeness FROM cleaned "
+    "WHERE date IS NOT NULL GROUP BY 1")
+COLUMN_COMPLETENESS_SQL = _over_cleaned(
+    " UNION ALL ".join(f"SELECT '{c}' AS \"column\", 1 - (count(*) - count({c})) / nullif(count(*), 0) AS completeness FROM cleaned"
+                       for c in S.CLEANED_COLUMNS)
+    + f" UNION ALL SELECT 'overall', 1 - sum({_CLEAN_NULLS}) / nullif(count(*) * {len(S.CLEANED_COLUMNS)}, 0) FROM cleaned")
+RANGE_SUMMARY_SQL = _over_cleaned(
+    "SELECT min(date) AS date_min, max(date) AS date_max, min(cancellation_rate) AS cancellation_rate_min, "
+    "avg(cancellation_rate) AS cancellation_rate_mean, max(cancellation_rate) AS cancellation_rate_max, "
+    "min(punctuality_rate) AS punctuality_rate_min, avg(punctuality_rate) AS punctuality_rate_mean, "
+    "max(punctuality_rate) AS punctuality_rate_max FROM cleaned")
+ROUTE_MONTH_CONFLICTS_SQL = _over_cleaned(f"""
+SELECT date, service, dep_station, arr_station, sum(k)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions FROM (
+  SELECT {', '.join(S.CLEANED_COLUMNS)}, count(*) AS k FROM cleaned
+  WHERE date IS NOT NULL AND service IS NOT NULL AND dep_station IS NOT NULL AND arr_station IS NOT NULL GROUP BY ALL)
+GROUP BY date, service, dep_station, arr_station HAVING sum(k) > 1""")
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "clean_punctuality_table": CLEANED_TABLE_SQL,
+    "station_clusters": STATION_CLUSTERS_SQL,
+    "station_canonical_names": STATION_CANONICAL_SQL,
+    "station_dictionary": STATION_DICTIONARY_SQL,
+    "canonicalize_stations": CANONICAL_ROWS_SQL,
+    "station_merge_review": MERGE_REVIEW_SQL,
+    "station_cluster_summary": CLUSTER_SUMMARY_SQL,
+    "correction_counts": CORRECTION_COUNTS_SQL,
+    "value_counts_season": VALUE_COUNTS_SEASON_SQL,
+    "delay_category_shares": DELAY_CATEGORY_SHARES_SQL,
+    "mean_delay_by_departure": MEAN_DELAY_BY_DEPARTURE_SQL,
+    "worst_departure_stations": WORST_DEPARTURE_STATIONS_SQL,
+    "monthly_delay_trend": MONTHLY_TREND_SQL,
+    "trend_baseline": TREND_BASELINE_SQL,
+    "delay_category": DELAY_CATEGORY_SQL,
+    "cancellation_rate": CANCELLATION_RATE_SQL,
+    "punctuality_rate": PUNCTUALITY_RATE_SQL,
+    "pct_cause_total": PCT_CAUSE_TOTAL_SQL,
+    "worst_routes_by_year": WORST_ROUTES_BY_YEAR_SQL,
+    "delay_cause_breakdown": DELAY_CAUSE_BREAKDOWN_SQL,
+    "seasonal_cancellation_by_service": SEASONAL_CANCELLATION_SQL,
+    "monthly_completeness": MONTHLY_COMPLETENESS_SQL,
+    "column_completeness": COLUMN_COMPLETENESS_SQL,
+    "range_summary": RANGE_SUMMARY_SQL,
+    "route_month_conflicts": ROUTE_MONTH_CONFLICTS_SQL,
     "typed_punctuality": TYPED_SQL,
     "calendar_season": CALENDAR_SQL,
     "station_pair_score": STATION_PAIR_SCORE_SQL,
