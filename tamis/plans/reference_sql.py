@@ -281,6 +281,10 @@ r_neg AS ({_layer('featured', _NEG, 'fixed_negative')}),
 r_over AS ({_layer('r_neg', _OVER, 'fixed_over')}),
 r_h1 AS ({_layer('r_over', [('n_30', 'n_15 IS NOT NULL AND n_30 IS NOT NULL AND n_30 > n_15', 'n_15 IS NOT NULL AND n_30 IS NOT NULL AND n_30 <= n_15')], 'fix_h1')}),
 r_h2 AS ({_layer('r_h1', [('n_60', 'n_30 IS NOT NULL AND n_60 IS NOT NULL AND n_60 > n_30', 'n_30 IS NOT NULL AND n_60 IS NOT NULL AND n_60 <= n_30')], 'fix_h2')}),
+c_neg AS ({_layer('canonical_rows', _NEG, 'fixed_negative')}),
+c_over AS ({_layer('c_neg', _OVER, 'fixed_over')}),
+c_h1 AS ({_layer('c_over', [('n_30', 'n_15 IS NOT NULL AND n_30 IS NOT NULL AND n_30 > n_15', 'n_15 IS NOT NULL AND n_30 IS NOT NULL AND n_30 <= n_15')], 'fix_h1')}),
+c_h2 AS ({_layer('c_h1', [('n_60', 'n_30 IS NOT NULL AND n_60 IS NOT NULL AND n_60 > n_30', 'n_30 IS NOT NULL AND n_60 IS NOT NULL AND n_60 <= n_30')], 'fix_h2')}),
 cleaned AS (SELECT {', '.join(S.KEPT_COLUMNS)}, year, month, season, delay_category,
                    n_cancel / nullif(n_sched, 0) AS cancellation_rate, 1 - n_arr / nullif(n_sched, 0) AS punctuality_rate,
                    fixed_negative, fixed_over, fix_h1 + fix_h2 AS fixed_hierarchy
@@ -376,8 +380,82 @@ SELECT date, service, dep_station, arr_station, sum(k)::BIGINT AS n_rows, count(
   WHERE date IS NOT NULL AND service IS NOT NULL AND dep_station IS NOT NULL AND arr_station IS NOT NULL GROUP BY ALL)
 GROUP BY date, service, dep_station, arr_station HAVING sum(k) > 1""")
 
+_KEPT_LIST = ", ".join(S.KEPT_COLUMNS)
+RECOVER_LATE_SQL = _over_cleaned(f"""
+SELECT * EXCLUDE (dl, al) REPLACE (CASE WHEN dl THEN dep_all * n_sched / n_dep ELSE dep_late END AS dep_late,
+                                   CASE WHEN al THEN arr_all * n_sched / n_arr ELSE arr_late END AS arr_late),
+       dl AS dep_late_recovered, al AS arr_late_recovered
+FROM (SELECT {_KEPT_LIST},
+             coalesce(dep_late IS NULL AND dep_all IS NOT NULL AND n_dep IS NOT NULL AND n_dep > 0, false) AS dl,
+             coalesce(arr_late IS NULL AND arr_all IS NOT NULL AND n_arr IS NOT NULL AND n_arr > 0, false) AS al
+      FROM canonical_rows)""")
+RECOVER_OVERALL_SQL = _over_cleaned(f"""
+SELECT * EXCLUDE (dl, al) REPLACE (CASE WHEN dl THEN dep_late * n_dep / nullif(n_sched, 0) ELSE dep_all END AS dep_all,
+                                   CASE WHEN al THEN arr_late * n_arr / nullif(n_sched, 0) ELSE arr_all END AS arr_all),
+       dl AS dep_all_recovered, al AS arr_all_recovered
+FROM (SELECT {_KEPT_LIST},
+             coalesce(dep_all IS NULL AND dep_late IS NOT NULL AND n_dep IS NOT NULL, false) AS dl,
+             coalesce(arr_all IS NULL AND arr_late IS NOT NULL AND n_arr IS NOT NULL, false) AS al
+      FROM canonical_rows)""")
+REPAIR_NEGATIVE_SQL = _over_cleaned(f"SELECT {_KEPT_LIST}, fixed_negative::INT AS fixed_negative FROM c_neg")
+REPAIR_OVER_SQL = _over_cleaned(f"SELECT {_KEPT_LIST}, fixed_over::INT AS fixed_over FROM c_over")
+REPAIR_HIERARCHY_SQL = _over_cleaned(f"SELECT {_KEPT_LIST}, (fix_h1 + fix_h2)::INT AS fixed_hierarchy FROM c_h2")
+
+_RAW_NULLS = " UNION ALL ".join(
+    f"SELECT 'raw' AS stage, '{c}' AS \"column\", (count(*) - count({c}))::BIGINT AS n_null FROM ({READ_EXPORT_SQL})"
+    for c in S.RAW_COLUMNS)
+_DEDUP_NULLS = " UNION ALL ".join(
+    f"SELECT 'deduplicated', '{c}', (count(*) - count({c}))::BIGINT FROM ({DISTINCT_RECORDS_SQL})" for c in S.KEPT_COLUMNS)
+_REC_NULLS = " UNION ALL ".join(f"SELECT 'recovered', '{c}', (count(*) - count({c}))::BIGINT FROM recovered"
+                                for c in S.KEPT_COLUMNS)
+NULL_COUNTS_SQL = _over_cleaned(f"{_RAW_NULLS} UNION ALL {_DEDUP_NULLS} UNION ALL {_REC_NULLS}")
+
+_SHARE_SUM = " + ".join(f"coalesce({c}, 0)" for c in S.CAUSE_SHARES)
+_ALL_NULL = " AND ".join(f"{c} IS NULL" for c in S.CLEANED_COLUMNS)
+VALIDITY_SQL = _over_cleaned(f"""
+SELECT rule, (v = 0)::INT AS passed FROM (SELECT unnest([
+  {{'rule': 'cancellation_rate_in_0_1', 'v': count(*) FILTER (WHERE cancellation_rate < 0 OR cancellation_rate > 1)}},
+  {{'rule': 'punctuality_rate_in_0_1', 'v': count(*) FILTER (WHERE punctuality_rate < 0 OR punctuality_rate > 1)}},
+  {{'rule': 'no_negative_scheduled', 'v': count(*) FILTER (WHERE n_sched < 0)}},
+  {{'rule': 'hierarchy_15min_30min', 'v': count(*) FILTER (WHERE n_15 < n_30)}},
+  {{'rule': 'hierarchy_30min_60min', 'v': count(*) FILTER (WHERE n_30 < n_60)}},
+  {{'rule': 'pct_delay_sum_le_105', 'v': count(*) FILTER (WHERE {_SHARE_SUM} > 105)}},
+  {{'rule': 'date_range_sane', 'v': count(*) FILTER (WHERE date IS NULL OR date < DATE '2015-01-01' OR date > DATE '2026-12-31')}},
+  {{'rule': 'service_only_2_values', 'v': count(*) FILTER (WHERE service IS NOT NULL AND service NOT IN ('NATIONAL', 'INTERNATIONAL'))}},
+  {{'rule': 'no_fully_null_rows', 'v': count(*) FILTER (WHERE {_ALL_NULL})}}
+], recursive := true) FROM cleaned)""")
+
+NUMERIC_DISTRIBUTION_SQL = _over_cleaned(" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c})::BIGINT AS n, avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS p75, "
+    f"max({c}) AS max FROM cleaned HAVING count({c}) > 0" for c in S.DISTRIBUTION_COLUMNS))
+
+_DOUBLES = S.NUMERIC_COLUMNS + S.RATE_COLUMNS
+ZSCORE_SQL = _over_cleaned(" UNION ALL ".join(f"""
+SELECT '{c}' AS "column", count(*) FILTER (WHERE abs(({c} - m) / sd) > 3)::BIGINT AS n_outliers,
+       count(*) FILTER (WHERE abs(({c} - m) / sd) > 3) / count(*) AS rate
+FROM cleaned, (SELECT avg({c}) AS m, stddev_samp({c}) AS sd, count({c}) AS nn FROM cleaned)
+WHERE nn >= 10 AND sd > 0 GROUP BY ALL HAVING true""" for c in _DOUBLES))
+
+FINAL_STATE_SQL = _over_cleaned(f"""
+SELECT count(*)::BIGINT AS final_rows, {len(S.CLEANED_COLUMNS)}::INT AS final_columns,
+       sum({_CLEAN_NULLS})::BIGINT AS final_null_total,
+       ((SELECT count(*) FROM punctuality_raw) - count(*))::BIGINT AS total_rows_removed,
+       {len(S.CLEANED_COLUMNS) - len(S.KEPT_COLUMNS)}::INT AS columns_added
+FROM cleaned""")
+
 
 REFERENCE_SQL: dict[str, str] = {
+    "recover_late_delay": RECOVER_LATE_SQL,
+    "recover_overall_delay": RECOVER_OVERALL_SQL,
+    "repair_negative_counts": REPAIR_NEGATIVE_SQL,
+    "repair_counts_over_scheduled": REPAIR_OVER_SQL,
+    "repair_delay_hierarchy": REPAIR_HIERARCHY_SQL,
+    "null_counts_per_column": NULL_COUNTS_SQL,
+    "validity_checks": VALIDITY_SQL,
+    "numeric_distribution": NUMERIC_DISTRIBUTION_SQL,
+    "zscore_outlier_rates": ZSCORE_SQL,
+    "final_state": FINAL_STATE_SQL,
     "clean_punctuality_table": CLEANED_TABLE_SQL,
     "station_clusters": STATION_CLUSTERS_SQL,
     "station_canonical_names": STATION_CANONICAL_SQL,
