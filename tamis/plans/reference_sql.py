@@ -444,8 +444,28 @@ SELECT count(*)::BIGINT AS final_rows, {len(S.CLEANED_COLUMNS)}::INT AS final_co
        {len(S.CLEANED_COLUMNS) - len(S.KEPT_COLUMNS)}::INT AS columns_added
 FROM cleaned""")
 
+_CC = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", 1 - (count(*) - count({c})) / nullif(count(*), 0) AS completeness FROM cleaned"
+    for c in S.CLEANED_COLUMNS)
+COMPLETENESS_EXTREMES_SQL = f"""WITH RECURSIVE {_CLEANED_CTES}, cc AS ({_CC})
+SELECT 'least' AS "end", rank::INT AS rank, "column", completeness
+FROM (SELECT *, row_number() OVER (ORDER BY completeness, "column") AS rank FROM cc) WHERE rank <= 5
+UNION ALL
+SELECT 'most', rank::INT, "column", completeness
+FROM (SELECT *, row_number() OVER (ORDER BY completeness DESC, "column") AS rank FROM cc) WHERE rank <= 5"""
+
+_Z = " UNION ALL ".join(f"""
+SELECT '{c}' AS "column", count(*) FILTER (WHERE abs(({c} - m) / sd) > 3) / count(*) AS rate
+FROM cleaned, (SELECT avg({c}) AS m, stddev_samp({c}) AS sd, count({c}) AS nn FROM cleaned)
+WHERE nn >= 10 AND sd > 0 GROUP BY ALL HAVING true""" for c in _DOUBLES)
+OUTLIER_RANKING_SQL = f"""WITH RECURSIVE {_CLEANED_CTES}, z AS ({_Z})
+SELECT "column", rate, row_number() OVER (ORDER BY rate DESC, "column")::INT AS rank, rate > 0.05 AS above_mark
+FROM z WHERE rate > 0"""
+
 
 REFERENCE_SQL: dict[str, str] = {
+    "completeness_extremes": COMPLETENESS_EXTREMES_SQL,
+    "outlier_column_ranking": OUTLIER_RANKING_SQL,
     "recover_late_delay": RECOVER_LATE_SQL,
     "recover_overall_delay": RECOVER_OVERALL_SQL,
     "repair_negative_counts": REPAIR_NEGATIVE_SQL,
