@@ -582,9 +582,10 @@ def stream_station_vocabulary(spark, data_dir):
 
 
 def late_delivery_report(spark, data_dir):
+    from tamis.streaming.deliveries import lag_days
+
     lines = _validated_with_files(spark, data_dir)
-    next_month = F.add_months(F.trunc("date", "month"), 1)
-    lag = F.floor((F.unix_seconds("received_at") - F.unix_date(next_month).cast("long") * 86400) / 86400).cast("bigint")
+    lag = lag_days("date", "received_at")
     acc = F.col("accepted")
     df = lines.withColumn("lag", F.when(acc, lag))
     return df.groupBy("delivery_id").agg(

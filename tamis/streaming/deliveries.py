@@ -63,6 +63,14 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return df.select("delivery_id", "file_name", "line_no", "received_at", "accepted", "reason", *S.KEPT_COLUMNS)
 
 
+def lag_days(date: str = "date", received_at: str = "received_at"):
+    """Whole days, rounded down, from the first instant (UTC) of the month after ``date`` to
+    ``received_at``; negative when the file arrived before the month closed."""
+    next_month = F.add_months(F.trunc(F.col(date), "month"), 1)
+    seconds = F.unix_seconds(F.col(received_at)) - F.unix_date(next_month).cast("long") * 86400
+    return F.floor(seconds / 86400).cast("bigint")
+
+
 def read_delivery_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivery lines arriving as Parquet files anywhere below ``source_dir`` (optionally matching ``glob``)."""

@@ -73,3 +73,13 @@ def test_vocabulary_stream_matches_batch(spark, landing, scratch):
     exp = (cells.select(clean_spelling(F.col("v")).alias("s")).filter(is_valid_spelling(F.col("s")))
            .groupBy("s").count().collect())
     assert got == {r.s: r["count"] for r in exp}
+
+
+def test_lag_days(spark):
+    import datetime
+
+    dt, d = datetime.datetime, datetime.date
+    rows = [(d(2020, 1, 1), dt(2020, 2, 1, 0, 0, 0)), (d(2020, 1, 15), dt(2020, 2, 4, 23, 59, 59)),
+            (d(2020, 1, 1), dt(2020, 1, 31, 23, 0, 0)), (d(2019, 12, 1), dt(2020, 4, 1, 12, 0, 0))]
+    df = spark.createDataFrame(rows, "date date, received_at timestamp")
+    assert [r[0] for r in df.select(D.lag_days()).collect()] == [0, 3, -1, 91]
