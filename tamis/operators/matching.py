@@ -192,9 +192,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
                  .filter(F.col("u") != F.col("w")).distinct())
         small = checkpointed(small)
         e = small
-        # Converged when the edges form stars: no vertex is both a centre (u) and a leaf (w); each
-        # star's centre is then its component's smallest vertex.
-        if small.select(F.col("w").alias("x")).join(small.select(F.col("u").alias("x")), "x", "left_semi").isEmpty():
+        # Converged when the edges form separate stars: every leaf (w) has one centre (u), and no centre is a
+        # leaf. Each star's centre is then its component's smallest vertex.
+        leaves = small.groupBy(F.col("w").alias("x")).agg(F.count(F.lit(1)).alias("centres"))
+        centres = small.select(F.col("u").alias("x")).distinct().withColumn("is_centre", F.lit(True))
+        if leaves.join(centres, "x", "left").filter("centres > 1 or is_centre").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
