@@ -3,10 +3,11 @@
 A text is the set of its word shingles. 240 minima of hashes stand for the set: groups of six give band keys, and two
 bits of each are kept, packed into eight integers. Documents that share a band key are candidates; comparing the packed
 bits estimates their similarity, corrected for bits that agree by chance, and discards pairs far below the threshold.
-The others are confirmed on the full sets.
+A second small sketch, the parity of the shingles in each of 1024 cells, gives a lower bound of how many shingles
+differ and discards pairs that certainly miss the threshold. The others are confirmed on the full sets.
 
 Large groups of similar documents are not expanded into all pairs. Documents with equal sets are one vertex. In each
-round every document is compared with the most similar of its bands' hubs only, as long as that finds links; then pairs
+round every document is compared with the most similar of its bands' hubs only, as long as that links many; then pairs
 are checked exhaustively, but only between parts of a band that are still in different components.
 """
 
@@ -33,6 +34,9 @@ _FACTORS = (_rng.integers(0, 1 << 31, _MINIMA, dtype=np.uint32) * 2 + 1)[:, None
 _OFFSETS = _rng.integers(0, 1 << 32, _MINIMA, dtype=np.uint32)[:, None]
 _BAND_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 _BITS = [f"bits{k}" for k in range(_WORDS)]
+_CELLS = 1024
+_ODD = [f"odd{k}" for k in range(_CELLS // 64)]
+_SKETCH = [*_BITS, *_ODD, "size"]
 
 
 def minima(members: np.ndarray) -> np.ndarray:
@@ -67,10 +71,28 @@ def estimated_similarity(left: str, right: str) -> Column:
     return 1 - differ / (_MINIMA * 0.75)
 
 
+def parity(members: np.ndarray) -> np.ndarray:
+    """For each of 1024 cells whether an odd number of members falls into it, as packed bits."""
+    odd = np.bincount((members & np.uint64(_CELLS - 1)).astype(np.int64), minlength=_CELLS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_reach(left: str, right: str, percent: int) -> Column:
+    """False only if the sets behind two sketches certainly share less than ``percent`` of their union.
+
+    Every cell whose parity differs holds at least one shingle that only one of the sets has.
+    """
+    differ = F.lit(0)
+    for name in _ODD:
+        differ += F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")))
+    a, b = F.col(f"{left}.size"), F.col(f"{right}.size")
+    return F.greatest(differ, F.abs(a - b)) * (100 + percent) <= (a + b) * (100 - percent)
+
+
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bits, bands) of each text; the last three are null for empty sets."""
+    """(doc_id, n_shingles, set_id, sketch, bands) of each text; the last three are null for empty sets."""
     types = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
-             ("bits", pa.struct([(b, pa.int64()) for b in _BITS])), ("bands", pa.list_(pa.int64()))]
+             ("sketch", pa.struct([(b, pa.int64()) for b in _SKETCH])), ("bands", pa.list_(pa.int64()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,14 +103,15 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 if len(members):
                     least = minima(members)
                     row |= {"set_id": hashlib.blake2b(members.tobytes(), digest_size=16).digest(),
-                            "bits": dict(zip(_BITS, pack_bits(least).view(np.int64).tolist())),
+                            "sketch": dict(zip(_SKETCH, [*pack_bits(least).view(np.int64).tolist(),
+                                                         *parity(members).tolist(), len(members)])),
                             "bands": band_keys(least).view(np.int64).tolist()}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(types))
 
-    bits = ", ".join(f"{b}: bigint" for b in _BITS)
+    sketch = ", ".join(f"{b}: bigint" for b in _SKETCH)
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id long, n_shingles long, set_id binary, bits struct<{bits}>, bands array<long>")
+        run, f"doc_id long, n_shingles long, set_id binary, sketch struct<{sketch}>, bands array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -121,16 +144,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ma
     signed = staged(signatures(docs, words), "signatures")
     classes = staged(signed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("v")), "classes")
     vertices = staged(signed.join(classes.select(F.col("v").alias("doc_id")), "doc_id", "left_semi")
-                      .select(F.col("doc_id").alias("v"), "bits", "bands").dropDuplicates(["v"]), "vertices")
+                      .select(F.col("doc_id").alias("v"), "sketch", "bands").dropDuplicates(["v"]), "vertices")
     keyed = vertices.select("v", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.min("v").alias("low"), F.max("v").alias("high")).filter("low < high")
     crowded = staged(keyed.join(shared.select("band"), "band", "left_semi"), "shared-bands")
-    bits = vertices.select("v", "bits")
+    sketches = vertices.select("v", "sketch")
     involved = crowded.select(F.col("v").alias("doc_id")).distinct()
     texts = staged(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
                    .select(F.col("doc_id").alias("v"), "text").dropDuplicates(["v"]), "candidate-texts")
-    close = estimated_similarity("bits_a", "bits_b") >= percent / 100 - margin
-    components = staged(crowded.select("v").distinct().withColumn("component", F.col("v")), "components")
+    close = ((estimated_similarity("sketch_a", "sketch_b") >= percent / 100 - margin)
+             & may_reach("sketch_a", "sketch_b", percent))
+    components = staged(involved.select(F.col("doc_id").alias("v")).withColumn("component", F.col("v")), "components")
+    n_involved = components.count()
     links, searching, turn = None, True, 0
     while True:
         # Bands whose members are still in different components.
@@ -141,27 +166,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ma
         if searching:
             pairs = (at.join(open_bands.select("band", F.col("hub.v").alias("a"), F.col("hub.component").alias("other")), "band")
                      .filter("component <> other").select("a", F.col("v").alias("b")).distinct()
-                     .join(bits.select(F.col("v").alias("a"), F.col("bits").alias("bits_a")), "a")
-                     .join(bits.select(F.col("v").alias("b"), F.col("bits").alias("bits_b")), "b").filter(close)
-                     .groupBy("b").agg(F.max_by("a", F.struct(estimated_similarity("bits_a", "bits_b"), "a")).alias("a")))
+                     .join(sketches.select(F.col("v").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+                     .join(sketches.select(F.col("v").alias("b"), F.col("sketch").alias("sketch_b")), "b").filter(close)
+                     .groupBy("b").agg(F.max_by("a", F.struct(estimated_similarity("sketch_a", "sketch_b"), "a")).alias("a")))
         else:
             sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
             mixed = staged(at.join(open_bands.select("band"), "band", "left_semi").join(sizes, "component")
-                           .join(bits, "v"), "open-bands")
+                           .join(sketches, "v"), "open-bands")
             largest = mixed.groupBy("band").agg(F.max(F.struct("size", "component")).alias("largest"))
             left = (mixed.join(largest, "band").filter("component <> largest.component")
-                    .select("band", F.col("v").alias("a"), F.col("component").alias("component_a"), F.col("bits").alias("bits_a")))
-            right = mixed.select("band", F.col("v").alias("b"), F.col("component").alias("component_b"), F.col("bits").alias("bits_b"))
+                    .select("band", F.col("v").alias("a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a")))
+            right = mixed.select("band", F.col("v").alias("b"), F.col("component").alias("component_b"), F.col("sketch").alias("sketch_b"))
             pairs = (left.join(right, (left["band"] == right["band"]) & (F.col("component_a") != F.col("component_b")) & close)
                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        new = staged(confirmed(pairs, texts, words, percent), "links")
-        found = not new.isEmpty()
+        new = staged(confirmed(staged(pairs, "pairs"), texts, words, percent), "links")
+        found = new.count()
         if found:
             links = new if links is None else links.unionByName(new)
             components = staged(connected_components(components, links), "components")
         if not searching:
             break
-        searching, turn = found, turn + 1
+        searching, turn = found * 20 > n_involved, turn + 1
     member = (signed.join(classes, "set_id", "left")
               .join(components.filter("component <> v"), "v", "left"))
     component = F.coalesce("component", "v", "doc_id")

@@ -72,18 +72,20 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, window) hashes of all windows of the given runs."""
+    """(doc_id, start, window, settled) with the hashes of all windows of the given runs."""
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for doc_id, text, places in zip(part["doc_id"], part["text"], part["places"]):
+            for doc_id, text, runs in zip(part["doc_id"], part["text"], part["runs"]):
                 hasher = SpanHasher(text.encode("utf-8", "replace"))
+                places = [r["place"] for r in runs]
                 starts = np.concatenate([np.arange(p >> 8, (p >> 8) + (p & 255)) for p in places])
-                yield pd.DataFrame({"doc_id": doc_id, "start": starts,
-                                    "window": hasher(starts, starts + length).view(np.int64)})
+                yield pd.DataFrame({"doc_id": doc_id, "start": starts.astype(np.int32),
+                                    "window": hasher(starts, starts + length).view(np.int64),
+                                    "settled": np.repeat([r["settled"] for r in runs], [p & 255 for p in places])})
 
-    places = runs.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return (docs.select("doc_id", "text").join(places, "doc_id")
-            .mapInPandas(run, "doc_id long, start long, window long"))
+    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("place", "settled")).alias("runs"))
+    return (docs.select("doc_id", "text").join(runs, "doc_id")
+            .mapInPandas(run, "doc_id long, start int, window long, settled boolean"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -101,13 +103,14 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("one")), "run-texts")
     repeated = candidates.join(texts.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
     several = texts.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("anchor")
-    ends = staged(texts.join(several, "anchor", "left_semi").select("one.*", "n"), "run-ends")
+    ends = staged(texts.join(several, "anchor", "left_semi")
+                  .select("one.*", (F.col("n") > 1).alias("settled")), "run-ends")
     windows = staged(_windows(docs, ends, length), "windows")
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
-    single = windows.join(again, "window", "left_semi")
+    single = windows.filter("not settled").join(again, "window", "left_semi")
     start = F.shiftright("place", 8)
     return (repeated.select("doc_id", start.alias("start"), (start + F.col("place").bitwiseAND(255) + length - 1).alias("end"))
-            .unionByName(single.select("doc_id", "start", (F.col("start") + length).alias("end"))))
+            .unionByName(single.select("doc_id", F.col("start").cast("long").alias("start"), (F.col("start") + length).alias("end"))))
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
