@@ -23,49 +23,6 @@ LABEL_KEYWORDS = ("station", "departure", "arrival", "gare", "origine", "destina
 DEFAULT_THRESHOLD = 80
 
 
-def detect_label_columns(df: DataFrame, keywords=LABEL_KEYWORDS, max_avg_len: float = 50.0,
-                         max_digit_ratio: float = 0.05, max_unique_ratio: float = 0.1,
-                         min_distinct: int = 5) -> DataFrame:
-    """Content statistics of string columns whose lower-cased name holds one of ``keywords``.
-
-    One row per candidate with a non-null value: column, avg_len, digit_ratio (digits over all characters,
-    denominator at least 1), unique_ratio (distinct non-null values over all rows, denominator at least
-    1), n_distinct and selected (all four thresholds met). Computed in one aggregate.
-    """
-    spark = df.sparkSession
-    candidates = [f.name for f in df.schema.fields
-                  if f.dataType.typeName() == "string" and any(k in f.name.lower() for k in keywords)]
-    schema = "column string, avg_len double, digit_ratio double, unique_ratio double, n_distinct bigint, selected boolean"
-    if not candidates:
-        return spark.createDataFrame([], schema)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(candidates):
-        col = F.col(c)
-        aggs += [
-            F.count(col).alias(f"_n{i}"),
-            F.sum(F.length(col)).alias(f"_len{i}"),
-            F.sum(F.length(col) - F.length(F.regexp_replace(col, r"\p{Nd}", ""))).alias(f"_dig{i}"),
-            F.count_distinct(col).alias(f"_nd{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(candidates):
-        rows.append(F.struct(
-            F.lit(c).alias("column"),
-            (F.col(f"_len{i}") / F.col(f"_n{i}")).alias("avg_len"),
-            (F.col(f"_dig{i}") / F.greatest(F.col(f"_len{i}"), F.lit(1))).alias("digit_ratio"),
-            (F.col(f"_nd{i}") / F.greatest(F.col("_rows"), F.lit(1))).alias("unique_ratio"),
-            F.col(f"_nd{i}").alias("n_distinct"),
-            F.col(f"_n{i}").alias("_n"),
-        ))
-    out = stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*").filter(F.col("_n") > 0).drop("_n")
-    return out.withColumn(
-        "selected",
-        (F.col("avg_len") < max_avg_len) & (F.col("digit_ratio") < max_digit_ratio)
-        & (F.col("unique_ratio") < max_unique_ratio) & (F.col("n_distinct") >= min_distinct),
-    ).select("column", "avg_len", "digit_ratio", "unique_ratio", "n_distinct", "selected")
-
-
 def label_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """(value, n): cells of ``columns`` holding each non-null value, a row counting once per column."""
     stacked = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("value"))

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _long_rows(one_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -208,12 +207,3 @@ def distinct_values(df: DataFrame, columns: list[str], numeric_sort: list[str] |
                                      F.col(f"v{i}").alias("values")) for i, c in enumerate(columns)])
 
 
-def value_bounds(df: DataFrame, spec: dict[str, list[str]]) -> DataFrame:
-    """One row of min / mean / max statistics: ``spec`` maps a column to the statistics wanted."""
-    funcs = {"min": F.min, "max": F.max, "mean": F.avg}
-    return df.agg(*[funcs[s](F.col(c)).alias(f"{c}_{s}") for c, stats in spec.items() for s in stats])
-
-
-def to_long(df_one_row: DataFrame, names: list[str], value_type: T.DataType = T.DoubleType()) -> DataFrame:
-    return _long_rows(df_one_row, [F.struct(F.lit(n).alias("metric"), F.col(n).cast(value_type).alias("value"))
-                                   for n in names])

@@ -8,9 +8,8 @@ from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAsse
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Inputs known before arrival: calendar, service, schedule, departure figures and cause shares.
-FEATURES = ["month", "journey_time", "n_sched", "n_cancel", "n_dep", "dep_late", "dep_all",
-            "pct_external", "pct_infra", "pct_traffic", "pct_rolling", "pct_station", "pct_passenger"]
+# Inputs known before arrival: calendar, service, schedule and departure figures.
+FEATURES = ["month", "journey_time", "n_sched", "n_cancel", "n_dep", "dep_late", "dep_all"]
 
 
 def train_delay_classifier(cleaned: DataFrame, seed: int = 7, num_trees: int = 40, max_depth: int = 8):

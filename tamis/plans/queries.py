@@ -104,8 +104,7 @@ def rejected_rows(spark, data_dir):
 # ---- typing -----------------------------------------------------------------------------------------
 
 def select_columns_by_kind(spark, data_dir):
-    cleaned = cleaned_table(spark, data_dir)
-    rows = cleaning.column_kinds(cleaned.schema, ["service", "dep_station", "arr_station", "season", "delay_category"])
+    rows = cleaning.column_kinds(S.CLEANED_SCHEMA, ["service", "dep_station", "arr_station", "season", "delay_category"])
     return spark.createDataFrame(rows, "column string, position int, numeric boolean, kind string")
 
 
@@ -430,6 +429,29 @@ def monthly_delay_trend(spark, data_dir):
     return explore.monthly_trend(cleaned_table(spark, data_dir), "date", "arr_all")
 
 
+def monthly_delay_trend_by_service(spark, data_dir):
+    """The monthly trend of each service; the services' n add up to the month's."""
+    return (cleaned_table(spark, data_dir).groupBy(F.trunc("date", "month").alias("month_start"), "service")
+            .agg(F.count("arr_all").alias("n"), F.avg("arr_all").alias("mean_arr_all")))
+
+
+def delay_crisis_periods(spark, data_dir, tolerance: float = 1e-6):
+    """Longest runs of consecutive months whose mean arrival delay exceeds the baseline.
+
+    Works on one row per calendar month, so the single window stays small whatever the number of records.
+    """
+    trend = monthly_delay_trend(spark, data_dir)
+    baseline = explore.trend_baseline(trend, "mean_arr_all").select("baseline").first()[0]
+    high = trend.filter(F.col("mean_arr_all") > F.lit(baseline) + tolerance)
+    # Consecutive months keep a constant distance between their number and their rank.
+    number = F.year("month_start") * 12 + F.month("month_start")
+    run = number - F.row_number().over(Window.orderBy("month_start"))
+    return (high.withColumn("run", run).groupBy("run").agg(
+        F.min("month_start").alias("period_start"), F.max("month_start").alias("period_end"),
+        F.count(F.lit(1)).alias("months"), F.avg("mean_arr_all").alias("mean_delay"), F.max("mean_arr_all").alias("peak_delay"),
+        F.min_by("month_start", F.struct(-F.col("mean_arr_all"), "month_start")).alias("peak_month")).drop("run"))
+
+
 def trend_baseline(spark, data_dir):
     return explore.trend_baseline(monthly_delay_trend(spark, data_dir), "mean_arr_all")
 
@@ -523,6 +545,25 @@ def route_month_conflicts(spark, data_dir):
     return per.filter(F.col("n_rows") > 1)
 
 
+def route_month_conflict_detail(spark, data_dir):
+    """For each route-month the fields on which its records disagree; a null is a value of its own.
+
+    Distinct (key, field, value) rows are taken first, so repeated records of a hot key collapse before they meet.
+    """
+    keyed = cleaned_table(spark, data_dir).dropna(subset=S.MERGE_KEY)
+    fields = [c for c in S.CLEANED_COLUMNS if c not in S.MERGE_KEY]
+    texts = {f.name for f in S.CLEANED_SCHEMA if f.dataType.typeName() == "string"}
+    # Adding zero makes -0 and 0 one value.
+    values = F.array(*[F.struct(
+        F.lit(c).alias("field"), (F.col(c) if c in texts else F.lit(None)).cast("string").alias("label"),
+        (F.lit(None) if c in texts else F.col(c) + F.lit(0)).cast("double").alias("number")) for c in fields])
+    distinct = keyed.select(*S.MERGE_KEY, F.inline(values)).distinct()
+    missing = F.col("label").isNull() & F.col("number").isNull()
+    return (distinct.groupBy(*S.MERGE_KEY, "field").agg(
+        F.count(F.lit(1)).alias("n_values"), F.max(missing).alias("has_null"),
+        F.min("number").alias("min_value"), F.max("number").alias("max_value")).filter("n_values > 1"))
+
+
 # ---- export files given as lines --------------------------------------------------------------------
 
 def ingest_csv_export(spark, data_dir):
@@ -541,9 +582,6 @@ def clean_csv_export(spark, data_dir):
 
 # ---- delivery feed -----------------------------------------------------------------------------------
 
-REVISIONS_FILE = "punctuality_revisions.parquet"
-
-
 def _stream_dirs(spark, name):
     base = scratch_path(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -553,7 +591,7 @@ def stream_validate_deliveries(spark, data_dir):
     from tamis.streaming.deliveries import VALIDATED_COLUMNS, read_validated, validate_deliveries
 
     out, ck = _stream_dirs(spark, "validated-deliveries")
-    validate_deliveries(spark, data_dir, out, ck, glob=REVISIONS_FILE)
+    validate_deliveries(spark, table_path(data_dir, "punctuality_revisions"), out, ck)
     return read_validated(spark, out).select(*VALIDATED_COLUMNS)
 
 
@@ -561,7 +599,7 @@ def _validated_with_files(spark, data_dir):
     from tamis.streaming.deliveries import read_validated, validate_deliveries
 
     out, ck = _stream_dirs(spark, "validated-deliveries")
-    validate_deliveries(spark, data_dir, out, ck, glob=REVISIONS_FILE)
+    validate_deliveries(spark, table_path(data_dir, "punctuality_revisions"), out, ck)
     return read_validated(spark, out)
 
 
@@ -569,7 +607,7 @@ def stream_monthly_delay_trend(spark, data_dir):
     from tamis.streaming.deliveries import monthly_trend_stream, read_trend
 
     out, ck = _stream_dirs(spark, "monthly-trend")
-    monthly_trend_stream(spark, data_dir, out, ck, glob=REVISIONS_FILE)
+    monthly_trend_stream(spark, table_path(data_dir, "punctuality_revisions"), out, ck)
     return read_trend(spark, out)
 
 
@@ -577,7 +615,7 @@ def stream_station_vocabulary(spark, data_dir):
     from tamis.streaming.deliveries import read_vocabulary, station_vocabulary_stream
 
     out, ck = _stream_dirs(spark, "station-vocabulary")
-    station_vocabulary_stream(spark, data_dir, out, ck, glob=REVISIONS_FILE)
+    station_vocabulary_stream(spark, table_path(data_dir, "punctuality_revisions"), out, ck)
     return read_vocabulary(spark, out)
 
 

@@ -291,11 +291,7 @@ def repair_chain(run: CleaningRun, base: DataFrame) -> tuple[DataFrame, DataFram
     return neg, over, hier
 
 
-def _all_non_null(cols: list[str]):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+
 
 
 def cleaning_rules() -> list:

@@ -36,41 +36,60 @@ def typed(kc):
     for c in NUM: t[c]=t[c].map(pnum).astype("float64")
     for c in ["service","dep_station","arr_station"]: t[c]=t[c].map(lambda v: v.strip().upper())
     return t
-CONF=str.maketrans({"1":"I","3":"E","4":"A","5":"S","8":"B","@":"A","'":"","`":"","-":""})
-INVALID={"", "0", "NAN", "NONE", "NULL", "N/A", "NA"}
-def clean(v):
-    c=v.strip().upper().translate(CONF); c=re.sub(r"\s+"," ",c).strip(); return c.replace("ST ","SAINT ")
-def score(a,b):
-    a2=" ".join(sorted(a.split())); b2=" ".join(sorted(b.split())); t=len(a2)+len(b2)
-    if t==0: return 100
-    return int(200*sum((collections.Counter(a2)&collections.Counter(b2)).values())/t)
-def dictionary(ty, thr=80):
-    vals = pd.concat([ty["dep_station"], ty["arr_station"]]).dropna()
-    vc = vals.value_counts()
-    cl = {v: clean(v) for v in vc.index}
+SAME_LETTER = dict(zip("13458@", "IEASBA")) | dict.fromkeys("'`-", "")
+INVALID = {"", "0", "NAN", "NONE", "NULL", "N/A", "NA"}
+
+
+def clean(value):
+    """Upper-cased words with look-alike characters unified and the short form of SAINT written out."""
+    words = "".join(SAME_LETTER.get(c, c) for c in value.strip().upper()).split()
+    return "SAINT ".join(" ".join(words).split("ST "))
+
+
+def similar_pairs(words, threshold=80):
+    """(a, b, score) of all pairs, from one vector of character counts for each spelling."""
+    words = sorted(set(words))
+    letters = sorted(set("".join(words)))
+    counts = np.array([[w.count(c) for c in letters] for w in words], dtype=int).reshape(len(words), -1)
+    sizes = counts.sum(axis=1)
+    found = set()
+    for i, a in enumerate(words):
+        shared = np.minimum(counts[i], counts[i + 1 :]).sum(axis=1)
+        scores = 200 * shared // np.maximum(sizes[i] + sizes[i + 1 :], 1)
+        found |= {(a, words[i + 1 + k], int(scores[k])) for k in np.flatnonzero(scores >= threshold)}
+    return found
+
+
+def components(vertices, pairs):
+    """Smallest vertex of each component -> its members, by breadth-first search."""
+    near = collections.defaultdict(set)
+    for a, b, *_ in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    seen, found = set(), {}
+    for first in sorted(vertices):
+        if first not in seen:
+            reached = frontier = {first}
+            while frontier:
+                frontier = set().union(*(near[v] for v in frontier)) - reached
+                reached = reached | frontier
+            seen |= reached
+            found[first] = sorted(reached)
+    return found
+
+
+def dictionary(typed_rows, threshold=80):
+    seen = collections.Counter(v for c in ("dep_station", "arr_station") for v in typed_rows[c] if v is not None)
     vocab = collections.Counter()
-    for v,n in vc.items():
-        if cl[v] not in INVALID: vocab[cl[v]]+=n
-    U=sorted(vocab)
-    parent={u:u for u in U}
-    def find(x):
-        while parent[x]!=x: parent[x]=parent[parent[x]]; x=parent[x]
-        return x
-    pairs=[]
-    for i in range(len(U)):
-        for j in range(i+1,len(U)):
-            s=score(U[i],U[j])
-            if s>=thr:
-                pairs.append((U[i],U[j],s)); a,b=find(U[i]),find(U[j])
-                if a!=b: parent[max(a,b)]=min(a,b)
-    comp=collections.defaultdict(list)
-    for u in U: comp[find(u)].append(u)
-    canon={}
-    for r,mem in comp.items():
-        best=min(mem,key=lambda s:(-vocab[s],s))
-        for m in mem: canon[m]=best
-    vdict={v:(canon[cl[v]] if cl[v] not in INVALID else None) for v in vc.index}
-    return vocab, pairs, comp, canon, vdict
+    for value, n in seen.items():
+        if clean(value) not in INVALID:
+            vocab[clean(value)] += n
+    pairs = similar_pairs(vocab, threshold)
+    clusters = components(vocab, pairs)
+    canonical = {m: min(members, key=lambda s: (-vocab[s], s)) for members in clusters.values() for m in members}
+    return vocab, sorted(pairs), clusters, canonical, {v: canonical.get(clean(v)) for v in seen}
+
+
 def median_repair(df, col, bad, donor):
     key_ok = df["dep_station"].notna() & df["arr_station"].notna()
     med = df[key_ok & donor].groupby(["dep_station","arr_station"])[col].median()

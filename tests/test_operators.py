@@ -3,6 +3,7 @@ import math
 import random
 
 import pytest
+from brute_force import components, similar_pairs
 from pyspark.sql import functions as F
 
 from tamis.functions.similarity import pair_score
@@ -154,18 +155,6 @@ def test_density_scale(spark):
     assert math.isclose(d[10].density, expect, rel_tol=1e-9)
 
 
-def brute_pairs(words, threshold=80):
-    out = set()
-    for a, b in itertools.combinations(sorted(set(words)), 2):
-        a2, b2 = " ".join(sorted(a.split())), " ".join(sorted(b.split()))
-        from collections import Counter
-        t = len(a2) + len(b2)
-        s = 100 if t == 0 else int(200 * sum((Counter(a2) & Counter(b2)).values()) / t)
-        if s >= threshold:
-            out.add((a, b, s))
-    return out
-
-
 def invented_vocabulary(n, seed):
     # Made-up station-like spellings with typos, so that many pairs are near the threshold.
     rnd = random.Random(seed)
@@ -193,7 +182,7 @@ def test_similarity_join_equals_brute_force(spark, threshold):
     words = invented_vocabulary(300, seed=threshold)
     vocab = spark.createDataFrame([(w, 1) for w in words], "spelling string, n bigint")
     got = {tuple(r) for r in matching.similarity_pairs(vocab, threshold).collect()}
-    assert got == brute_pairs(words, threshold)
+    assert got == similar_pairs(words, threshold)
     plan = matching.similarity_pairs(vocab, threshold)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
@@ -201,7 +190,7 @@ def test_similarity_join_equals_brute_force(spark, threshold):
 def test_approx_similarity_pairs_subset_with_recall(spark):
     words = invented_vocabulary(300, seed=5)
     vocab = spark.createDataFrame([(w, 1) for w in words], "spelling string, n bigint")
-    exact = brute_pairs(words)
+    exact = similar_pairs(words)
     got = [tuple(r) for r in matching.approx_similarity_pairs(vocab).collect()]
     assert len(got) == len(set(got)) and set(got) <= exact
     assert len(got) >= 0.95 * len(exact)
@@ -262,16 +251,23 @@ def test_canonicalize_keeps_rows(spark):
     assert [tuple(r) for r in out] == [("PARIS", "LYON", 1.0), (None, None, 2.0)]
 
 
-def test_pair_score_matches_python(spark):
-    words = invented_vocabulary(60, seed=11)
-    pairs = list(itertools.combinations(words, 2))[:500]
-    df = spark.createDataFrame(pairs, "a string, b string")
-    got = [r[0] for r in df.select(pair_score("a", "b")).collect()]
-    from collections import Counter
-    exp = []
-    for a, b in pairs:
-        exp.append(int(200 * sum((Counter(a) & Counter(b)).values()) / (len(a) + len(b))))
-    assert got == exp
+def test_pair_score_worked_cases(spark):
+    # Shared characters, spaces included, over the mean length: 4 of 5 and 4, none, word order, all 6 of 6 and 7.
+    cases = [("LYON", "LYONS", 88), ("AB", "CD", 0), ("SAINT DENIS", "DENIS SAINT", 100), ("NANTES", "NNANTES", 92)]
+    rows = spark.createDataFrame(cases, "a string, b string, expected int").select(pair_score("a", "b"), "expected")
+    assert all(got == expected for got, expected in rows.collect())
+
+
+def test_components_equal_graph_search(spark):
+    # A chain whose stars end with two centres, and random graphs as separate parts of one.
+    edges, rnd = [(3, 5), (5, 6), (6, 7), (7, 2)], random.Random(5)
+    for part in range(1, 200):
+        names = rnd.sample(range(part * 100, part * 100 + 50), rnd.randint(2, 12))
+        edges += zip(names, names[1:]) if part % 2 else [tuple(rnd.sample(names, 2)) for _ in names]
+    vertices = {v for e in edges for v in e}
+    got = matching.connected_components(spark.createDataFrame([(v,) for v in vertices], "v long"),
+                                        spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.v: r.component for r in got} == {v: k for k, m in components(vertices, edges).items() for v in m}
 
 
 def test_approx_distinct_within_tolerance(spark):

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tamis import schema as S
-from tamis.sources.csv_lines import parse_export_lines
+from tamis.sources.csv_lines import parse_export_lines, record_texts
 from tamis.sources.writers import read_csv_folder, write_csv_folder, write_partitioned_by_month
 
 COLUMNS = ["a", "b", "c"]
@@ -109,3 +109,17 @@ def test_read_export_csv_files(spark, scratch):
     rows = sorted(df.collect(), key=lambda r: r.date)
     assert rows[0].cancel_comments == 'late; "very"\nlate' and rows[0].arr_station is None
     assert rows[1].date == "x"
+
+
+def test_quote_inside_an_unquoted_field_is_a_character(spark):
+    text = ["a;b;c", 'x;5" late;u', '"one', 'two ""three"";";5" more;"', 'still', '";', "y;z;w", '"";"a""b";', 'p;"q;r', ';s";t']
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(text)], "file_name string, line_no long, line string")
+    for chunk in (1, 2, 3, 100):
+        got = {r.record: r.text for r in record_texts(lines, chunk_lines=chunk).collect()}
+        assert got == {1: text[0], 2: text[1], 3: "\n".join(text[2:6]), 7: text[6], 8: text[7], 9: "\n".join(text[8:])}
+
+
+def test_outer_spaces_survive_csv(spark, scratch):
+    df = spark.createDataFrame([(" x ", 1), ("", 2), (None, 3)], "a string, b int")
+    write_csv_folder(df, f"{scratch}/csv")
+    assert sorted(map(tuple, read_csv_folder(spark, f"{scratch}/csv", df.schema).collect()), key=lambda r: r[1]) == [(" x ", 1), ("", 2), (None, 3)]
