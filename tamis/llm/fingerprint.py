@@ -114,7 +114,7 @@ def with_followers(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     n = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     number = F.col(key).cast("double")
     limits = docs.select(number.alias(key)).approxQuantile(key, [k / n for k in range(1, n)], 0.2 / n)
-    splits = [-float("inf"), *sorted(set(limits)), float("inf")]
+    splits = [-float("inf"), *sorted(set(limits) or {0.0}), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="_number", outputCol="_range")
     ranged = ranges.transform(docs.withColumn("_number", number)).drop("_number").withColumn("_range", F.col("_range").cast("int"))
     firsts = sorted(tuple(r) for r in ranged.groupBy("_range").agg(F.min(key)).collect())

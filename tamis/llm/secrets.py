@@ -67,8 +67,8 @@ def _pairs(value: Column) -> Column:
 def train_random_strings(docs: DataFrame, sample_documents: int = 20_000) -> list[float]:
     """Log-likelihood ratio (random over ordinary) of each character given the one before it, row by row.
 
-    Fitted on at most about ``sample_documents`` documents. Without examples every ratio favours neither model much:
-    the random one starts from even counts. The driver gets one row per pair of characters and label.
+    Fitted on at most about ``sample_documents`` documents. Without examples the random model has even chances. The
+    driver gets one row per pair of characters and label.
     """
     sample = (labelled_sample(docs.select("doc_id", "text", F.lit(1).alias("_all")), "_all", sample_documents)
               .select("text", fixed_format_spans(F.col("text")).alias("_spans")))
@@ -77,14 +77,18 @@ def train_random_strings(docs: DataFrame, sample_documents: int = 20_000) -> lis
                 .select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{4,}"), F.lit(0))).alias("value"), F.lit(0).alias("random")))
     pairs = (secret.unionByName(ordinary).select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
              .groupBy("random", "pair").count().collect())
-    counts = [defaultdict(lambda: 0.5), defaultdict(lambda: 2.0)]
+    counts = [defaultdict(float), defaultdict(float)]
     for row in pairs:
         counts[row["random"]][row["pair"]] += row["count"]
-    ratios = []
-    for a in _ALPHABET:
-        totals = [sum(side[a + b] for b in _ALPHABET) for side in counts]
-        ratios += [math.log(counts[1][a + b] / totals[1]) - math.log(counts[0][a + b] / totals[0]) for b in _ALPHABET]
-    return ratios
+
+    def transitions(side: dict[str, float]) -> list[float]:
+        """Log probability of each pair; rare ones lean on how common the second character is."""
+        common = {b: 0.5 + sum(side[a + b] for a in _ALPHABET) for b in _ALPHABET}
+        total = sum(common.values())
+        return [math.log((side[a + b] + common[b] / total) / (sum(side[a + c] for c in _ALPHABET) + 1))
+                for a in _ALPHABET for b in _ALPHABET]
+
+    return [random - ordinary for ordinary, random in zip(*map(transitions, counts))]
 
 
 def random_string_spans(text: Column, ratios: list[float], threshold: float) -> Column:

@@ -106,15 +106,10 @@ def fit_toxicity(texts: list[str], toxic: list[int], stem_lengths: tuple[int, ..
     n1, n0 = len(sides[0]), len(sides[1])
     if not n1 or not n0:
         return ToxicityModel({}, set())
-    stems: list[Counter] = []
-    forms: list[Counter] = []
-    for side in sides:
-        stems.append(Counter())
-        forms.append(Counter())
+    stems = [Counter(), Counter()]
+    for count, side in zip(stems, sides):
         for text in side:
-            words = fold_text(text).split()
-            stems[-1].update({w[:k] for w in set(words) for k in stem_lengths if len(w) >= k})
-            forms[-1].update({*words, *map(" ".join, zip(words, words[1:]))})
+            count.update({w[:k] for w in set(fold_text(text).split()) for k in stem_lengths if len(w) >= k})
 
     def odds(a: int, b: int) -> float:
         return math.log((a + 0.5) / (n1 + 1)) - math.log((b + 0.5) / (n0 + 1))
@@ -129,8 +124,13 @@ def fit_toxicity(texts: list[str], toxic: list[int], stem_lengths: tuple[int, ..
         known = max((weights.get(" " + stem[:k], 0.0) for k in stem_lengths if k < len(stem)), default=0.0)
         if weight > max(math.log(least_ratio), known + 1) and gain(a, b) > least_gain:
             weights[" " + stem] = weight
-    exceptions = {f" {form} " for form, b in forms[1].items() if b >= 3 and odds(forms[0][form], b) < math.log(2)
-                  and any(f" {form}".startswith(" " + form[:k]) and " " + form[:k] in weights for k in stem_lengths)}
+    forms = [Counter(), Counter()]
+    for count, side in zip(forms, sides):
+        for text in side:
+            words = fold_text(text).split()
+            count.update({form for word, after in zip(words, [*words[1:], ""]) for form in (word, f"{word} {after}".rstrip())
+                          if any(" " + word[:k] in weights for k in stem_lengths)})
+    exceptions = {f" {form} " for form, b in forms[1].items() if b >= 3 and odds(forms[0][form], b) < math.log(2)}
     model = ToxicityModel(weights, exceptions)
     automaton = model.automaton()
     x = np.array([model.features(t, automaton) for t in texts])
