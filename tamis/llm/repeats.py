@@ -71,12 +71,29 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, anchor long, whole long, place long")
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, packed): each text as compressed UTF-8, which halves what a shuffle of whole texts writes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            sizes, packed = [], []
+            for text in batch.column("text"):
+                data = (text.as_py() or "").encode("utf-8", "replace")
+                sizes.append(len(data))
+                packed.append(codec.compress(data, asbytes=True))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
+                                             ["doc_id", "n_bytes", "packed"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_bytes long, packed binary")
+
+
 def _windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, window, settled) with the hashes of all windows of the given runs."""
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = pa.Codec("zstd")
         for part in parts:
-            for doc_id, text, runs in zip(part["doc_id"], part["text"], part["runs"]):
-                hasher = SpanHasher(text.encode("utf-8", "replace"))
+            for doc_id, n_bytes, packed, runs in zip(part["doc_id"], part["n_bytes"], part["packed"], part["runs"]):
+                hasher = SpanHasher(codec.decompress(packed, n_bytes, asbytes=True))
                 places = [r["place"] for r in runs]
                 starts = np.concatenate([np.arange(p >> 8, (p >> 8) + (p & 255)) for p in places])
                 yield pd.DataFrame({"doc_id": doc_id, "start": starts.astype(np.int32),
@@ -84,7 +101,7 @@ def _windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                                     "settled": np.repeat([r["settled"] for r in runs], [p & 255 for p in places])})
 
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("place", "settled")).alias("runs"))
-    return (docs.select("doc_id", "text").join(runs, "doc_id")
+    return (packed_texts(docs).join(runs, "doc_id")
             .mapInPandas(run, "doc_id long, start int, window long, settled boolean"))
 
 
@@ -97,8 +114,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     if length % 2 or not 2 <= length <= 254:
         raise ValueError("length must be even and at most 254")
     runs = _runs(docs, length)
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    candidates = staged(runs.join(shared, "anchor", "left_semi"), "repeated-anchors")
+    # Written first, so that the join reads two plain shuffles and Spark can split the rows of a frequent anchor.
+    shared = staged(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"), "shared-anchors")
+    candidates = staged(runs.join(shared.hint("merge"), "anchor", "left_semi"), "repeated-anchors")
     texts = staged(candidates.groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("one")), "run-texts")
     repeated = candidates.join(texts.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
@@ -127,10 +145,11 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every document; ``kept`` holds the remaining UTF-8 bytes."""
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = pa.Codec("zstd")
         for part in parts:
             rows = []
-            for doc_id, text, spans in zip(part["doc_id"], part["text"], part["spans"]):
-                data = (text or "").encode("utf-8", "replace")
+            for doc_id, n_bytes, packed, spans in zip(part["doc_id"], part["n_bytes"], part["packed"], part["spans"]):
+                data = codec.decompress(packed, n_bytes, asbytes=True)
                 cut = merge_spans([(s["start"], s["end"]) for s in spans]) if spans is not None else []
                 edges = [0, *(x for span in cut for x in span), len(data)]
                 rows.append((doc_id, len(data), sum(e - s for s, e in cut), len(cut),
@@ -138,7 +157,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    return (packed_texts(docs).join(spans, "doc_id", "left")
             .mapInPandas(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
