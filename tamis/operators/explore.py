@@ -20,10 +20,10 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 def category_shares(df: DataFrame, col: str, domain: list[str]) -> DataFrame:
     """(col, position, n, share) for every category of ``domain`` (empty ones give n = 0).
 
-    share = n / rows with a non-null category; null when there are none.
+    share = n / rows with a category of ``domain``; null when there are none.
     """
     spark = df.sparkSession
-    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    counts = df.filter(F.col(col).isin(domain)).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     dom = spark.createDataFrame([(v, i + 1) for i, v in enumerate(domain)], f"{col} string, position int")
     joined = dom.join(F.broadcast(counts), col, "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     total = F.sum("n").over(Window.partitionBy(F.lit(1)))
@@ -194,7 +194,7 @@ def box_stats(df: DataFrame, value: str, by: list[str] | None = None, group_rows
         rows.append((g, s["n"], q1, med, q3, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
     q = spark.createDataFrame(rows, "_g string, n bigint, q1 double, median double, q3 double, _lo double, _hi double")
     fences = q.select("_g", "_lo", "_hi")
-    joined = vals.join(F.broadcast(fences), vals["_g"].eqNullSafe(fences["_g"])).drop(fences["_g"])
+    joined = join_sized(vals, fences, vals["_g"].eqNullSafe(fences["_g"]), "inner", len(rows)).drop(fences["_g"])
     w = joined.groupBy("_g").agg(
         F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("upper_whisker"),

@@ -103,7 +103,8 @@ def approx_similarity_pairs(vocab: DataFrame, threshold: int = DEFAULT_THRESHOLD
     A pair at the threshold (Dice 0.8, Jaccard 2/3 on tokens) becomes a candidate with probability
     1 - (1 - (2/3)^r)^b, about 0.996 for the defaults; more similar pairs more often.
     """
-    tok = _tokens(vocab, col)
+    # Written once: otherwise the tokens would be derived again for each of the hash functions.
+    tok = checkpointed(_tokens(vocab, col))
     n_hash = bands * rows_per_band
     sig = tok.select(
         "s",

@@ -5,24 +5,25 @@ cheap when a series has few distinct values (counts, rounded shares) and unbound
 measure over a very large table. ``exact_quantiles`` therefore measures each series first (count, min,
 max and an estimated distinct count, one aggregate). Series with few distinct values use
 ``percentile``; the others find each needed order statistic by narrowing: every pass counts the values
-of the current interval in ``buckets`` equal-width buckets (map-side partial counts; only bucket
-counts reach the driver, their number bounded by targets x buckets), keeps the bucket holding the
-wanted rank with its actual min and max as the next interval, and stops when an interval holds one
-distinct value or few enough values to fetch. The quantile at q is linear between the order
-statistics at floor(h) and ceil(h), h = (n - 1) q, as numpy's default.
+of the current interval in ``buckets`` buckets (map-side partial counts; only bucket counts reach the
+driver, their number bounded by targets x buckets), keeps the bucket holding the wanted rank with its
+actual min and max as the next interval, and stops when an interval holds one distinct value or few
+enough values to fetch. Buckets have equal width once an interval's ends are within a factor of two, and
+equal width in the logarithm before that, so values of any magnitude take a handful of passes. The
+quantile at q is linear between the order statistics at floor(h) and ceil(h), h = (n - 1) q, as numpy's
+default.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DISTINCT_LIMIT = 1_000_000
 BUCKETS = 2048
 FETCH_LIMIT = 20_000
-MAX_PASSES = 12
 
 
 def _lerp(a: float, b: float, t: float) -> float:
@@ -77,23 +78,37 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], by: s
     return out
 
 
+def _magnitude(v: Column) -> Column:
+    """Signed logarithm in the order of ``v``: logarithms of positive doubles lie between -745 and 710."""
+    return F.coalesce(F.signum(v) * (F.least(F.ln(F.abs(v)), F.lit(710.0)) + 746), F.lit(0.0))
+
+
+def _is_wide(lo: float, hi: float) -> bool:
+    return lo <= 0 <= hi or not 0.5 <= lo / hi <= 2
+
+
+_INTERVALS = "g string, c string, rank long, lo double, hi double, wide boolean"
+
+
 def _select_ranks(long: DataFrame, targets: dict, buckets: int) -> dict:
     """Order statistics {(g, c, rank): value} by interval narrowing (see the module docstring)."""
     spark = long.sparkSession
     found: dict = {}
     active = dict(targets)
-    for _ in range(MAX_PASSES):
+    # Both ends of an interval fall into different buckets, so every pass narrows it.
+    while True:
         for key, (lo, hi, below) in list(active.items()):
             if lo == hi:
                 found[key] = lo
                 del active[key]
         if not active:
             return found
-        spec = spark.createDataFrame([(g, c, rank, float(lo), float(hi)) for (g, c, rank), (lo, hi, _) in active.items()],
-                                     "g string, c string, rank long, lo double, hi double")
+        spec = spark.createDataFrame([(g, c, rank, float(lo), float(hi), _is_wide(lo, hi))
+                                      for (g, c, rank), (lo, hi, _) in active.items()], _INTERVALS)
         inside = long.join(F.broadcast(spec), (long["g"].eqNullSafe(spec["g"])) & (long["c"] == spec["c"])
                            & (long["v"] >= spec["lo"]) & (long["v"] <= spec["hi"]))
-        bucket = F.least(F.floor((F.col("v") - spec["lo"]) / (spec["hi"] - spec["lo"]) * buckets), F.lit(buckets - 1))
+        v, lo, hi = (F.when(spec["wide"], _magnitude(x)).otherwise(x) for x in (long["v"], spec["lo"], spec["hi"]))
+        bucket = F.least(F.floor((v - lo) / (hi - lo) * buckets), F.lit(buckets - 1))
         counts = (inside.groupBy(spec["g"], spec["c"], spec["rank"], bucket.alias("b"))
                   .agg(F.count(F.lit(1)).alias("k"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect())
         per: dict = {}
@@ -120,4 +135,3 @@ def _select_ranks(long: DataFrame, targets: dict, buckets: int) -> dict:
                 key = (r["g"], r["c"], r["rank"])
                 found[key] = r["vals"][key[2] - active[key][2]]
                 del active[key]
-    raise RuntimeError("quantile selection did not converge")

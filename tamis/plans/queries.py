@@ -234,10 +234,8 @@ def repair_delay_hierarchy(spark, data_dir):
 # ---- the whole job and its sinks ------------------------------------------------------------------
 
 def clean_punctuality_table(spark, data_dir):
-    """The whole cleaning job; the cleaned table is written and returned as read back."""
-    run = cleaning_run(spark, data_dir)
-    path = write_table(run.cleaned, scratch_path(spark, "cleaned"))
-    return spark.read.parquet(path).select(*S.CLEANED_COLUMNS)
+    """The whole cleaning job: the cleaned table as the run wrote it."""
+    return cleaning_run(spark, data_dir).cleaned
 
 
 def export_cleaned_csv(spark, data_dir):
@@ -247,12 +245,10 @@ def export_cleaned_csv(spark, data_dir):
 
 
 def write_cleaned_by_month(spark, data_dir):
-    """The cleaned table written by year and month, run twice into the same folder: the rerun replaces
-    each month it writes, so the folder holds every cleaned row exactly once."""
+    """The cleaned table written by year and month."""
     run = cleaning_run(spark, data_dir)
     path = scratch_path(spark, "cleaned-by-month")
     write_partitioned_by_month(run.cleaned, path)
-    write_partitioned_by_month(run.cleaned, path)
     return spark.read.schema(S.CLEANED_SCHEMA).parquet(path).select(*S.CLEANED_COLUMNS)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tamis import schema as S
 from tamis.functions.derive import complement_ratio, delay_category, safe_ratio, season
 from tamis.operators import cleaning, matching, repair
-from tamis.runtime import BROADCAST_MAX_ROWS, checkpointed, scratch_path
+from tamis.runtime import broadcast_rows, checkpointed, scratch_path
 from tamis.sources.export import read_export
 
 DATE_RANGE = ("2015-01-01", "2026-12-31")
@@ -220,7 +220,7 @@ class CleaningRun:
         """A proven bound on the number of routes: distinct canonical names squared, or the counted
         number of routes when that bound is too loose for broadcasting."""
         names = self.dictionary_sizes[1] + 1
-        if names * names <= BROADCAST_MAX_ROWS:
+        if names * names <= broadcast_rows(len(S.ROUTE) + len(S.COUNT_COLUMNS), len(S.ROUTE)):
             return names * names
         return self.canonical.select(*S.ROUTE).distinct().count()
 

@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its row count is known to be at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
+# A side is broadcast only when its row count is known and its rows, by their columns' types, take at most this much.
+BROADCAST_MAX_BYTES = 64 << 20
+_BYTES_PER_STRING = 64
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -45,14 +46,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def broadcast_rows(columns: int, strings: int = 0, max_bytes: int = BROADCAST_MAX_BYTES) -> int:
+    """How many rows of ``columns`` columns, ``strings`` of them text, may be broadcast."""
+    return max_bytes // (8 * columns + _BYTES_PER_STRING * strings)
+
+
 def join_sized(big: DataFrame, small: DataFrame, on, how: str, small_rows: int | None,
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join ``small`` to ``big``; broadcast it only when its row count is known to be small.
 
     ``small_rows`` is a proven upper bound of the small side's rows (None when unknown). Beyond the
     bound the join is a shuffle join, where adaptive execution splits skewed keys.
     """
-    if small_rows is not None and small_rows <= max_rows:
+    strings = sum(t == "string" for _, t in small.dtypes)
+    if small_rows is not None and small_rows <= broadcast_rows(len(small.columns), strings, max_bytes):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

@@ -36,3 +36,11 @@ def test_exact_quantiles_heavy_ties(spark):
     got = exact_quantiles(df, ["x"], [0.25, 0.4, 0.5, 0.9], distinct_limit=0, buckets=4)
     vals = np.array([r[0] for r in rows])
     assert np.allclose(got[(None, "x")]["q"], np.percentile(vals, [25, 40, 50, 90]))
+
+
+def test_exact_quantiles_over_all_magnitudes(spark):
+    rng = np.random.default_rng(8)
+    vals = np.concatenate([10.0 ** rng.uniform(-300, 300, 40_000), -(10.0 ** rng.uniform(-300, 300, 25_000)), [0.0] * 5])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    got = exact_quantiles(df, ["x"], PROBS, distinct_limit=0)
+    assert np.allclose(got[(None, "x")]["q"], np.percentile(vals, [p * 100 for p in PROBS]), rtol=1e-12, atol=0)
