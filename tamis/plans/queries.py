@@ -192,7 +192,7 @@ def station_cluster_summary(spark, data_dir):
 
 def station_dictionary(spark, data_dir):
     """The station label dictionary, published as a table."""
-    d = cleaning_run(spark, data_dir).dictionary
+    d = cleaning_run(spark, data_dir).published_dictionary
     path = write_table(d, scratch_path(spark, "station-dictionary"))
     return spark.read.parquet(path)
 

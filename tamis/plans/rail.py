@@ -152,6 +152,14 @@ class CleaningRun:
         """(value, cleaned, valid, n, canonical) for every station value."""
         return checkpointed(matching.value_dictionary(self.value_counts, self.canonical_names))
 
+    @cached_property
+    def published_dictionary(self) -> DataFrame:
+        """The dictionary over every value of both station columns, whether or not they were detected as such.
+
+        A valid value that occurs in no detected column has no canonical name."""
+        cv = self.column_value_counts.filter(F.col("column").isin(S.STATION_COLUMNS) & F.col("value").isNotNull())
+        return matching.value_dictionary(cv.groupBy("value").agg(F.sum("n").alias("n")), self.canonical_names)
+
     @cached_property
     def dictionary_sizes(self) -> tuple[int, int]:
         """(values, distinct canonical names) of the dictionary, from one job."""

@@ -48,3 +48,16 @@ def test_streams_read_a_table_of_many_files(spark, small_dir, scratch):
     for report in (queries.stream_validate_deliveries, queries.stream_station_vocabulary):
         one, many = (sorted(map(str, report(spark, d).collect())) for d in (small_dir, scratch))
         assert one and one == many
+
+
+def test_dictionary_covers_columns_with_few_names(spark, scratch):
+    names = ["LYON", "NICE", "METZ", "BREST", "TOURS", "DIJON"]
+
+    def table(folder, arrivals, n):
+        rows = [{"date": "2020-01", "service": "National", "dep_station": "Lille", "arr_station": arrivals[k % len(arrivals)],
+                 "n_sched": str(k)} for k in range(n)]
+        spark.createDataFrame(rows, S.RAW_SCHEMA).write.parquet(f"{scratch}/{folder}/punctuality_raw.parquet")
+        return {r.value: (r.n, r.canonical) for r in queries.station_dictionary(spark, f"{scratch}/{folder}").collect()}
+
+    assert table("one-origin", names, 120) == {"LILLE": (120, None)} | {x: (20, x) for x in names}
+    assert table("few-rows", names, 6) == {"LILLE": (6, None)} | {x: (1, None) for x in names}
