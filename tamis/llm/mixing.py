@@ -90,14 +90,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_sha
     """
     sized = staged(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                                .cast("long").alias("size")), "document-sizes")
-    by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     order = ranked(by_source, F.col("source").isNull(), F.col("source"))
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("rank") % len(weights) + 1).cast("int"))
     sources = staged(order.withColumn("weight", weight), "sources")
     n_sources, words = sources.agg(F.count(F.lit(1)), F.coalesce(F.sum("source_size"), F.lit(0))).first()
     targets = staged(fill_targets(sources, min(total_share, max_repeats) * words, max_repeats)
                      .select(F.col("source").alias("_source"), "source_size", "target",
-                             F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words).alias("_shards")), "targets")
+                             # Rows count as well as words, so that many texts without words are spread, too.
+                             F.ceil(F.greatest("source_size", "_rows") / shard_words).alias("_shards")), "targets")
     place = F.xxhash64("doc_id", F.lit(seed))
     dealt = (join_sized(sized, targets, sized["source"].eqNullSafe(targets["_source"]), "inner", n_sources)
              .withColumn("_shard", F.pmod(place, F.col("_shards"))).drop("source"))

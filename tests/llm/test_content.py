@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tamis.llm import language, mixing, secrets, toxicity
 
 
@@ -61,6 +63,16 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns and sum(len(r.text.split()) for r in mixed.collect()) == got["taken"].sum()
 
 
+def test_rows_without_words_are_spread(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "if(id = 0, 'one text', null) AS text", "'a' AS source")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = mixing.mix_sources(docs, shard_words=20).withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 400 and tasks.value_counts().max() < 200
+
+
 def test_seats_go_to_highest_quotients(spark):
     votes = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 23.0}
     parties = spark.createDataFrame(list(votes.items()), "party string, votes double")
