@@ -5,7 +5,8 @@ is shared out again. The documents of a source are dealt to shards of bounded si
 method then gives every shard an integer number of blocks: seats go to the highest quotients of target / 1, 3, 5 and
 so on. A shard's documents, in seeded order, form a line of words that is read from its start, a second time if the
 quota exceeds its length; what lies inside the quota is taken. So reruns agree, and at most one document per shard
-and reading is cut.
+and reading is cut. Sources that aim at a few blocks only are dealt to common shards: each alone could get no block,
+together they keep their share.
 
 A null text has no words. An empty table gives no rows.
 """
@@ -24,6 +25,8 @@ from tamis.llm.staging import staged
 from tamis.runtime import join_sized
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Sources with a target below so many blocks are apportioned together.
+_FEW_BLOCKS = 8
 
 
 def ranked(rows: DataFrame, *order) -> DataFrame:
@@ -95,22 +98,30 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_sha
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("rank") % len(weights) + 1).cast("int"))
     sources = staged(order.withColumn("weight", weight), "sources")
     n_sources, words = sources.agg(F.count(F.lit(1)), F.coalesce(F.sum("source_size"), F.lit(0))).first()
-    targets = staged(fill_targets(sources, min(total_share, max_repeats) * words, max_repeats)
-                     .select(F.col("source").alias("_source"), "source_size", "target",
-                             # Rows count as well as words, so that many texts without words are spread, too.
-                             F.ceil(F.greatest("source_size", "_rows") / shard_words).alias("_shards")), "targets")
-    place = F.xxhash64("doc_id", F.lit(seed))
-    dealt = (join_sized(sized, targets, sized["source"].eqNullSafe(targets["_source"]), "inner", n_sources)
-             .withColumn("_shard", F.pmod(place, F.col("_shards"))).drop("source"))
-    shards = staged(dealt.groupBy("_source", "_shard").agg(
+    targets = staged(fill_targets(sources, min(total_share, max_repeats) * words, max_repeats), "targets")
+    small = F.col("target") < _FEW_BLOCKS * block_words
+    total, *pooled = targets.agg(F.sum("target"), *[
+        F.coalesce(F.sum(F.when(small, F.col(c))), F.lit(0)) for c in ("source_size", "_rows", "target")]).first()
+    # Small sources form one party, numbered from -1 downwards in ``_shard``.
+    size, rows, aim = (F.when(small, F.lit(v)).otherwise(F.col(c)) for c, v in (
+        ("source_size", pooled[0]), ("_rows", pooled[1]), ("target", round(pooled[2], 3))))
+    parties = targets.select(
+        F.col("source").alias("_source"), "source_size", "target", small.alias("_small"),
+        F.when(~small, F.col("source")).alias("_party"), size.alias("_party_size"), aim.alias("_party_target"),
+        # Rows count as well as words, so that many texts without words are spread, too.
+        F.ceil(F.greatest(size, rows) / shard_words).alias("_shards"))
+    shard = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards"))
+    dealt = (join_sized(sized, parties, sized["source"].eqNullSafe(parties["_source"]), "inner", n_sources)
+             .withColumn("_shard", F.when(F.col("_small"), -1 - shard).otherwise(shard)).drop("source"))
+    shards = staged(dealt.groupBy("_party", "_shard").agg(
         F.sum("size").alias("_words"),
-        (F.first("target") * F.sum("size") / F.greatest(F.first("source_size"), F.lit(1))).alias("_votes")), "shards")
-    seats = round((targets.agg(F.sum("target")).first()[0] or 0) / block_words)
-    quotas = (apportion(shards, "_votes", seats, ["_source", "_shard"])
-              .select(F.col("_source").alias("_s"), F.col("_shard").alias("_h"), "_words", (F.col("quota") * block_words).alias("_quota")))
-    line = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+        (F.first("_party_target") * F.sum("size") / F.greatest(F.first("_party_size"), F.lit(1))).alias("_votes")), "shards")
+    seats = round((total or 0) / block_words)
+    quotas = (apportion(shards, "_votes", seats, ["_party", "_shard"])
+              .select(F.col("_party").alias("_p"), F.col("_shard").alias("_h"), "_words", (F.col("quota") * block_words).alias("_quota")))
+    line = Window.partitionBy("_party", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = dealt.withColumn("_before", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    joined = placed.join(quotas, placed["_source"].eqNullSafe(quotas["_s"]) & (placed["_shard"] == quotas["_h"]))
+    joined = placed.join(quotas, placed["_party"].eqNullSafe(quotas["_p"]) & (placed["_shard"] == quotas["_h"]))
     readings = [F.greatest(F.lit(0), F.least(F.col("size"), F.col("_quota") - F.col("_words") * k - F.col("_before")))
                 for k in range(max_repeats)]
     return joined.select("doc_id", "size", "source_size", "target", sum(readings[1:], readings[0]).alias("taken"))

@@ -73,6 +73,14 @@ def test_rows_without_words_are_spread(spark):
     assert len(tasks) == 400 and tasks.value_counts().max() < 200
 
 
+def test_tiny_sources_keep_their_joint_share(spark):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id", "repeat('w ', if(id < 300, 15, 40)) AS text", "if(id < 300, concat('host', id), 'large') AS source")
+    got = mixing.mix_sources(docs).toPandas()
+    tiny = got[got["source_size"] == 15]
+    assert len(tiny) == 300 and abs(tiny["taken"].sum() - tiny["target"].sum()) <= 64
+
+
 def test_seats_go_to_highest_quotients(spark):
     votes = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 23.0}
     parties = spark.createDataFrame(list(votes.items()), "party string, votes double")
