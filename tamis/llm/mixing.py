@@ -4,8 +4,8 @@ Each source gets a target number of words from its weight, but never more than a
 is shared out again. The documents of a source are dealt to shards of bounded size by a seeded hash. The Sainte-Lague
 method then gives every shard an integer number of blocks: seats go to the highest quotients of target / 1, 3, 5 and
 so on. A shard's documents, in seeded order, form a line of words that is read from its start, a second time if the
-quota exceeds its length; what lies inside the quota is taken. So reruns agree, and at most one document per shard
-and reading is cut. Sources that aim at a few blocks only are dealt to common shards: each alone could get no block,
+quota exceeds its length; what lies inside the quota is taken. So reruns agree, and at most one document per
+shard lies across the quota's end; a mix of whole documents takes or leaves it. Sources that aim at a few blocks only are dealt to common shards: each alone could get no block,
 together they keep their share.
 
 A null text has no words. An empty table gives no rows.
@@ -13,7 +13,6 @@ A null text has no words. An empty table gives no rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +26,8 @@ from tamis.runtime import join_sized
 WORD = r"[^\x20\x09-\x0D]+"
 # Sources with a target below so many blocks are apportioned together.
 _FEW_BLOCKS = 8
+# Sources are dealt to so many chains, each of which carries over what whole documents add to their quotas.
+_CHAINS = 64
 
 
 def ranked(rows: DataFrame, *order) -> DataFrame:
@@ -86,10 +87,12 @@ def apportion(parties: DataFrame, votes: str, seats: int, tie: list[str]) -> Dat
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: float = 1.5, max_repeats: int = 2,
-                block_words: int = 64, shard_words: int = 1 << 18, seed: int = 7) -> DataFrame:
+                block_words: int = 64, shard_words: int = 1 << 18, seed: int = 7,
+                whole_documents: bool = True) -> DataFrame:
     """(doc_id, size, source_size, target, taken) for every row.
 
     Sources in code point order, null last, take ``weights`` in turn. Together they aim at ``total_share`` of all words.
+    With ``whole_documents``, the document at a quota's end is taken whole or not at all; else up to the quota.
     """
     sized = staged(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                                .cast("long").alias("size")), "document-sizes")
@@ -124,42 +127,56 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_sha
     joined = placed.join(quotas, placed["_party"].eqNullSafe(quotas["_p"]) & (placed["_shard"] == quotas["_h"]))
     readings = [F.greatest(F.lit(0), F.least(F.col("size"), F.col("_quota") - F.col("_words") * k - F.col("_before")))
                 for k in range(max_repeats)]
-    return joined.select("doc_id", "size", "source_size", "target", sum(readings[1:], readings[0]).alias("taken"))
+    taken = joined.withColumn("taken", sum(readings[1:], readings[0]))
+    if whole_documents:
+        taken = _round_to_documents(taken)
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
 
 
-@F.pandas_udf(T.StringType())
-def _first_words(text: pd.Series, n: pd.Series) -> pd.Series:
-    """The text up to the end of its n-th word."""
-    word = re.compile("[^\x20\x09-\x0D]+")
+def _round_to_documents(taken: DataFrame) -> DataFrame:
+    """Takes the document at each quota's end whole or not at all.
 
-    def cut(t, k):
-        if t is None or pd.isna(k):
-            return None
-        end = 0
-        for _, m in zip(range(int(k)), word.finditer(t)):
-            end = m.end()
-        return t[:end]
-
-    return pd.Series([cut(t, k) for t, k in zip(text, n)], dtype=object)
+    The words this adds or leaves out are carried over to the source's next shard, then to the next source of the same
+    chain, so the totals stay within about one document of the quotas.
+    """
+    taken = staged(taken.select("doc_id", "size", "source_size", "target", "taken", "_party", "_shard",
+                                F.when(F.col("size") > 0, F.col("taken") % F.col("size")).alias("_part")), "taken")
+    # At most one row per shard.
+    ends = (taken.filter("_part > 0")
+            .select(F.pmod(F.xxhash64("_party"), F.lit(_CHAINS)).alias("chain"), "_party", "_shard", "size", "_part"))
+
+    def decide(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chain, carried = None, 0
+        for part in parts:
+            added = []
+            for now, size, cut in zip(part["chain"], part["size"], part["_part"]):
+                carried = cut + (carried if now == chain else 0)
+                chain = now
+                added.append(size if 2 * carried >= size else 0)
+                carried -= added[-1]
+            yield part[["_party", "_shard"]].assign(_added=added)
+
+    order = ["chain", "_party", "_shard"]
+    types = T.StructType([*ends.select("_party", "_shard").schema, T.StructField("_added", T.LongType())])
+    added = (ends.repartition("chain").sortWithinPartitions(*order).mapInPandas(decide, types)
+             .select(F.col("_party").alias("_p"), F.col("_shard").alias("_h"), "_added"))
+    # Only the documents at the ends are joined, so no shard's rows meet in one task.
+    cut = taken.filter("_part > 0").join(added, F.col("_party").eqNullSafe(F.col("_p")) & (F.col("_shard") == F.col("_h")))
+    return (taken.filter("_part is null or _part = 0")
+            .unionByName(cut.withColumn("taken", F.col("taken") - F.col("_part") + F.col("_added")).select(*taken.columns)))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row for every reading of a document, with the columns of ``docs``.
 
-    A document taken twice gives two rows; one cut by a quota gives its first words. Documents without words are not
-    part of a mix.
+    A document taken twice gives two rows. Every row has its whole text. Documents without words are not part of a mix.
     """
-    taken = mix_sources(docs, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    left = F.col("_taken") - F.col("_reading") * F.col("_size")
-    rows = (docs.join(taken, F.col("doc_id") == F.col("_id"))
-            .withColumn("_reading", F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")).cast("int"))))
-            .withColumn("_cut", F.when(left < F.col("_size"), left)))
-    part = _first_words(F.when(F.col("_cut").isNotNull(), F.col("text")), F.col("_cut"))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(part)
-    return rows.withColumn("text", text).select(*docs.columns)
+    taken = mix_sources(docs, **options, whole_documents=True).filter("taken > 0").select(
+        F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("_readings"))
+    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
+            .withColumn("_reading", F.explode(F.sequence(F.lit(1), F.col("_readings")))).select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
-    return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"), whole_documents=False)

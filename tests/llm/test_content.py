@@ -63,6 +63,19 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns and sum(len(r.text.split()) for r in mixed.collect()) == got["taken"].sum()
 
 
+def test_mixed_documents_are_whole(spark):
+    rnd = random.Random(5)
+    rows = [(i, f"d{i} " + "w " * rnd.randint(50, 400) + "end", f"s{i % 4}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"block_words": 10, "shard_words": 3000}
+    texts, words = {i: t for i, t, _ in rows}, 0
+    for r in mixing.mixed_documents(docs, **options).collect():
+        assert r.text == texts[r.doc_id]
+        words += len(r.text.split())
+    cut = mixing.mix_sources(docs, **options, whole_documents=False).agg(F.sum("taken")).first()[0]
+    assert abs(words - cut) <= 4 * 402
+
+
 def test_rows_without_words_are_spread(spark):
     docs = spark.range(400).selectExpr("id AS doc_id", "if(id = 0, 'one text', null) AS text", "'a' AS source")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
