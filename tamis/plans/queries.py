@@ -104,7 +104,8 @@ def rejected_rows(spark, data_dir):
 # ---- typing -----------------------------------------------------------------------------------------
 
 def select_columns_by_kind(spark, data_dir):
-    rows = cleaning.column_kinds(S.CLEANED_SCHEMA, ["service", "dep_station", "arr_station", "season", "delay_category"])
+    schema = cleaned_table(spark, data_dir).schema
+    rows = cleaning.column_kinds(schema, ["service", "dep_station", "arr_station", "season", "delay_category"])
     return spark.createDataFrame(rows, "column string, position int, numeric boolean, kind string")
 
 

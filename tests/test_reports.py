@@ -61,3 +61,9 @@ def test_dictionary_covers_columns_with_few_names(spark, scratch):
 
     assert table("one-origin", names, 120) == {"LILLE": (120, None)} | {x: (20, x) for x in names}
     assert table("few-rows", names, 6) == {"LILLE": (6, None)} | {x: (1, None) for x in names}
+
+
+def test_column_kinds_follow_the_cleaned_table(spark, monkeypatch):
+    monkeypatch.setattr(queries, "cleaned_table", lambda *_: spark.createDataFrame([], "season string, n_sched double"))
+    got = queries.select_columns_by_kind(spark, "unused").collect()
+    assert [tuple(r) for r in got] == [("season", 1, False, "label"), ("n_sched", 2, True, "measure")]
