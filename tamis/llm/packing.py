@@ -2,10 +2,9 @@
 
 Each task tokenises its documents and works through bounded groups of them:
 
-* every full window of a long document becomes a sequence of its own;
-* what is left of a document is routed to the shortest tier (a power of two) that holds it;
-* the longest rests open windows, and each gap is filled from the shorter tiers, longest rest first; only the
-  piece that closes a window is cut;
+* every full window of the longest context size becomes a sequence of its own;
+* what is left of a document opens a window of the shortest context size that holds it, the longest rests first;
+* each gap is filled from the shorter rests, longest first; only the piece that closes a window is cut;
 * the last, partly filled window of a task is cut into sequences whose lengths are powers of two.
 
 So no sequence needs padding. ``step`` groups sequences of one length so that every full step trains on the same
@@ -16,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +26,15 @@ from tamis.llm.bpe import WordTokenizer, read_tokenizer, tokenizer_path
 
 # Sequence and step numbers hold the task's partition above this bit.
 _TASK_BITS = 40
+CONTEXT_SIZES = (128, 256, 512, 1024)
 
 
 class _Packer:
-    """Places (doc_id, doc_tokens, start, ids) rests into windows of ``window`` tokens."""
+    """Places (doc_id, doc_tokens, start, ids) rests into windows of the given sizes."""
 
-    def __init__(self, task: int, window: int, step_tokens: int):
-        self.window, self.step_tokens = window, step_tokens
+    def __init__(self, task: int, windows: Sequence[int], step_tokens: int):
+        self.windows, self.step_tokens = sorted(windows), step_tokens
+        window = self.window = self.windows[-1]
         self.tiers: list[deque] = [deque() for _ in range(window.bit_length())]
         self.next_id = task << _TASK_BITS
         self.in_tier = [0] * window.bit_length()
@@ -60,9 +61,11 @@ class _Packer:
     def pack(self, last: bool) -> None:
         """Fills windows while the rests suffice for a whole one; at the end places all."""
         left = sum(len(p[3]) for t in self.tiers for p in t)
-        while left >= self.window or last and left:
-            pieces, room = [], self.window
-            longest = next((t for t in reversed(self.tiers) if t), None)
+        while left:
+            longest = next(t for t in reversed(self.tiers) if t)
+            pieces, room = [], next(w for w in self.windows if w >= len(longest[0][3]))
+            if left < room and not last:
+                break
             piece = longest.popleft()
             while piece:
                 doc_id, n, start, ids = piece
@@ -109,16 +112,17 @@ _PIECES = pa.schema([(c, pa.int64()) for c in (
     "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_length", "step")])
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 1024, step_tokens: int = 1 << 19,
-                   group_tokens: int = 1 << 21) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int | Sequence[int] = CONTEXT_SIZES,
+                   step_tokens: int = 1 << 19, group_tokens: int = 1 << 21) -> DataFrame:
     """One row per piece of a document: where it lies in its document and in its sequence.
 
-    ``window`` must be a power of two. A null or empty text is one end id. Rows that repeat a ``doc_id`` are packed
+    ``window`` is one context size or several, each a power of two. A null or empty text is one end id. Rows that repeat a ``doc_id`` are packed
     as documents of their own. Other columns than ``doc_id`` and ``text`` are ignored; no rows give no sequences.
     A task holds at most about ``group_tokens`` ids besides its longest document.
     """
-    if window < 2 or window & (window - 1):
-        raise ValueError("window must be a power of two")
+    windows = [window] if isinstance(window, int) else list(window)
+    if not windows or any(w < 2 or w & (w - 1) for w in windows):
+        raise ValueError("every window must be a power of two")
     definition = read_tokenizer(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=_PIECES)
 
         for batch in batches:
-            packer = packer or _Packer(batch.column("task")[0].as_py(), window, step_tokens)
+            packer = packer or _Packer(batch.column("task")[0].as_py(), windows, step_tokens)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = np.frombuffer(tokenizer.encode(text) + end, tokenizer.dtype)
                 packer.add(doc_id, ids)
@@ -149,5 +153,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents in sequences of at most 1024 tokens, each document closed by id 0."""
+    """All documents in sequences of 128 to 1024 tokens and a few shorter last ones, each document closed by id 0."""
     return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_path("byte_bpe_50k.json"), end_id=0)

@@ -75,3 +75,16 @@ def test_packing_places_every_token_once_without_padding(spark, tokenizer_file):
     for _, pieces in rows.sort_values("offset").groupby("sequence_id"):
         total = int(pieces["length"].sum())
         assert total <= 64 and total & (total - 1) == 0 and list(pieces["offset"]) == [0, *np.cumsum(pieces["length"])[:-1]]
+
+
+def test_each_context_size_has_windows_of_its_own(spark, tokenizer_file):
+    tokenizer = WordTokenizer(read_tokenizer(tokenizer_file))
+    texts = [" ".join(["a"] * n) for n in [24] * 90 + [58] * 10]
+    long = [i for i, t in enumerate(texts) if len(whole_ids(tokenizer, t, 0)) > 32]
+    assert len(long) == 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(docs, tokenizer_file, end_id=0, window=[32, 64]).toPandas()
+    sequences = rows.groupby("sequence_id")["sequence_length"].first().value_counts()
+    assert sequences[64] == 10 and sequences[32] > 60 and sequences.drop([32, 64]).sum() <= 5
+    assert set(rows[(rows["sequence_length"] == 64) & (rows["offset"] == 0)]["doc_id"]) == set(long)
+    assert rows["length"].sum() == sum(len(whole_ids(tokenizer, t, 0)) for t in texts)
