@@ -26,16 +26,27 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = [np.uint64(h * 0xD1B54A32D192ED03 % (1 << 64)) for h in range(_HASHES)]
 
 
-def paragraphs(text: str, mean_spaces: int = 8) -> np.ndarray:
-    """Distinct digests of the text's paragraphs; long lines are cut after about every ``mean_spaces``-th space."""
+def split_paragraphs(text: str, mean_spaces: int = 8) -> tuple[np.ndarray, list[str]]:
+    """Digest and text of each paragraph, in order; long lines are cut after about every ``mean_spaces``-th space."""
     data = text.encode("utf-8", "replace")
+    digests, cuts = _digests(data, mean_spaces)
+    return digests, [data[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def paragraphs(text: str, mean_spaces: int = 8) -> np.ndarray:
+    """Distinct digests of the text's paragraphs."""
+    return np.unique(_digests(text.encode("utf-8", "replace"), mean_spaces)[0])
+
+
+def _digests(data: bytes, mean_spaces: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digest of each paragraph, and where paragraphs begin and end."""
     if not data:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
     hasher = SpanHasher(data)
     spaces = np.flatnonzero(hasher.data == 32)
     chosen = spaces[hasher(np.maximum(spaces - 4, 0), spaces) % np.uint64(mean_spaces) == 0]
     cuts = np.unique(np.concatenate([[0, len(data)], chosen + 1, np.flatnonzero(hasher.data == 10) + 1]))
-    return np.unique(hasher(cuts[:-1], cuts[1:]))
+    return hasher(cuts[:-1], cuts[1:]), cuts
 
 
 class Tables:
@@ -63,19 +74,19 @@ class Tables:
                                             if isinstance(a, np.ndarray))
         return out
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Number of digests recovered from each table, and whether the table was emptied. Empties the tables."""
-        recovered = np.zeros(len(self.counts), np.int64)
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Table, digest and sign of all that was recovered, and whether each table was emptied. Empties the tables."""
+        recovered = []
         while True:
             table, h, cell = np.nonzero(np.abs(self.counts) == 1)
             sign = self.counts[table, h, cell].astype(np.int64)
             keys = self.keys[table, h, cell] * sign.astype(np.uint64)
             pure = mix(keys ^ _MIX) == self.checks[table, h, cell] * sign.astype(np.uint64)
             found = np.unique(np.rec.fromarrays([table[pure], keys[pure], sign[pure]]))
+            recovered.append((found.f0, found.f1, found.f2))
             if not len(found):
-                return recovered, ~(self.counts.any((1, 2)) | self.keys.any((1, 2)))
+                return *map(np.concatenate, zip(*recovered)), ~(self.counts.any((1, 2)) | self.keys.any((1, 2)))
             self.add(found.f0, found.f1, -found.f2)
-            recovered += np.bincount(found.f0, minlength=len(recovered))
 
     def packed(self, k: int) -> str:
         """Table ``k`` as text."""
@@ -91,17 +102,46 @@ def sketch(sets: list[np.ndarray], cells: int) -> Tables:
     return out
 
 
-def likeness(left: list[np.ndarray], right: list[np.ndarray], cells: int) -> np.ndarray:
-    """Shared over all distinct digests of each pair of sets, from their tables; 1 for two empty sets."""
-    out, open_pairs = np.ones(len(left)), np.arange(len(left))
+def differences(left: list[np.ndarray], right: list[np.ndarray], cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair, digest and sign of each digest that only one set of its pair holds: 1 for the left set, -1 for the right."""
+    out, open_pairs = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], np.arange(len(left))
     while len(open_pairs):
         a, b = (sketch([side[i] for i in open_pairs], cells) for side in (left, right))
-        sizes = (a.counts.sum((1, 2)) + b.counts.sum((1, 2))) // _HASHES
-        differ, done = (a - b).peel()
-        out[open_pairs[done]] = ((sizes - differ) / np.maximum(sizes + differ, 1))[done]
-        out[open_pairs[done & (sizes == 0)]] = 1.0
+        pair, digest, sign, done = (a - b).peel()
+        whole = done[pair]
+        out.append((open_pairs[pair[whole]], digest[whole], sign[whole]))
         open_pairs, cells = open_pairs[~done], cells * 4
-    return out
+    return tuple(map(np.concatenate, zip(*out)))
+
+
+def likeness(left: list[np.ndarray], right: list[np.ndarray], cells: int) -> np.ndarray:
+    """Shared over all distinct digests of each pair of sets, from their tables; 1 for two empty sets."""
+    sizes = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64)
+    differ = np.bincount(differences(left, right, cells)[0], minlength=len(left))
+    return np.where(sizes > 0, (sizes - differ) / np.maximum(sizes + differ, 1), 1.0)
+
+
+def differing_paragraphs(before: DataFrame, after: DataFrame, cells: int = 36) -> DataFrame:
+    """The paragraphs that only one of two versions of a document holds.
+
+    Both tables have a unique ``doc_id`` and ``text``. A null text or a missing document counts as empty. ``change`` is
+    'removed' or 'added'; ``position`` is the paragraph's place from 0 in its version, and a repeated one has a row
+    for each place.
+    """
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            versions = [[split_paragraphs(t or "") for t in part[c]] for c in ("before", "after")]
+            pairs, digests, signs = differences(*[[np.unique(d) for d, _ in v] for v in versions], cells)
+            changed = set(zip(pairs.tolist(), digests.tolist(), signs.tolist()))
+            rows = [(doc_id, change, place, text)
+                    for change, sign, version in zip(("removed", "added"), (1, -1), versions)
+                    for k, (doc_id, (found, texts)) in enumerate(zip(part["doc_id"], version))
+                    for place, (digest, text) in enumerate(zip(found.tolist(), texts)) if (k, digest, sign) in changed]
+            yield pd.DataFrame(rows, columns=["doc_id", "change", "position", "paragraph"])
+
+    both = before.select("doc_id", F.col("text").alias("before")).join(
+        after.select("doc_id", F.col("text").alias("after")), "doc_id", "full")
+    return both.mapInPandas(run, "doc_id long, change string, position int, paragraph string")
 
 
 def with_followers(docs: DataFrame, key: str = "doc_id") -> DataFrame:

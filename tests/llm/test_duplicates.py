@@ -80,6 +80,20 @@ def test_tables_recover_set_likeness():
     assert np.allclose(fingerprint.likeness(left, right, 36), expected)
 
 
+def test_differing_paragraphs_of_two_versions(spark):
+    lines = [f"line{k}" for k in range(800)]
+    before = {1: lines, 2: lines[:3], 3: [], 4: lines[:2]}
+    after = {1: [*lines[:100], "néw", *lines[101:700]], 2: lines[:3], 3: lines[:1], 5: lines[:1]}
+    tables = [spark.createDataFrame([(i, "".join(f"{x}\n" for x in t) or None) for i, t in v.items()], "doc_id long, text string")
+              for v in (before, after)]
+    got = collections.defaultdict(str)
+    for r in sorted(fingerprint.differing_paragraphs(*tables).collect()):
+        got[r.doc_id, r.change] += r.paragraph
+    assert {k: v.split("\n")[:-1] for k, v in got.items()} == {
+        (1, "removed"): [lines[100], *lines[700:]], (1, "added"): ["néw"], (3, "added"): lines[:1],
+        (4, "removed"): lines[:2], (5, "added"): lines[:1]}
+
+
 def test_versions_use_the_next_document(spark):
     rows = invented(4)
     texts = [t or "" for _, t in rows]
