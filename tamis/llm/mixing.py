@@ -4,9 +4,9 @@ Each source gets a target number of words from its weight, but never more than a
 is shared out again. The documents of a source are dealt to shards of bounded size by a seeded hash. The Sainte-Lague
 method then gives every shard an integer number of blocks: seats go to the highest quotients of target / 1, 3, 5 and
 so on. A shard's documents, in seeded order, form a line of words that is read from its start, a second time if the
-quota exceeds its length; what lies inside the quota is taken. So reruns agree, and at most one document per
-shard lies across the quota's end; a mix of whole documents takes or leaves it. Sources that aim at a few blocks only are dealt to common shards: each alone could get no block,
-together they keep their share.
+quota exceeds its length; what lies inside the quota is taken. So reruns agree, and at most one document per shard
+lies across the quota's end; a mix of whole documents takes or leaves it. Sources that aim at a few blocks only are
+dealt to common shards: each alone could get no block, together they keep their share.
 
 A null text has no words. An empty table gives no rows.
 """
