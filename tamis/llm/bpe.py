@@ -13,6 +13,7 @@ import os
 import re
 import unicodedata
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
@@ -114,3 +115,9 @@ class WordTokenizer:
             out.append(self.as_is[words[0]])
             out.extend(map(self.after_space.__getitem__, words[1:]))
         return b"".join(out)
+
+
+@lru_cache(maxsize=2)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that its known words serve the next task, too."""
+    return WordTokenizer(definition)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.bpe import WordTokenizer, read_tokenizer, tokenizer_path
+from tamis.llm.bpe import read_tokenizer, shared_tokenizer, tokenizer_path
 
 # Sequence and step numbers hold the task's partition above this bit.
 _TASK_BITS = 40
@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     definition = read_tokenizer(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, tokenizer, held = None, WordTokenizer(definition), 0
+        packer, tokenizer, held = None, shared_tokenizer(definition), 0
         end = tokenizer.pack([end_id])
 
         def rows() -> pa.RecordBatch:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.llm import rans
-from tamis.llm.bpe import WordTokenizer, read_tokenizer, tokenizer_path
+from tamis.llm.bpe import read_tokenizer, shared_tokenizer, tokenizer_path
 from tamis.llm.staging import staged
 from tamis.runtime import scratch_path
 
@@ -38,7 +38,7 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, block_tokens: int)
     """Runs of whole documents as packed ids, in ``doc_id`` order within each shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
         size, end = tokenizer.dtype.itemsize, tokenizer.pack([end_id])
         row = {"block": 0, "shard_start": 0, "doc_ids": [], "lengths": [], "n_tokens": 0}
         parts: list[bytes] = []
@@ -88,7 +88,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     The frequency table is counted over all documents. An empty input gives an empty table of blocks.
     """
     definition = read_tokenizer(tokenizer_file)
-    tokenizer = WordTokenizer(definition)
+    tokenizer = shared_tokenizer(definition)
     dtype = tokenizer.dtype
     runs = staged(_tokenized(docs, definition, end_id, block_tokens), "token-runs")
     table = rans.FrequencyTable.from_counts(_count_ids(runs, dtype, tokenizer.vocab_size), table_bits)
