@@ -223,24 +223,27 @@ def cluster_summary(clusters: DataFrame, threshold: int, label_columns: int) ->
              F.lit(threshold).cast("int").alias("threshold"), F.lit(label_columns).cast("int").alias("station_columns"))
 
 
+def counting_reviews(reviews: DataFrame) -> DataFrame:
+    """(s, p, v, at): cleaned spelling and proposal, verdict and age of every review that counts.
+
+    Verdicts are trimmed and lower-cased; only 'accept' and 'reject' count, repeated review rows count once, and reviews
+    whose cleaned spelling or proposal is invalid are ignored. The review with the largest ``at`` is the latest.
+    """
+    return (reviews.dropDuplicates(["review_id"])
+            .select(clean_spelling(F.col("spelling")).alias("s"), clean_spelling(F.col("proposed")).alias("p"),
+                    F.lower(strip_whitespace(F.col("verdict"))).alias("v"), F.struct("reviewed_at", "review_id").alias("at"))
+            .filter(F.col("v").isin("accept", "reject") & is_valid_spelling(F.col("s")) & is_valid_spelling(F.col("p"))))
+
+
 def apply_reviews(canon: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Correct a (spelling, canonical) dictionary with the latest reviewer verdict per cleaned spelling.
-
-    Verdicts are trimmed and lower-cased; only 'accept' and 'reject' count, repeated review rows count
-    once, and reviews whose cleaned spelling or proposal is invalid are ignored. The latest review
-    (reviewed_at, then review_id) decides. With P the canonical of the cleaned proposal (or the proposal
-    itself when unknown): 'accept' sets the canonical to P; 'reject' resets it to the spelling itself when
-    it equals P. Accepted spellings absent from the dictionary are added. ``source`` tells 'review' from
-    'cluster'.
+    """Correct a (spelling, canonical) dictionary with the latest verdict that counts for each cleaned spelling.
+
+    With P the canonical of the cleaned proposal (or the proposal itself when unknown): 'accept' sets the canonical to P;
+    'reject' resets it to the spelling itself when it equals P. Accepted spellings absent from the dictionary are added.
+    ``source`` tells 'review' from 'cluster'.
     """
-    r = (reviews.dropDuplicates(["review_id"])
-         .select("review_id", "reviewed_at",
-                 clean_spelling(F.col("spelling")).alias("s"),
-                 clean_spelling(F.col("proposed")).alias("p"),
-                 F.lower(strip_whitespace(F.col("verdict"))).alias("v"))
-         .filter(F.col("v").isin("accept", "reject") & is_valid_spelling(F.col("s")) & is_valid_spelling(F.col("p"))))
-    latest = (r.groupBy("s")
-              .agg(F.max_by(F.struct("v", "p"), F.struct("reviewed_at", "review_id")).alias("d"))
+    latest = (counting_reviews(reviews).groupBy("s")
+              .agg(F.max_by(F.struct("v", "p"), "at").alias("d"))
               .select("s", F.col("d.v").alias("v"), F.col("d.p").alias("p")))
     pc = canon.select(F.col("spelling").alias("p"), F.col("canonical").alias("pc"))
     decided = latest.join(pc, "p", "left").select("s", "v", F.coalesce("pc", "p").alias("target"))

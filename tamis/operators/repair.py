@@ -1,9 +1,12 @@
 """Algebraic recovery of missing delays and group-median repair of impossible counts.
 
-Group medians are computed with ``groupBy(keys).agg(median(...))`` and joined back, not with a window
-over the group: Spark's exact median aggregates partially on the map side into value -> count maps,
-so a route holding a large share of all rows is never gathered into one task. The per-route medians
-(one row per route) are broadcast when their row count is bounded, else shuffle-joined.
+The repairs work in layers, each on the values that the one before it left. A layer needs the median of every group, and
+that depends on the repaired columns alone. So the table is read once to count how often each combination of these
+columns occurs in each group; the layers run on these counts, and all their medians are then joined to the table at once.
+
+Medians come from ``groupBy`` with partial aggregation, not from a window over the group: a route that holds a large share
+of all rows is never gathered into one task. The medians (one row per group) are broadcast when the number of groups is
+known to be small, else joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.runtime import join_sized
+from tamis.runtime import checkpointed, join_sized
 
 
 def recover_subset_mean(df: DataFrame, late: str, overall: str, n: str, total: str,
@@ -55,32 +58,45 @@ class MedianRepair:
     donor: Column
 
 
-def repair_with_group_median(df: DataFrame, repairs: list[MedianRepair], keys: list[str],
-                             counter: str | None = None, group_rows: int | None = None) -> DataFrame:
-    """Apply one layer of group-median repairs; all repairs of a layer see the layer's input.
+Layer = tuple[str, list[MedianRepair]]
+
+
+def _apply(df: DataFrame, k: int, repairs: list[MedianRepair]) -> DataFrame:
+    """Layer ``k`` on rows that hold its medians; adds the number of replaced cells as ``_fixed_k``."""
+    bad = [F.coalesce(r.bad, F.lit(False)) for r in repairs]
+    return df.withColumns({f"_fixed_{k}": sum((b.cast("int") for b in bad), F.lit(0))} | {
+        r.column: F.when(b, F.col(f"_median_{k}_{i}")).otherwise(F.col(r.column)) for i, (r, b) in enumerate(zip(repairs, bad))})
 
-    Rows with a null key have no group, so their offenders become null. ``counter`` (optional) is set
-    to the number of cells replaced in the row. ``group_rows`` is a proven bound on the number of
-    groups, which decides whether the medians are broadcast.
+
+def repair_in_layers(df: DataFrame, layers: list[Layer], columns: list[str], keys: list[str],
+                     group_rows: int | None = None) -> DataFrame:
+    """Repairs ``df`` layer by layer; the repairs of one layer see the output of the layer before.
+
+    A layer is a name and its repairs; the name becomes a column with the number of cells replaced in the row, summed over
+    layers of one name. ``columns`` are all columns that the repairs change or compare. Rows with a null key have no group,
+    so their offenders become null. ``group_rows`` is a proven bound on the number of groups.
     """
-    keyed = F.lit(True)
-    for k in keys:
-        keyed = keyed & F.col(k).isNotNull()
-    medians = (df.filter(keyed).groupBy(*keys)
-               .agg(*[F.median(F.when(r.donor, F.col(r.column))).alias(f"_median_{i}")
-                      for i, r in enumerate(repairs)]))
-    flagged = df.withColumns({f"_bad_{i}": F.coalesce(r.bad, F.lit(False)) for i, r in enumerate(repairs)})
-    joined = join_sized(flagged, medians, keys, "left", group_rows)
-    out = joined.withColumns({
-        r.column: F.when(F.col(f"_bad_{i}"), F.col(f"_median_{i}")).otherwise(F.col(r.column))
-        for i, r in enumerate(repairs)
-    })
-    if counter:
-        total = F.lit(0)
-        for i in range(len(repairs)):
-            total = total + F.col(f"_bad_{i}").cast("int")
-        out = out.withColumn(counter, total)
-    return out.drop(*[f"_bad_{i}" for i in range(len(repairs))], *[f"_median_{i}" for i in range(len(repairs))])
+    counts = checkpointed(df.dropna(subset=keys).groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_n")))
+    medians = None
+    for k, (_, repairs) in enumerate(layers):
+        found = checkpointed(counts.groupBy(*keys).agg(*[
+            F.percentile(F.when(r.donor, F.col(r.column)), 0.5, F.col("_n")).alias(f"_median_{k}_{i}")
+            for i, r in enumerate(repairs)]))
+        medians = found if medians is None else medians.join(found, keys)
+        if k + 1 < len(layers):
+            counts = _apply(join_sized(counts, found, keys, "left", group_rows), k, repairs).select(*keys, *columns, "_n")
+    out = join_sized(df, medians, keys, "left", group_rows)
+    for k, (_, repairs) in enumerate(layers):
+        out = _apply(out, k, repairs)
+    fixed = {name: sum((F.col(f"_fixed_{k}") for k, layer in enumerate(layers) if layer[0] == name), F.lit(0)) for name, _ in layers}
+    return out.select(*df.columns, *[total.alias(name) for name, total in fixed.items()])
+
+
+def repair_with_group_median(df: DataFrame, repairs: list[MedianRepair], keys: list[str], counter: str,
+                             group_rows: int | None = None, bound: str | None = None) -> DataFrame:
+    """One layer of repairs; ``bound`` is a column that they compare with but don't change."""
+    columns = list(dict.fromkeys([r.column for r in repairs] + ([bound] if bound else [])))
+    return repair_in_layers(df, [(counter, repairs)], columns, keys, group_rows)
 
 
 def negative_repairs(columns: list[str]) -> list[MedianRepair]:
@@ -107,19 +123,6 @@ def hierarchy_repair(upper: str, lower: str) -> MedianRepair:
     return MedianRepair(lower, both & (F.col(lower) > F.col(upper)), both & (F.col(lower) <= F.col(upper)))
 
 
-def repair_hierarchy_chain(df: DataFrame, chain: list[str], keys: list[str], counter: str | None = None,
-                           group_rows: int | None = None) -> DataFrame:
-    """Repair each consecutive pair of ``chain`` in turn (n_15 >= n_30, then n_30 >= n_60 on the
-    repaired n_30); ``counter`` sums the replaced cells over all steps."""
-    out = df
-    parts = []
-    for i, (upper, lower) in enumerate(zip(chain, chain[1:])):
-        name = f"_hier_{i}"
-        out = repair_with_group_median(out, [hierarchy_repair(upper, lower)], keys, name, group_rows)
-        parts.append(name)
-    if counter:
-        total = F.lit(0)
-        for p in parts:
-            total = total + F.col(p)
-        out = out.withColumn(counter, total)
-    return out.drop(*parts)
+def hierarchy_layers(chain: list[str], counter: str) -> list[Layer]:
+    """Repairs each consecutive pair of ``chain`` in turn: n_15 >= n_30, then n_30 >= n_60 on the repaired n_30."""
+    return [(counter, [hierarchy_repair(upper, lower)]) for upper, lower in zip(chain, chain[1:])]

@@ -19,7 +19,7 @@ from tamis.functions.numbers import parse_decimal_columns
 from tamis.functions.similarity import pair_score
 from tamis.functions.text import clean_spelling, is_valid_spelling, normalize_label
 from tamis.operators import cleaning, explore, matching, profile
-from tamis.plans.rail import CleaningRun, cleaning_rules, repair_chain
+from tamis.plans.rail import CleaningRun, cleaning_rules
 from tamis.runtime import scratch_path
 from tamis.sources.export import read_export
 from tamis.sources.writers import (read_csv_folder, write_csv_folder, write_partitioned_by_month,
@@ -44,21 +44,32 @@ def _input_version(spark: SparkSession, path: str) -> tuple:
 _RUNS: dict[tuple, CleaningRun] = {}
 
 
-def cleaning_run(spark: SparkSession, data_dir: str, **kw) -> CleaningRun:
+def _shared_run(spark: SparkSession, data_dir: str, tables: tuple[str, ...], start) -> CleaningRun:
+    """The session's run over these versions of ``tables``; ``start`` begins it where there is none."""
+    key = (spark.sparkContext.applicationId, *(_input_version(spark, table_path(data_dir, t)) for t in tables))
+    if key not in _RUNS:
+        _RUNS[key] = start()
+    return _RUNS[key]
+
+
+def cleaning_run(spark: SparkSession, data_dir: str) -> CleaningRun:
     """The cleaning run over ``data_dir``'s raw export.
 
     Within a session, reports over the same version of the same input share one run, so its staged
     typed rows and station dictionary are built once; a changed input (size, file count or
     modification time) gets a new run.
     """
-    path = table_path(data_dir, "punctuality_raw")
-    if kw:
-        return CleaningRun(spark, read_export(spark, path), **kw)
-    key = (spark.sparkContext.applicationId, _input_version(spark, path))
-    run = _RUNS.get(key)
-    if run is None:
-        run = _RUNS[key] = CleaningRun(spark, read_export(spark, path))
-    return run
+    return _shared_run(spark, data_dir, ("punctuality_raw",),
+                       lambda: CleaningRun(spark, read_export(spark, table_path(data_dir, "punctuality_raw"))))
+
+
+def refreshed_run(spark: SparkSession, data_dir: str) -> CleaningRun:
+    """The cleaning run over the export with its revisions merged in, and with the reviewers' verdicts on station merges."""
+    def start() -> CleaningRun:
+        merged = upsert_route_month_revisions(spark, data_dir).select(*S.KEPT_COLUMNS)
+        return CleaningRun.from_typed(spark, merged, reviews=spark.read.parquet(table_path(data_dir, "merge_reviews")))
+
+    return _shared_run(spark, data_dir, ("punctuality_raw", "punctuality_revisions", "merge_reviews"), start)
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,22 +225,21 @@ def recover_overall_delay(spark, data_dir):
     return cleaning_run(spark, data_dir).recovered_overall()
 
 
-def repair_negative_counts(spark, data_dir):
+def _repaired(spark, data_dir, counter):
     run = cleaning_run(spark, data_dir)
-    neg, _, _ = repair_chain(run, run.canonical)
-    return neg.select(*S.KEPT_COLUMNS, "fixed_negative")
+    return run.repaired(run.canonical, counter).select(*S.KEPT_COLUMNS, counter)
+
+
+def repair_negative_counts(spark, data_dir):
+    return _repaired(spark, data_dir, "fixed_negative")
 
 
 def repair_counts_over_scheduled(spark, data_dir):
-    run = cleaning_run(spark, data_dir)
-    _, over, _ = repair_chain(run, run.canonical)
-    return over.select(*S.KEPT_COLUMNS, "fixed_over")
+    return _repaired(spark, data_dir, "fixed_over")
 
 
 def repair_delay_hierarchy(spark, data_dir):
-    run = cleaning_run(spark, data_dir)
-    _, _, hier = repair_chain(run, run.canonical)
-    return hier.select(*S.KEPT_COLUMNS, "fixed_hierarchy")
+    return _repaired(spark, data_dir, "fixed_hierarchy")
 
 
 # ---- the whole job and its sinks ------------------------------------------------------------------
@@ -239,6 +249,12 @@ def clean_punctuality_table(spark, data_dir):
     return cleaning_run(spark, data_dir).cleaned
 
 
+def refresh_cleaned_table(spark, data_dir):
+    """The recurring job: delivered revisions and reviewed station merges applied, then cleaned and written anew."""
+    path = write_table(refreshed_run(spark, data_dir).cleaned, scratch_path(spark, "refreshed-table"))
+    return spark.read.parquet(path)
+
+
 def export_cleaned_csv(spark, data_dir):
     run = cleaning_run(spark, data_dir)
     path = write_csv_folder(run.cleaned, scratch_path(spark, "cleaned-csv"))

@@ -53,6 +53,13 @@ class CleaningRun:
     def from_table(cls, spark: SparkSession, path: str, **kw) -> "CleaningRun":
         return cls(spark, read_export(spark, path), **kw)
 
+    @classmethod
+    def from_typed(cls, spark: SparkSession, typed: DataFrame, **kw) -> "CleaningRun":
+        """A run that starts at its typed rows, for tables merged from several sources; it has no removal stages."""
+        run = cls(spark, typed, **kw)
+        run.__dict__["typed"] = typed  # takes the place of the cached property
+        return run
+
     # ---- removal stages -------------------------------------------------------------------------
     @cached_property
     def kept(self) -> DataFrame:
@@ -232,19 +239,17 @@ class CleaningRun:
             return names * names
         return self.canonical.select(*S.ROUTE).distinct().count()
 
-    @cached_property
-    def repaired(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return repair_chain(self, self.featured)
-
-    @property
-    def repaired_hierarchy(self) -> DataFrame:
-        return self.repaired[2]
+    def repaired(self, base: DataFrame, until: str = "fixed_hierarchy") -> DataFrame:
+        """``base`` after the repair layers up to those that count in ``until``, with their counters."""
+        layers = repair_layers()
+        last = max(k for k, (name, _) in enumerate(layers) if name == until)
+        return repair.repair_in_layers(base, layers[:last + 1], S.COUNT_COLUMNS, S.ROUTE, self.route_bound)
 
     @cached_property
     def cleaned_flags(self) -> DataFrame:
         """The cleaned table plus the per-row recovery and repair counters, staged once: every report
         and counter of the run reads it instead of re-running the four median layers."""
-        return self.staged(self.repaired_hierarchy.withColumns({
+        return self.staged(self.repaired(self.featured).withColumns({
             "cancellation_rate": safe_ratio("n_cancel", "n_sched"),
             "punctuality_rate": complement_ratio("n_arr", "n_sched"),
         }), "cleaned")
@@ -287,19 +292,11 @@ class CleaningRun:
         return out
 
 
-def repair_chain(run: CleaningRun, base: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three repair layers over ``base``: negative counts, counts over scheduled, then the delay
-    hierarchy; each sees the previous one's output and carries its per-row counter."""
-    bound = run.route_bound
-    neg = repair.repair_with_group_median(base, repair.negative_repairs(S.COUNT_COLUMNS), S.ROUTE,
-                                          "fixed_negative", bound)
-    over = repair.repair_with_group_median(neg, repair.over_bound_repairs(OVER_BOUND_COLUMNS, "n_sched"),
-                                           S.ROUTE, "fixed_over", bound)
-    hier = repair.repair_hierarchy_chain(over, HIERARCHY_CHAIN, S.ROUTE, "fixed_hierarchy", bound)
-    return neg, over, hier
-
-
-
+def repair_layers() -> list[repair.Layer]:
+    """Negative counts, counts over scheduled, then the delay hierarchy, with the names of their counters."""
+    return [("fixed_negative", repair.negative_repairs(S.COUNT_COLUMNS)),
+            ("fixed_over", repair.over_bound_repairs(OVER_BOUND_COLUMNS, "n_sched")),
+            *repair.hierarchy_layers(HIERARCHY_CHAIN, "fixed_hierarchy")]
 
 
 def cleaning_rules() -> list:

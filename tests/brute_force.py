@@ -43,7 +43,7 @@ INVALID = {"", "0", "NAN", "NONE", "NULL", "N/A", "NA"}
 def clean(value):
     """Upper-cased words with look-alike characters unified and the short form of SAINT written out."""
     words = "".join(SAME_LETTER.get(c, c) for c in value.strip().upper()).split()
-    return "SAINT ".join(" ".join(words).split("ST "))
+    return " ".join(words).replace("ST ", "SAINT ")
 
 
 def similar_pairs(words, threshold=80):
@@ -101,6 +101,29 @@ def median_repair(df, col, bad, donor):
 def cleaned(path):
     raw=read(path); kc=key_complete(raw); ty=typed(kc)
     vocab,pairs,comp,canon,vdict=dictionary(ty)
+    c,flags,fixes=cleaned_from(ty,vdict)
+    return c, dict(vocab=vocab,pairs=pairs,comp=comp,canon=canon,vdict=vdict,flags=flags,fixes=fixes,raw=raw,ty=ty)
+
+
+def reviewed(canon, reviews):
+    """The canonical names after the latest verdict on each spelling; ``reviews`` are (id, spelling, proposed, verdict, time)."""
+    latest = {}
+    for number, spelling, proposed, verdict, time in sorted(set(reviews), key=lambda r: (r[4], r[0])):
+        names, verdict = (clean(spelling), clean(proposed)), (verdict or "").strip().lower()
+        if verdict in ("accept", "reject") and not INVALID & set(names):
+            latest[names[0]] = names[1], verdict
+    out = dict(canon)
+    for spelling, (proposed, verdict) in latest.items():
+        target = canon.get(proposed, proposed)
+        if verdict == "accept":
+            out[spelling] = target
+        elif canon.get(spelling) == target:
+            out[spelling] = spelling
+    return out
+
+
+def cleaned_from(ty, vdict):
+    """Everything after the station dictionary (value -> canonical name), on typed rows."""
     c=ty.copy()
     for col in ["dep_station","arr_station"]: c[col]=c[col].map(lambda v: None if v is None else vdict[v])
     flags={}
@@ -132,4 +155,4 @@ def cleaned(path):
     ns=c["n_sched"].where(c["n_sched"]!=0)
     c["cancellation_rate"]=c["n_cancel"]/ns
     c["punctuality_rate"]=1-c["n_arr"]/ns
-    return c, dict(vocab=vocab,pairs=pairs,comp=comp,canon=canon,vdict=vdict,flags=flags,fixes=fixes,raw=raw,ty=ty)
+    return c, flags, fixes

@@ -59,7 +59,7 @@ def test_repair_negative_route_median(spark):
 def test_repair_over_bound_uses_own_bound(spark):
     df = spark.createDataFrame([("A", "B", 100.0, 40.0), ("A", "B", 100.0, 60.0), ("A", "B", 10.0, 20.0)],
                                "dep_station string, arr_station string, n_sched double, n_cancel double")
-    out = repair.repair_with_group_median(df, repair.over_bound_repairs(["n_cancel"], "n_sched"), ROUTE, "f", None)
+    out = repair.repair_with_group_median(df, repair.over_bound_repairs(["n_cancel"], "n_sched"), ROUTE, "f", None, "n_sched")
     got = sorted((r.n_sched, r.n_cancel, r.f) for r in out.collect())
     assert got == [(10.0, 50.0, 1), (100.0, 40.0, 0), (100.0, 60.0, 0)]
 
@@ -67,7 +67,7 @@ def test_repair_over_bound_uses_own_bound(spark):
 def test_repair_hierarchy_in_order(spark):
     df = spark.createDataFrame([("A", "B", 10.0, 4.0, 1.0), ("A", "B", 10.0, 6.0, 3.0), ("A", "B", 8.0, 20.0, 7.0)],
                                "dep_station string, arr_station string, n_15 double, n_30 double, n_60 double")
-    out = repair.repair_hierarchy_chain(df, ["n_15", "n_30", "n_60"], ROUTE, "fixed", 10).collect()
+    out = repair.repair_in_layers(df, repair.hierarchy_layers(["n_15", "n_30", "n_60"], "fixed"), ["n_15", "n_30", "n_60"], ROUTE, 10).collect()
     got = sorted((r.n_15, r.n_30, r.n_60, r.fixed) for r in out)
     assert got == [(8.0, 5.0, 2.0, 2), (10.0, 4.0, 1.0, 0), (10.0, 6.0, 3.0, 0)]
 
