@@ -71,6 +71,7 @@ class WordTokenizer:
         self.byte_map = {b: c for b, c in enumerate(_byte_characters())}
         self.after_space = _Words(lambda w: self._word(w, " "), cache_words)
         self.as_is = _Words(self._word, cache_words // 4)
+        self.stops = {mark: self._letters(mark) for mark in ".,"}
 
     def pack(self, ids) -> bytes:
         return np.asarray(ids, dtype=self.dtype).tobytes()
@@ -80,9 +81,9 @@ class WordTokenizer:
 
     def _word(self, chunk: str, before: str = "") -> bytes:
         """Ids of a word; letters with at most one full stop or comma go straight to the merges."""
-        if chunk[-1:] in (".", ",") and chunk[:-1].isalpha():
+        if chunk[-1] in self.stops and chunk[:-1].isalpha():
             known = self.after_space if before or not self.keeps_spaces else self.as_is
-            return known[chunk[:-1]] + self._letters(chunk[-1])
+            return known[chunk[:-1]] + self.stops[chunk[-1]]
         if not chunk.isalpha():
             return self._whole(before + chunk)
         if not chunk.isascii() and not unicodedata.is_normalized("NFC", chunk):
