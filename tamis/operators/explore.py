@@ -8,8 +8,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamis.operators.quantiles import exact_quantiles
-from tamis.runtime import join_sized
+from tamis.operators.quantiles import exact_quantiles, grouped_quantiles
+from tamis.runtime import checkpointed, join_sized
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -116,7 +116,7 @@ def histogram(df: DataFrame, col: str) -> DataFrame:
     x = F.col(col).cast("double")
     vals = df.select(x.alias("x")).filter(F.col("x").isNotNull())
     schema = "bin int, lo double, hi double, n bigint"
-    s = exact_quantiles(vals, ["x"], [0.25, 0.75]).get((None, "x"))
+    s = exact_quantiles(vals, ["x"], [0.25, 0.75]).get("x")
     if not s:
         return spark.createDataFrame([], schema)
     first, last, k = _auto_bins(s["n"], s["min"], s["max"], s["q"][0], s["q"][1])
@@ -145,7 +145,7 @@ def density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     x = F.col(col).cast("double")
     vals = df.select(x.alias("x")).filter(F.col("x").isNotNull())
     schema = "i int, x double, density double"
-    s = exact_quantiles(vals, ["x"], [0.25, 0.75]).get((None, "x"))
+    s = exact_quantiles(vals, ["x"], [0.25, 0.75]).get("x")
     if not s or s["n"] < 2 or not s["std"]:
         return spark.createDataFrame([], schema)
     first, last, k = _auto_bins(s["n"], s["min"], s["max"], s["q"][0], s["q"][1])
@@ -168,45 +168,26 @@ def density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
 BOX_COLUMNS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_beyond"]
 
 
-def box_stats(df: DataFrame, value: str, by: list[str] | None = None, group_rows: int | None = None) -> DataFrame:
-    """Box-plot figures of ``value`` (optionally per group of one column ``by``): n, linear quartiles,
-    whiskers at the furthest values within 1.5 IQR of the quartiles, and n_beyond, the values outside
-    the whiskers.
+def box_stats(df: DataFrame, value: str, by: str | None = None, group_rows: int | None = None) -> DataFrame:
+    """Box-plot figures of ``value``, for the whole table or per value of ``by``: n, linear quartiles, whiskers at the
+    furthest values within 1.5 IQR of the quartiles, and n_beyond, the number of values outside the whiskers.
 
-    Two passes: exact quartiles per group, then the fences (one row per group) joined back for the
-    whiskers and the count beyond. ``group_rows`` is kept for callers that know the group count.
+    Exact quartiles first, then one pass for whiskers and values beyond. ``group_rows`` is a proven bound on the number of
+    groups. Without ``by`` there is always one row; its n is 0 if there are no values.
     """
-    spark = df.sparkSession
-    by = by or []
-    if len(by) > 1:
-        raise ValueError("box_stats groups by at most one column")
-    x = F.col(value).cast("double")
-    cond = x.isNotNull()
-    for b in by:
-        cond = cond & F.col(b).isNotNull()
-    key = by[0] if by else None
-    vals = df.filter(cond).select((F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("_g"),
-                                  x.alias("_x"))
-    stats = exact_quantiles(vals, ["_x"], [0.25, 0.5, 0.75], by="_g" if key else None)
-    rows = []
-    for (g, _), s in stats.items():
-        q1, med, q3 = s["q"]
-        rows.append((g, s["n"], q1, med, q3, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
-    q = spark.createDataFrame(rows, "_g string, n bigint, q1 double, median double, q3 double, _lo double, _hi double")
-    fences = q.select("_g", "_lo", "_hi")
-    joined = join_sized(vals, fences, vals["_g"].eqNullSafe(fences["_g"]), "inner", len(rows)).drop(fences["_g"])
-    w = joined.groupBy("_g").agg(
-        F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("upper_whisker"),
-        F.count_if((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi"))).alias("n_beyond"),
-    )
-    out = q.join(w, q["_g"].eqNullSafe(w["_g"])).drop(w["_g"])
-    cols = [F.col("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker", F.col("n_beyond").cast("bigint")]
-    if key:
-        return out.select(F.col("_g").alias(key), *cols)
-    if not rows:
-        # One row even without values: n = 0 and every figure null.
-        return spark.createDataFrame([(0, None, None, None, None, None, None)],
-                                     "n bigint, q1 double, median double, q3 double, lower_whisker double, "
-                                     "upper_whisker double, n_beyond bigint")
-    return out.select(*cols)
+    group = F.col(by).cast("string") if by else F.lit("all")
+    vals = df.select(group.alias("g"), F.col(value).cast("double").alias("v")).filter("g is not null and v is not null")
+    q = grouped_quantiles(vals, [0.25, 0.5, 0.75]).select("g", "n", *[F.col("q")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))])
+    q = checkpointed(q)
+    reach = (F.col("q3") - F.col("q1")) * 1.5
+    fences = q.select("g", (F.col("q1") - reach).alias("lo"), (F.col("q3") + reach).alias("hi"))
+    whiskers = join_sized(vals, fences, "g", "inner", group_rows if by else 1).groupBy("g").agg(
+        F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("upper_whisker"),
+        F.count_if((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))).alias("n_beyond"))
+    out = q.join(whiskers, "g")
+    if by:
+        return out.select(F.col("g").alias(by), *BOX_COLUMNS)
+    # An aggregate without groups gives one row in any case.
+    one = out.agg(*[F.first(c).alias(c) for c in BOX_COLUMNS])
+    return one.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))

@@ -12,50 +12,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamis.operators.quantiles import exact_quantiles, moments
+
 
 def _long_rows(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def _any_null(columns: list[str]) -> Column:
+    found = F.lit(False)
+    for c in columns:
+        found = found | F.col(c).isNull()
+    return found
+
+
+def null_profile(df: DataFrame) -> tuple[dict, dict[str, int]]:
+    """The figures of :func:`null_summary` and the nulls of each column, from one scan."""
+    found = table_profile(df, df.columns, totals={"perfect": (~_any_null(df.columns)).cast("long")})
+    perfect_rows, perfect_columns = found.totals["perfect"], sum(n == 0 for n in found.nulls.values())
+    return {"rows": found.rows, "columns": len(df.columns), "null_cells": found.null_cells, "perfect_rows": perfect_rows,
+            "rows_lost_if_strict_drop": found.rows - perfect_rows, "perfect_columns": perfect_columns,
+            "columns_lost_if_strict_drop": len(df.columns) - perfect_columns}, found.nulls
+
+
 def null_summary(df: DataFrame) -> DataFrame:
     """One row: rows, columns, null_cells, perfect_rows, rows_lost_if_strict_drop, perfect_columns,
     columns_lost_if_strict_drop."""
-    cols = df.columns
-    any_null = F.lit(False)
-    for c in cols:
-        any_null = any_null | F.col(c).isNull()
-    agg = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~any_null).alias("perfect_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
-    )
-    null_cells = sum((F.col(f"_n{i}") for i in range(len(cols))), F.lit(0)) if cols else F.lit(0)
-    perfect_cols = sum(((F.col(f"_n{i}") == 0).cast("int") for i in range(len(cols))), F.lit(0)) if cols else F.lit(0)
-    return agg.select(
-        F.col("rows").cast("bigint"),
-        F.lit(len(cols)).cast("int").alias("columns"),
-        null_cells.cast("bigint").alias("null_cells"),
-        F.col("perfect_rows").cast("bigint"),
-        (F.col("rows") - F.col("perfect_rows")).cast("bigint").alias("rows_lost_if_strict_drop"),
-        perfect_cols.cast("int").alias("perfect_columns"),
-        (F.lit(len(cols)) - perfect_cols).cast("int").alias("columns_lost_if_strict_drop"),
-    )
-
-
-def null_profile(df: DataFrame) -> tuple[dict, list[tuple[str, int]]]:
-    """The null summary and the per-column null counts from one aggregate (one small row to the driver)."""
-    cols = df.columns
-    any_null = F.lit(False)
-    for c in cols:
-        any_null = any_null | F.col(c).isNull()
-    r = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~any_null).alias("perfect_rows"),
-               *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
-    per = [(c, r[f"_n{i}"]) for i, c in enumerate(cols)]
-    perfect_cols = sum(1 for _, n in per if n == 0)
-    summary = {"rows": r["rows"], "columns": len(cols), "null_cells": sum(n for _, n in per),
-               "perfect_rows": r["perfect_rows"], "rows_lost_if_strict_drop": r["rows"] - r["perfect_rows"],
-               "perfect_columns": perfect_cols, "columns_lost_if_strict_drop": len(cols) - perfect_cols}
-    return summary, per
+    figures = null_profile(df)[0]
+    return df.sparkSession.createDataFrame([tuple(figures.values())], ", ".join(
+        f"{c} {'int' if 'columns' in c else 'bigint'}" for c in figures))
 
 
 def null_counts(df: DataFrame, stage: str | None = None) -> DataFrame:
@@ -89,29 +74,25 @@ def grouped_completeness(df: DataFrame, key: Column, key_name: str, columns: lis
             .withColumn("completeness", F.lit(1.0) - F.col("null_cells") / (F.col("rows") * len(columns))))
 
 
+STATISTICS = ("n", "mean", "std", "min", "p25", "median", "p75", "max")
 DISTRIBUTION_SCHEMA = ("column string, n bigint, mean double, std double, min double, p25 double, "
                        "median double, p75 double, max double")
 
 
-def describe(df: DataFrame, columns: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
+def describe(df: DataFrame, columns: list[str], approx: bool = False, accuracy: int = 10000,
+             known: dict[str, dict] | None = None) -> DataFrame:
     """n, mean, std (sample), min, p25, median, p75, max per column with at least one non-null value.
 
-    Quartiles are exact linear ones by default (:func:`tamis.operators.quantiles.exact_quantiles`, which
-    never gathers a large column's values in one task); ``approx`` uses ``percentile_approx`` with rank
-    error at most n / ``accuracy`` in a single pass.
+    Quartiles are exact linear ones by default (:mod:`tamis.operators.quantiles`, which never gathers a large column's
+    values in one task); ``approx`` uses ``percentile_approx`` with rank error at most n / ``accuracy`` in a single pass.
+    ``known`` holds the columns' moments if a profile has found them.
     """
     cols = [c for c in columns if c in df.columns]
     if not cols:
         return df.sparkSession.createDataFrame([], DISTRIBUTION_SCHEMA)
     if not approx:
-        from tamis.operators.quantiles import exact_quantiles
-
-        stats = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-        rows = []
-        for c in cols:
-            s = stats.get((None, c))
-            if s:
-                rows.append((c, s["n"], s["mean"], s["std"], s["min"], *s["q"], s["max"]))
+        stats = exact_quantiles(df, cols, [0.25, 0.5, 0.75], known=known)
+        rows = [(c, *[stats[c][k] for k in ("n", "mean", "std", "min")], *stats[c]["q"], stats[c]["max"]) for c in cols if c in stats]
         return df.sparkSession.createDataFrame(rows, DISTRIBUTION_SCHEMA)
     aggs = []
     for i, c in enumerate(cols):
@@ -142,29 +123,25 @@ def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return est
 
 
-def zscore_outliers(df: DataFrame, columns: list[str], z: float = 3.0, min_n: int = 10) -> DataFrame:
+def zscore_outliers(df: DataFrame, columns: list[str], z: float = 3.0, min_n: int = 10, known: TableProfile | None = None) -> DataFrame:
     """(column, n_outliers, rate) for columns with at least ``min_n`` values and a positive sample std.
 
-    A value is an outlier when |x - mean| / std > z; rate divides by all rows of the table, nulls
-    included. The moments (one row) are computed first and inlined into the counting pass.
+    A value is an outlier when |x - mean| / std > z; rate divides by all rows of the table, nulls included. The moments
+    come first, from ``known`` if a profile has found them, and are inlined into the counting pass.
     """
     spark = df.sparkSession
     schema = "column string, n_outliers bigint, rate double"
     cols = [c for c in columns if c in df.columns]
     if not cols:
         return spark.createDataFrame([], schema)
-    m = df.agg(F.count(F.lit(1)).alias("rows"),
-               *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
-               *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-               *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
-    eligible = [(i, c) for i, c in enumerate(cols)
-                if m[f"n{i}"] >= min_n and m[f"s{i}"] is not None and m[f"s{i}"] > 0]
+    known = known or table_profile(df, cols, cols)
+    eligible = [(i, c) for i, c in enumerate(cols) if known.moments[c]["n"] >= min_n and (known.moments[c]["std"] or 0) > 0]
     if not eligible:
         return spark.createDataFrame([], schema)
-    counts = df.agg(*[F.count_if(F.abs((F.col(c) - F.lit(m[f"m{i}"])) / F.lit(m[f"s{i}"])) > z).alias(f"o{i}")
+    counts = df.agg(*[F.count_if(F.abs((F.col(c) - F.lit(known.moments[c]["mean"])) / F.lit(known.moments[c]["std"])) > z).alias(f"o{i}")
                       for i, c in eligible])
     rows = [F.struct(F.lit(c).alias("column"), F.col(f"o{i}").cast("bigint").alias("n_outliers"),
-                     (F.col(f"o{i}") / F.lit(float(m["rows"]))).alias("rate"))
+                     (F.col(f"o{i}") / F.lit(float(known.rows))).alias("rate"))
             for i, c in eligible]
     return _long_rows(counts, rows)
 
@@ -177,6 +154,41 @@ class Rule:
     violation: Column
 
 
+@dataclass(frozen=True)
+class TableProfile:
+    """What one scan tells about a table: figures per column, rules broken and sums of counters."""
+
+    rows: int
+    nulls: dict[str, int]
+    moments: dict[str, dict]
+    violations: dict[str, int]
+    totals: dict[str, int]
+
+    @property
+    def null_cells(self) -> int:
+        return sum(self.nulls.values())
+
+    def completeness(self) -> dict[str, float | None]:
+        """Share of cells that are not null, per column and ``overall``; null for an empty table."""
+        cells = {"overall": (self.null_cells, self.rows * len(self.nulls))} | {c: (n, self.rows) for c, n in self.nulls.items()}
+        return {c: 1.0 - n / of if of else None for c, (n, of) in cells.items()}
+
+
+def table_profile(df: DataFrame, columns: list[str], numeric: list[str] = (), rules: list[Rule] = (),
+                  totals: dict[str, Column] | None = None) -> TableProfile:
+    """Fills a :class:`TableProfile` in one scan: nulls of ``columns``, moments of ``numeric`` ones, rows that break a rule, and
+    sums of the expressions in ``totals``. The driver gets one row."""
+    found = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.struct(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).alias("nulls"),
+        F.struct(F.lit(0), *[F.struct(*moments(c)).alias(c) for c in numeric]).alias("moments"),
+        F.struct(F.lit(0), *[F.count_if(F.coalesce(r.violation, F.lit(False))).alias(r.name) for r in rules]).alias("violations"),
+        F.struct(F.lit(0), *[F.coalesce(F.sum(x), F.lit(0)).alias(c) for c, x in (totals or {}).items()]).alias("totals"),
+    ).first().asDict(recursive=True)
+    return TableProfile(found["rows"], found["nulls"], {c: found["moments"][c] for c in numeric},
+                        {r.name: found["violations"][r.name] for r in rules}, {c: found["totals"][c] for c in totals or {}})
+
+
 def validate(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """(rule, passed): 1 when no row violates the rule, else 0; an empty table passes every rule."""
     agg = df.agg(*[F.count_if(F.coalesce(r.violation, F.lit(False))).alias(f"v{i}") for i, r in enumerate(rules)])
@@ -193,17 +205,17 @@ def validate_by(df: DataFrame, key: str, rules: list[Rule]) -> DataFrame:
         for i, r in enumerate(rules)])).alias("r")).select(key, "r.*")
 
 
-def distinct_values(df: DataFrame, columns: list[str], numeric_sort: list[str] | None = None) -> DataFrame:
-    """(column, n_distinct, values): distinct non-null values as text, sorted (numerically for
-    ``numeric_sort`` columns, by code point otherwise)."""
-    numeric_sort = set(numeric_sort or [])
-    aggs = []
-    for i, c in enumerate(columns):
-        vals = F.array_sort(F.collect_set(F.col(c)))
-        aggs.append(F.transform(vals, lambda x: x.cast("string")).alias(f"v{i}") if c in numeric_sort
-                    else F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(f"v{i}"))
-    agg = df.agg(*aggs)
-    return _long_rows(agg, [F.struct(F.lit(c).alias("column"), F.size(f"v{i}").cast("bigint").alias("n_distinct"),
-                                     F.col(f"v{i}").alias("values")) for i, c in enumerate(columns)])
-
+def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, n_distinct, values): distinct non-null values as text, numbers in numeric order, texts by code point.
 
+    Distinct (column, value) rows are taken first, so only they meet in a column's array.
+    """
+    cells = [F.struct(F.lit(i).alias("i"), F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
+                      (F.lit(None) if t == "string" else F.col(c)).cast("double").alias("number"))
+             for i, (c, t) in enumerate(df.select(*columns).dtypes)]
+    rows = df.select(F.inline(F.array(*cells))).filter("value is not null").distinct()
+    found = rows.groupBy("i").agg(F.array_sort(F.collect_list(F.struct("number", "value"))).alias("found"))
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column string")
+    values = F.coalesce(F.transform("found", lambda x: x["value"]), F.array().cast("array<string>"))
+    return (names.join(found, "i", "left").withColumn("values", values)
+            .select("column", F.size("values").cast("bigint").alias("n_distinct"), "values"))

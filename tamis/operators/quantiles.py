@@ -1,81 +1,65 @@
-"""Exact linear quantiles without gathering a column's values in one task.
-
-Spark's exact ``percentile`` keeps every distinct value of a series in one aggregation buffer. That is
-cheap when a series has few distinct values (counts, rounded shares) and unbounded for a continuous
-measure over a very large table. ``exact_quantiles`` therefore measures each series first (count, min,
-max and an estimated distinct count, one aggregate). Series with few distinct values use
-``percentile``; the others find each needed order statistic by narrowing: every pass counts the values
-of the current interval in ``buckets`` buckets (map-side partial counts; only bucket counts reach the
-driver, their number bounded by targets x buckets), keeps the bucket holding the wanted rank with its
-actual min and max as the next interval, and stops when an interval holds one distinct value or few
-enough values to fetch. Buckets have equal width once an interval's ends are within a factor of two, and
-equal width in the logarithm before that, so values of any magnitude take a handful of passes. The
-quantile at q is linear between the order statistics at floor(h) and ceil(h), h = (n - 1) q, as numpy's
-default.
+"""Exact linear quantiles of any number of groups, without gathering a large group's values in one task.
+
+Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer. That is cheap for few
+distinct values (counts, rounded shares) and unbounded for a continuous measure over a very large table. Groups with more
+distinct values than a limit therefore find each order statistic by narrowing: every pass counts the values of the
+current interval in buckets, keeps the bucket that holds the wanted rank with its actual least and largest value as the
+next interval, and stops when an interval holds one value. The intervals of all groups are rows of one small table, so
+the driver sees none of them.
+
+Buckets have equal width once an interval's ends are within a factor of two, and equal width in the logarithm before
+that, so values of any magnitude take a handful of passes. The quantile at q is linear between the order statistics at
+floor(h) and ceil(h), h = (n - 1) q, as numpy's default.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tamis.runtime import checkpointed, join_sized
+
 DISTINCT_LIMIT = 1_000_000
 BUCKETS = 2048
-FETCH_LIMIT = 20_000
 
 
-def _lerp(a: float, b: float, t: float) -> float:
-    if t == 0 or a == b:
-        return a
-    return a + (b - a) * t if t < 0.5 else b - (b - a) * (1 - t)
+def moments(value: str) -> list[Column]:
+    """n, mean, std (sample; null when n = 1), min and max of a column as doubles."""
+    x = F.col(value).cast("double")
+    return [F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], by: str | None = None,
-                    distinct_limit: int = DISTINCT_LIMIT, buckets: int = BUCKETS) -> dict:
-    """{(group, column): summary} over non-null values (group is None without ``by``).
+def grouped_quantiles(values: DataFrame, probs: list[float], stats: DataFrame | None = None,
+                      distinct_limit: int = DISTINCT_LIMIT, buckets: int = BUCKETS) -> DataFrame:
+    """(g, n, mean, std, min, max, q) of each group of a table (g, v); ``q`` are the quantiles in the order of ``probs``.
 
-    A summary holds n, min, max, mean, std (sample; None when n = 1) and q, the quantiles in the order
-    of ``probs``. Only the per-series summaries and bucket counts are brought to the driver.
+    Null groups, null values and NaN are left out. ``stats`` saves a pass where the moments per group are known.
     """
-    gcol = F.col(by) if by else F.lit(None).cast("string")
-    long = df.select(gcol.cast("string").alias("g"), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])))
-    long = long.filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    if by:
-        long = long.filter(F.col("g").isNotNull())
-    stats = long.groupBy("g", "c").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                                       F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-                                       F.approx_count_distinct("v", 0.05).alias("nd")).collect()
-    out: dict = {(r["g"], r["c"]): {"n": r["n"], "min": r["lo"], "max": r["hi"], "mean": r["mean"], "std": r["std"]}
-                 for r in stats}
-    small = [(r["g"], r["c"]) for r in stats if r["nd"] <= distinct_limit]
-    if small:
-        cond = F.lit(False)
-        for g, c in small:
-            cond = cond | ((F.col("g").eqNullSafe(F.lit(g))) & (F.col("c") == c))
-        rows = long.filter(cond).groupBy("g", "c").agg(F.count(F.lit(1)).alias("n"),
-                                                        F.percentile("v", probs).alias("q")).collect()
-        for r in rows:
-            out[(r["g"], r["c"])]["q"] = list(r["q"])
-    large = [r for r in stats if r["nd"] > distinct_limit]
-    if large:
-        targets = {}
-        for r in large:
-            for p in probs:
-                h = (r["n"] - 1) * p
-                for rank in {math.floor(h), math.ceil(h)}:
-                    targets[(r["g"], r["c"], rank)] = [r["lo"], r["hi"], 0]  # interval and values below it
-        values = _select_ranks(long, targets, buckets)
-        for r in large:
-            qs = []
-            for p in probs:
-                h = (r["n"] - 1) * p
-                lo_v, hi_v = values[(r["g"], r["c"], math.floor(h))], values[(r["g"], r["c"], math.ceil(h))]
-                qs.append(_lerp(lo_v, hi_v, h - math.floor(h)))
-            out[(r["g"], r["c"])]["q"] = qs
-    return out
+    values = values.select("g", F.col("v").cast("double").alias("v")).filter("g is not null and v is not null and not isnan(v)")
+    if stats is None:
+        stats = checkpointed(values.groupBy("g").agg(*moments("v")))
+    groups, largest = stats.agg(F.count(F.lit(1)), F.max("n")).first()
+    few, many = values, None
+    if (largest or 0) > distinct_limit:
+        # Only groups with many rows can have many values.
+        big = join_sized(values, stats.filter(F.col("n") > distinct_limit).select("g"), "g", "left_semi", groups)
+        distinct = checkpointed(big.groupBy("g").agg(F.approx_count_distinct("v", 0.05).alias("d")).filter(F.col("d") > distinct_limit))
+        few = join_sized(values, distinct.select("g"), "g", "left_anti", groups)
+        many = join_sized(values, distinct.select("g"), "g", "left_semi", groups)
+    found = few.groupBy("g").agg(F.percentile("v", probs).alias("q"))
+    if many is not None:
+        found = found.unionByName(_by_narrowing(many, stats.join(distinct.select("g"), "g"), probs, buckets, groups))
+    return stats.join(found, "g")
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], known: dict[str, dict] | None = None,
+                    **options) -> dict[str, dict]:
+    """{column: {n, mean, std, min, max, q}} for every column that holds a value; ``known`` gives their moments, if found before."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v")) for c in columns])))
+    stats = known and df.sparkSession.createDataFrame(
+        [(c, *[known[c][k] for k in ("n", "mean", "std", "min", "max")]) for c in columns],
+        "g string, n bigint, mean double, std double, min double, max double")
+    return {r["g"]: r.asDict() for r in grouped_quantiles(values, probs, stats, **options).collect()}
 
 
 def _magnitude(v: Column) -> Column:
@@ -83,55 +67,32 @@ def _magnitude(v: Column) -> Column:
     return F.coalesce(F.signum(v) * (F.least(F.ln(F.abs(v)), F.lit(710.0)) + 746), F.lit(0.0))
 
 
-def _is_wide(lo: float, hi: float) -> bool:
-    return lo <= 0 <= hi or not 0.5 <= lo / hi <= 2
-
-
-_INTERVALS = "g string, c string, rank long, lo double, hi double, wide boolean"
-
+def _by_narrowing(values: DataFrame, stats: DataFrame, probs: list[float], buckets: int, groups: int) -> DataFrame:
+    """(g, q) of the groups of ``stats``; see the module's description."""
+    def position(p: float) -> Column:
+        return (F.col("n") - 1) * F.lit(p)
 
-def _select_ranks(long: DataFrame, targets: dict, buckets: int) -> dict:
-    """Order statistics {(g, c, rank): value} by interval narrowing (see the module docstring)."""
-    spark = long.sparkSession
-    found: dict = {}
-    active = dict(targets)
+    ranks = F.array_distinct(F.array(*[f(position(p)) for p in probs for f in (F.floor, F.ceil)]))
+    at = checkpointed(stats.select("g", F.explode(ranks).alias("rank"), F.col("min").alias("lo"), F.col("max").alias("hi"),
+                                   F.lit(0).cast("long").alias("below")))
+    lo, hi = F.col("lo"), F.col("hi")
+    wide = ((lo <= 0) & (hi >= 0)) | ~F.coalesce(F.try_divide(lo, hi), F.lit(0.0)).between(0.5, 2)
+    v, first, last = (F.when(wide, _magnitude(x)).otherwise(x) for x in (F.col("v"), lo, hi))
     # Both ends of an interval fall into different buckets, so every pass narrows it.
-    while True:
-        for key, (lo, hi, below) in list(active.items()):
-            if lo == hi:
-                found[key] = lo
-                del active[key]
-        if not active:
-            return found
-        spec = spark.createDataFrame([(g, c, rank, float(lo), float(hi), _is_wide(lo, hi))
-                                      for (g, c, rank), (lo, hi, _) in active.items()], _INTERVALS)
-        inside = long.join(F.broadcast(spec), (long["g"].eqNullSafe(spec["g"])) & (long["c"] == spec["c"])
-                           & (long["v"] >= spec["lo"]) & (long["v"] <= spec["hi"]))
-        v, lo, hi = (F.when(spec["wide"], _magnitude(x)).otherwise(x) for x in (long["v"], spec["lo"], spec["hi"]))
-        bucket = F.least(F.floor((v - lo) / (hi - lo) * buckets), F.lit(buckets - 1))
-        counts = (inside.groupBy(spec["g"], spec["c"], spec["rank"], bucket.alias("b"))
-                  .agg(F.count(F.lit(1)).alias("k"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect())
-        per: dict = {}
-        for r in counts:
-            per.setdefault((r["g"], r["c"], r["rank"]), []).append((r["b"], r["k"], r["mn"], r["mx"]))
-        fetch = []
-        for key, (lo, hi, below) in list(active.items()):
-            acc = below
-            for b, k, mn, mx in sorted(per.get(key, [])):
-                if acc + k > key[2]:
-                    active[key] = [mn, mx, acc]
-                    if mn != mx and k <= FETCH_LIMIT:
-                        fetch.append(key)
-                    break
-                acc += k
-        if fetch:
-            spec = spark.createDataFrame([(g, c, rank, float(active[(g, c, rank)][0]), float(active[(g, c, rank)][1]))
-                                          for g, c, rank in fetch], "g string, c string, rank long, lo double, hi double")
-            got = (long.join(F.broadcast(spec), (long["g"].eqNullSafe(spec["g"])) & (long["c"] == spec["c"])
-                             & (long["v"] >= spec["lo"]) & (long["v"] <= spec["hi"]))
-                   .groupBy(spec["g"], spec["c"], spec["rank"])
-                   .agg(F.sort_array(F.collect_list("v")).alias("vals")).collect())
-            for r in got:
-                key = (r["g"], r["c"], r["rank"])
-                found[key] = r["vals"][key[2] - active[key][2]]
-                del active[key]
+    bucket = F.least(F.floor((v - first) / (last - first) * buckets), F.lit(buckets - 1))
+    upto = F.col("below") + F.sum("k").over(Window.partitionBy("g", "rank").orderBy("b"))
+    while not at.filter("lo < hi").isEmpty():
+        inside = join_sized(values, at.filter("lo < hi"), "g", "inner", groups * 2 * len(probs)).filter("v >= lo and v <= hi")
+        counts = (inside.groupBy("g", "rank", "below", bucket.alias("b"))
+                  .agg(F.count(F.lit(1)).alias("k"), F.min("v").alias("least"), F.max("v").alias("most")))
+        narrowed = (counts.withColumn("upto", upto).filter("upto > rank and upto - k <= rank")
+                    .select("g", "rank", F.col("least").alias("lo"), F.col("most").alias("hi"), F.expr("upto - k").alias("below")))
+        at = checkpointed(at.filter("lo = hi").unionByName(narrowed))
+    known = at.groupBy("g").agg(F.map_from_entries(F.collect_list(F.struct("rank", "lo"))).alias("values")).join(stats.select("g", "n"), "g")
+
+    def quantile(p: float) -> Column:
+        h = position(p)
+        low, high = (F.element_at("values", f(h)) for f in (F.floor, F.ceil))
+        return low + (high - low) * (h - F.floor(h))
+
+    return known.select("g", F.array(*map(quantile, probs)).alias("q"))

@@ -1,7 +1,7 @@
 """The audit trail of a cleaning run: every counter, rate and check as (metric, value, category, reason).
 
-The report's size depends on the number of columns and rules, not on the rows: each section comes from
-one aggregate of the run, and only those one-row summaries are assembled on the driver.
+The report's size depends on the number of columns and rules, not on the rows. One scan of the raw export and three of the
+cleaned table fill it: a profile, the outliers beyond its means, and the quartiles.
 """
 
 from __future__ import annotations
@@ -12,23 +12,58 @@ from pyspark.sql import functions as F
 from tamis import schema as S
 from tamis.operators import profile
 from tamis.operators.matching import cluster_summary
-from tamis.plans.rail import CleaningRun, cleaning_rules
+from tamis.plans.rail import CleaningRun
 
 REPORT_SCHEMA = "seq int, metric string, value double, value_text string, category string, reason string"
-DOUBLE_COLUMNS = S.NUMERIC_COLUMNS + S.RATE_COLUMNS
 
 
 def _ratio(a, b):
     return a / b if b else None
 
 
+def table_metrics(run: CleaningRun) -> dict[str, list[tuple]]:
+    """{category: [(metric, value, reason)]} of everything that the cleaned table and its step counters tell."""
+    figures = run.figures
+    counts, complete = run.run_counters(), figures.completeness()
+    columns = S.NUMERIC_COLUMNS + S.RATE_COLUMNS
+    spread = profile.describe(run.cleaned, S.DISTRIBUTION_COLUMNS, known=figures.moments).collect()
+    outliers = profile.zscore_outliers(run.cleaned, columns, known=figures).collect()
+    return {
+        "data_recovery": [(f"values_filled_{f.removesuffix('_recovered')}", counts[f], "filled from the other delay and the counts")
+                          for f in S.RECOVERY_FLAGS],
+        "data_correction": [
+            ("values_fixed_negative", counts["values_fixed_negative"], "negative counts set to the route median"),
+            ("values_fixed_count_vs_scheduled", counts["values_fixed_count_vs_scheduled"], "counts above scheduled set to the route median"),
+            ("values_fixed_delay_hierarchy", counts["values_fixed_delay_hierarchy"], "delay hierarchy breaks set to the route median")],
+        "quality_score": [("overall_completeness", complete["overall"], "1 - null cells / cells")],
+        "completeness_per_column": [(f"completeness__{c}", complete[c], "1 - nulls / rows") for c in S.CLEANED_COLUMNS],
+        "numeric_distribution": [(f"dist__{r['column']}__{stat}", r[stat], "summary statistic") for r in spread for stat in profile.STATISTICS],
+        "outlier_analysis": [(f"outlier_rate__{r['column']}", r["rate"], "share of rows with |z| > 3") for r in outliers],
+        "validity_checks": [(f"validity__{rule}", int(not broken), "1 when no row breaks the rule") for rule, broken in figures.violations.items()],
+        "final_state": [("final_rows", figures.rows, "rows of the cleaned table"),
+                        ("final_null_total", figures.null_cells, "null cells of the cleaned table")],
+    }
+
+
+def compare_runs(before: CleaningRun, after: CleaningRun) -> DataFrame:
+    """(metric, before, after): the metrics of two runs' cleaned tables, side by side; null where a run has no value."""
+    sides = [{m: v for rows in table_metrics(run).values() for m, v, _ in rows} for run in (before, after)]
+    rows = [(m, *[None if side.get(m) is None else float(side[m]) for side in sides]) for m in dict.fromkeys([*sides[0], *sides[1]])]
+    return before.spark.createDataFrame([r for r in rows if r[1:] != (None, None)], "metric string, before double, after double")
+
+
 def audit_report(run: CleaningRun) -> DataFrame:
     rows: list[tuple] = []
 
     def add(metric, value, category, reason, text=None):
         rows.append((len(rows) + 1, metric, None if value is None else float(value), text, category, reason))
 
-    init = profile.null_summary(run.raw).first()
+    def add_all(category):
+        for metric, value, reason in metrics[category]:
+            add(metric, value, category, reason)
+
+    metrics = table_metrics(run)
+    init, nulls = profile.null_profile(run.raw)
     add("initial_rows", init["rows"], "initial_state", "rows of the export as read")
     add("initial_columns", init["columns"], "initial_state", "columns of the export as read")
     add("initial_null_total", init["null_cells"], "initial_state", "null cells, missing-value words included")
@@ -36,8 +71,8 @@ def audit_report(run: CleaningRun) -> DataFrame:
     add("rows_lost_if_strict_dropna", init["rows_lost_if_strict_drop"], "initial_state", "rows a strict drop would lose")
     add("perfect_columns", init["perfect_columns"], "initial_state", "columns without any null")
     add("cols_lost_if_strict_dropna", init["columns_lost_if_strict_drop"], "initial_state", "columns a strict drop would lose")
-    for r in profile.null_counts(run.raw).collect():
-        add(f"initial_null__{r['column']}", r["n_null"], "initial_null_per_column", "null cells before cleaning")
+    for column, n in nulls.items():
+        add(f"initial_null__{column}", n, "initial_null_per_column", "null cells before cleaning")
 
     for c in S.COMMENT_COLUMNS:
         add("column_dropped", None, "cleaning", "free-text comments carry no figures", text=c)
@@ -54,10 +89,8 @@ def audit_report(run: CleaningRun) -> DataFrame:
     add("station_columns_processed", summ["station_columns"], "station_clustering", "columns detected as stations")
 
     k = run.run_counters()
-    for f, m in (("dep_late_recovered", "values_filled_dep_late"), ("dep_all_recovered", "values_filled_dep_all"),
-                 ("arr_late_recovered", "values_filled_arr_late"), ("arr_all_recovered", "values_filled_arr_all")):
-        add(m, k[f], "data_recovery", "filled from the other delay and the counts")
-    recovered = k["dep_late_recovered"] + k["dep_all_recovered"] + k["arr_late_recovered"] + k["arr_all_recovered"]
+    add_all("data_recovery")
+    recovered = sum(k[f] for f in S.RECOVERY_FLAGS)
     add("null_post_recovery", k["null_post_recovery"], "recovery_summary", "nulls left after recovery")
     add("null_recovered_algebraic", recovered, "recovery_summary", "cells filled by recovery")
     add("algebraic_recovery_rate", recovered / max(init["null_cells"], 1), "recovery_summary", "share of initial nulls recovered")
@@ -69,27 +102,11 @@ def audit_report(run: CleaningRun) -> DataFrame:
         "share lost to missing keys")
     add("cols_added_feature_eng", len(S.DERIVED_COLUMNS), "pipeline_summary", "derived columns")
 
-    add("values_fixed_negative", k["values_fixed_negative"], "data_correction", "negative counts set to the route median")
-    add("values_fixed_count_vs_scheduled", k["values_fixed_count_vs_scheduled"], "data_correction",
-        "counts above scheduled set to the route median")
-    add("values_fixed_delay_hierarchy", k["values_fixed_delay_hierarchy"], "data_correction",
-        "delay hierarchy breaks set to the route median")
-
-    comp = {r["column"]: r["completeness"] for r in profile.completeness(run.cleaned).collect()}
-    add("overall_completeness", comp.pop("overall"), "quality_score", "1 - null cells / cells")
-    for c in S.CLEANED_COLUMNS:
-        add(f"completeness__{c}", comp[c], "completeness_per_column", "1 - nulls / rows")
-
-    for r in profile.describe(run.cleaned, S.DISTRIBUTION_COLUMNS).collect():
-        for stat in ("n", "mean", "std", "min", "p25", "median", "p75", "max"):
-            add(f"dist__{r['column']}__{stat}", r[stat], "numeric_distribution", "summary statistic")
-    for r in profile.zscore_outliers(run.cleaned, DOUBLE_COLUMNS).collect():
-        add(f"outlier_rate__{r['column']}", r["rate"], "outlier_analysis", "share of rows with |z| > 3")
-
-    checks = profile.validate(run.cleaned, cleaning_rules()).collect()
-    for r in checks:
-        add(f"validity__{r['rule']}", r["passed"], "validity_checks", "1 when no row breaks the rule")
-    add("validity_checks_passed", sum(r["passed"] for r in checks), "validity_checks", "rules passed")
+    for category in ("data_correction", "quality_score", "completeness_per_column", "numeric_distribution", "outlier_analysis",
+                     "validity_checks"):
+        add_all(category)
+    checks = [passed for _, passed, _ in metrics["validity_checks"]]
+    add("validity_checks_passed", sum(checks), "validity_checks", "rules passed")
     add("validity_checks_total", len(checks), "validity_checks", "rules evaluated")
 
     total = k["values_fixed_negative"] + k["values_fixed_count_vs_scheduled"] + k["values_fixed_delay_hierarchy"]
@@ -100,9 +117,10 @@ def audit_report(run: CleaningRun) -> DataFrame:
     add("recovery_vs_initial_null", recovered / max(init["null_cells"], 1), "pipeline_effectiveness",
         "recovered cells over initial nulls")
 
-    add("final_rows", k["final_rows"], "final_state", "rows of the cleaned table")
+    (rows_left, nulls_left) = metrics["final_state"]
+    add(*rows_left[:2], "final_state", rows_left[2])
     add("final_columns", len(S.CLEANED_COLUMNS), "final_state", "columns of the cleaned table")
-    add("final_null_total", k["final_null_total"], "final_state", "null cells of the cleaned table")
+    add(*nulls_left[:2], "final_state", nulls_left[2])
     add("total_rows_removed", raw - k["final_rows"], "final_state", "rows removed by cleaning")
 
     report = run.spark.createDataFrame(rows, REPORT_SCHEMA)

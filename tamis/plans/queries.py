@@ -19,6 +19,7 @@ from tamis.functions.numbers import parse_decimal_columns
 from tamis.functions.similarity import pair_score
 from tamis.functions.text import clean_spelling, is_valid_spelling, normalize_label
 from tamis.operators import cleaning, explore, matching, profile
+from tamis.plans.audit import audit_report, compare_runs
 from tamis.plans.rail import CleaningRun, cleaning_rules
 from tamis.runtime import scratch_path
 from tamis.sources.export import read_export
@@ -288,7 +289,7 @@ def null_counts_per_column(spark, data_dir):
 def distinct_profile(spark, data_dir):
     run = cleaning_run(spark, data_dir)
     labels = profile.distinct_values(run.typed, S.LABEL_COLUMNS)
-    calendar = profile.distinct_values(run.cleaned, ["year", "month"], numeric_sort=["year", "month"])
+    calendar = profile.distinct_values(run.cleaned, ["year", "month"])
     return labels.unionByName(calendar)
 
 
@@ -358,7 +359,7 @@ def correction_counts(spark, data_dir):
 
 
 def _initial_nulls(run: CleaningRun) -> int:
-    return profile.null_summary(run.raw).first()["null_cells"]
+    return profile.null_profile(run.raw)[0]["null_cells"]
 
 
 def recovery_summary(spark, data_dir):
@@ -409,9 +410,12 @@ def final_state(spark, data_dir):
         "final_rows bigint, final_columns int, final_null_total bigint, total_rows_removed bigint, columns_added int")
 
 
-def cleaning_audit_report(spark, data_dir):
-    from tamis.plans.audit import audit_report
+def compare_cleaning_runs(spark, data_dir):
+    """Audit figures of the export as it was first cleaned, and with revisions and reviews merged in."""
+    return compare_runs(cleaning_run(spark, data_dir), refreshed_run(spark, data_dir))
+
 
+def cleaning_audit_report(spark, data_dir):
     run = cleaning_run(spark, data_dir)
     report = audit_report(run)
     path = write_csv_folder(report.coalesce(1), scratch_path(spark, "audit-report"))
@@ -482,18 +486,17 @@ def arrival_delay_density(spark, data_dir):
 
 
 def arrival_delay_box(spark, data_dir):
-    out = explore.box_stats(cleaned_table(spark, data_dir), "arr_all")
-    return out.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    return explore.box_stats(cleaned_table(spark, data_dir), "arr_all")
 
 
 def grouped_box_stats(spark, data_dir):
     c = cleaned_table(spark, data_dir)
-    by_season = explore.box_stats(c, "arr_all", ["season"], group_rows=len(SEASON_ORDER))
+    by_season = explore.box_stats(c, "arr_all", "season", len(SEASON_ORDER))
     pos = F.create_map(*[x for i, s in enumerate(SEASON_ORDER) for x in (F.lit(s), F.lit(i + 1))])
     by_season = by_season.select(F.lit("arr_all").alias("measure"), F.lit("season").alias("group_by"),
                                  F.col("season").alias("group_value"), pos[F.col("season")].cast("int").alias("position"),
                                  *explore.BOX_COLUMNS)
-    by_service = explore.box_stats(c, "cancellation_rate", ["service"])
+    by_service = explore.box_stats(c, "cancellation_rate", "service")
     w = Window.orderBy("service")
     by_service = by_service.select(F.lit("cancellation_rate").alias("measure"), F.lit("service").alias("group_by"),
                                    F.col("service").alias("group_value"), F.row_number().over(w).cast("int").alias("position"),

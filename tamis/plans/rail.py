@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tamis import schema as S
-from tamis.functions.derive import complement_ratio, delay_category, safe_ratio, season
+from tamis.functions.derive import complement_ratio, delay_category, row_sum, safe_ratio, season
 from tamis.operators import cleaning, matching, repair
+from tamis.operators.profile import Rule, TableProfile, table_profile
 from tamis.runtime import broadcast_rows, checkpointed, scratch_path
 from tamis.sources.export import read_export
 
@@ -217,10 +218,11 @@ class CleaningRun:
 
     @cached_property
     def featured(self) -> DataFrame:
-        """Recovered rows plus year, month, season and delay_category."""
+        """Recovered rows plus year, month, season and delay_category, and the number of nulls that recovery left."""
         return self.recovered_flags.withColumns({
             "year": F.year("date"),
             "month": F.month("date"),
+            "nulls_after_recovery": sum((F.col(c).isNull().cast("int") for c in S.KEPT_COLUMNS), F.lit(0)),
         }).withColumns({"season": season(F.col("month")), "delay_category": delay_category(F.col("arr_all"))})
 
     def staged(self, df: DataFrame, name: str) -> DataFrame:
@@ -269,27 +271,20 @@ class CleaningRun:
         dedup = self._dedup_observation.get.get("rows")
         return {"raw": self.raw.count(), "deduplicated": dedup, "key_complete": typed_rows, "final": typed_rows}
 
+    @cached_property
+    def figures(self) -> TableProfile:
+        """Nulls, moments, broken rules and step counters of the cleaned table, from one scan of it."""
+        return table_profile(self.cleaned_flags, S.CLEANED_COLUMNS, S.NUMERIC_COLUMNS + S.RATE_COLUMNS, cleaning_rules(), {
+            **{f: F.col(f).cast("long") for f in S.RECOVERY_FLAGS},
+            "null_post_recovery": F.col("nulls_after_recovery"),
+            "values_fixed_negative": F.col("fixed_negative"),
+            "values_fixed_count_vs_scheduled": F.col("fixed_over"),
+            "values_fixed_delay_hierarchy": F.col("fixed_hierarchy"),
+        })
+
     def run_counters(self) -> dict:
-        """Recovery flags, repair counts and the final table's size and nulls, from one aggregate."""
-        nulls = sum((F.col(c).isNull().cast("long") for c in S.CLEANED_COLUMNS), F.lit(0).cast("long"))
-        post_recovery_nulls = sum((F.col(c).isNull().cast("long") for c in S.KEPT_COLUMNS), F.lit(0).cast("long"))
-        # Recovery and repair touch disjoint cells, so nulls after recovery are recomputed from the
-        # recovered rows rather than from the repaired ones.
-        rec = self.recovered_flags.agg(
-            *[F.count_if(F.col(f)).alias(f) for f in
-              ("dep_late_recovered", "dep_all_recovered", "arr_late_recovered", "arr_all_recovered")],
-            F.sum(post_recovery_nulls).alias("null_post_recovery"),
-        ).first().asDict()
-        fin = self.cleaned_flags.agg(
-            F.count(F.lit(1)).alias("final_rows"),
-            F.sum(nulls).alias("final_null_total"),
-            F.sum("fixed_negative").alias("values_fixed_negative"),
-            F.sum("fixed_over").alias("values_fixed_count_vs_scheduled"),
-            F.sum("fixed_hierarchy").alias("values_fixed_delay_hierarchy"),
-        ).first().asDict()
-        out = {**rec, **{k: (v or 0) for k, v in fin.items()}}
-        out["null_post_recovery"] = out["null_post_recovery"] or 0
-        return out
+        """Recovered and repaired cells, and the final table's rows and nulls."""
+        return {**self.figures.totals, "final_rows": self.figures.rows, "final_null_total": self.figures.null_cells}
 
 
 def repair_layers() -> list[repair.Layer]:
@@ -299,20 +294,15 @@ def repair_layers() -> list[repair.Layer]:
             *repair.hierarchy_layers(HIERARCHY_CHAIN, "fixed_hierarchy")]
 
 
-def cleaning_rules() -> list:
+def cleaning_rules() -> list[Rule]:
     """The nine validity rules of the cleaned table, as (name, violation) rules."""
-    from tamis.functions.derive import row_sum
-    from tamis.operators.profile import Rule
-
     all_null = F.lit(True)
     for c in S.CLEANED_COLUMNS:
         all_null = all_null & F.col(c).isNull()
     return _rules(all_null, row_sum(S.CAUSE_SHARES))
 
 
-def _rules(all_null, share_sum) -> list:
-    from tamis.operators.profile import Rule
-
+def _rules(all_null, share_sum) -> list[Rule]:
     lo, hi = DATE_RANGE
     return [
         Rule("cancellation_rate_in_0_1", (F.col("cancellation_rate") < 0) | (F.col("cancellation_rate") > 1)),
@@ -328,10 +318,8 @@ def _rules(all_null, share_sum) -> list:
     ]
 
 
-def line_rules() -> list:
+def line_rules() -> list[Rule]:
     """The nine rules for typed delivery lines (no_fully_null_rows over the 23 typed columns)."""
-    from tamis.functions.derive import row_sum
-
     all_null = F.lit(True)
     for c in S.KEPT_COLUMNS:
         all_null = all_null & F.col(c).isNull()

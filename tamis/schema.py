@@ -28,6 +28,8 @@ CAUSE_SHARES = ["pct_external", "pct_infra", "pct_traffic", "pct_rolling", "pct_
 DERIVED_COLUMNS = ["year", "month", "season", "delay_category", "cancellation_rate", "punctuality_rate"]
 CLEANED_COLUMNS = KEPT_COLUMNS + DERIVED_COLUMNS  # 29 columns
 RATE_COLUMNS = ["cancellation_rate", "punctuality_rate"]
+# Per-row marks of the cleaning job: a delay that was missing and could be computed.
+RECOVERY_FLAGS = ["dep_late_recovered", "dep_all_recovered", "arr_late_recovered", "arr_all_recovered"]
 
 # Twelve measures summarised by the distribution profile.
 DISTRIBUTION_COLUMNS = [

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tamis.operators.quantiles import exact_quantiles
+from tamis.operators.quantiles import exact_quantiles, grouped_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0, 0.1]
 
@@ -21,13 +21,14 @@ def test_exact_quantiles_match_numpy(spark, distinct_limit):
     got = exact_quantiles(df, ["x", "y"], PROBS, distinct_limit=distinct_limit, buckets=16)
     for col, idx in (("x", 1), ("y", 2)):
         vals = np.array([r[idx] for r in rows if r[idx] is not None])
-        n, qs = got[(None, col)]["n"], got[(None, col)]["q"]
-        assert n == len(vals) and np.isclose(got[(None, col)]["std"], vals.std(ddof=1))
+        n, qs = got[col]["n"], got[col]["q"]
+        assert n == len(vals) and np.isclose(got[col]["std"], vals.std(ddof=1))
         assert np.allclose(qs, np.percentile(vals, [p * 100 for p in PROBS]), rtol=1e-12, atol=1e-12)
-    grouped = exact_quantiles(df, ["x"], [0.25, 0.75], by="g", distinct_limit=distinct_limit, buckets=8)
-    for g in ("a", "b"):
-        vals = np.array([r[1] for r in rows if r[0] == g])
-        assert np.allclose(grouped[(g, "x")]["q"], np.percentile(vals, [25, 75]), rtol=1e-12, atol=1e-12)
+    grouped = grouped_quantiles(df.selectExpr("g", "x as v"), [0.25, 0.75], distinct_limit=distinct_limit, buckets=8).collect()
+    assert {r.g for r in grouped} == {"a", "b"}
+    for r in grouped:
+        vals = np.array([x[1] for x in rows if x[0] == r.g])
+        assert np.allclose(r.q, np.percentile(vals, [25, 75]), rtol=1e-12, atol=1e-12)
 
 
 def test_exact_quantiles_heavy_ties(spark):
@@ -35,7 +36,7 @@ def test_exact_quantiles_heavy_ties(spark):
     df = spark.createDataFrame(rows, "x double")
     got = exact_quantiles(df, ["x"], [0.25, 0.4, 0.5, 0.9], distinct_limit=0, buckets=4)
     vals = np.array([r[0] for r in rows])
-    assert np.allclose(got[(None, "x")]["q"], np.percentile(vals, [25, 40, 50, 90]))
+    assert np.allclose(got["x"]["q"], np.percentile(vals, [25, 40, 50, 90]))
 
 
 def test_exact_quantiles_over_all_magnitudes(spark):
@@ -43,4 +44,18 @@ def test_exact_quantiles_over_all_magnitudes(spark):
     vals = np.concatenate([10.0 ** rng.uniform(-300, 300, 40_000), -(10.0 ** rng.uniform(-300, 300, 25_000)), [0.0] * 5])
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     got = exact_quantiles(df, ["x"], PROBS, distinct_limit=0)
-    assert np.allclose(got[(None, "x")]["q"], np.percentile(vals, [p * 100 for p in PROBS]), rtol=1e-12, atol=0)
+    assert np.allclose(got["x"]["q"], np.percentile(vals, [p * 100 for p in PROBS]), rtol=1e-12, atol=0)
+
+
+def test_many_groups_and_one_large_one(spark):
+    """A hundred thousand small groups, and one with more values than the limit, which alone is narrowed."""
+    df = spark.range(200_000).selectExpr("cast(id % 100000 as string) as g", "cast(id div 100000 as double) as v")
+    big = spark.range(30_000).selectExpr("'big' as g", "cast((id * 7919) % 30000 as double) as v")
+    got = grouped_quantiles(df.unionByName(big), [0.5], distinct_limit=10_000).selectExpr("g", "n", "q[0] as q")
+    assert got.filter("g <> 'big' and n = 2 and q = 0.5").count() == 100_000
+    assert got.filter("g = 'big'").first().q == 14_999.5
+
+
+def test_groups_without_values(spark):
+    df = spark.createDataFrame([("a", None), (None, 1.0), ("b", float("nan"))], "g string, v double")
+    assert grouped_quantiles(df, [0.5]).count() == 0
