@@ -24,27 +24,6 @@ def drop_matching(df: DataFrame, pattern: str = "comments$") -> DataFrame:
     return df.drop(*matching_columns(df, pattern))
 
 
-def select_columns(df: DataFrame, names: list[str] | None = None, prefix: str | None = None,
-                   numeric: bool | None = None, exclude: list[str] | None = None) -> list[str]:
-    """Column names picked by explicit names, name prefix, numeric type and exclusion, in table order.
-
-    Absent names are skipped rather than raising.
-    """
-    exclude = set(exclude or [])
-    out = []
-    for f in df.schema.fields:
-        if names is not None and f.name not in names:
-            continue
-        if prefix is not None and not f.name.startswith(prefix):
-            continue
-        if numeric is not None and isinstance(f.dataType, T.NumericType) != numeric:
-            continue
-        if f.name in exclude:
-            continue
-        out.append(f.name)
-    return out
-
-
 def drop_exact_duplicates(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """One row per distinct combination of values (nulls equal nulls, text compared exactly)."""
     return df.dropDuplicates(subset) if subset else df.dropDuplicates()

@@ -134,11 +134,16 @@ def histogram(df: DataFrame, col: str) -> DataFrame:
                     _edge(F.col("i") + 1, first, last, k).alias("hi"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
+# In bandwidths; exp(-x * x / 2) is zero beyond it.
+_KERNEL_REACH = 38.7
+
+
 def density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     """(i, x, density): Gaussian kernel density on ``grid`` points from min to max, Scott bandwidth
     h = s n^(-1/5), scaled to the histogram's count scale (n times its bin width).
 
-    Values are first reduced to (value, count) so each distinct value is weighted once per grid point.
+    Values are first reduced to (value, count), and each distinct one is weighed only at grid points within reach: further
+    away the kernel is zero in double precision. The larger the table, the narrower the kernel, and the fewer these points.
     No rows when n < 2 or the sample standard deviation is 0.
     """
     spark = df.sparkSession
@@ -154,15 +159,15 @@ def density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     lo, hi = float(s["min"]), float(s["max"])
     step = (hi - lo) / (grid - 1)
     weights = vals.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    contrib = weights.select(
-        F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(grid - 1)),
-            lambda i: F.col("w") * F.exp(-F.pow(F.lit(lo) + i.cast("double") * F.lit(step) - F.col("x"), 2) / F.lit(2.0 * h * h)),
-        )).alias("i", "k")
-    )
-    sums = contrib.groupBy("i").agg(F.sum("k").alias("s"))
-    return sums.select(F.col("i").cast("int"), (F.lit(lo) + F.col("i").cast("double") * F.lit(step)).alias("x"),
-                       (F.lit(width) * F.col("s") / F.lit(h * math.sqrt(2.0 * math.pi))).alias("density"))
+    at, reach = (F.col("x") - F.lit(lo)) / F.lit(step), _KERNEL_REACH * h / step
+    first, last = F.ceil(at - reach).cast("int"), F.floor(at + reach).cast("int")
+    near = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(grid - 1)))
+    # A value between two grid points that are both out of reach has none.
+    points = weights.filter(first <= last).select("x", "w", F.explode(near).alias("i"))
+    point = F.lit(lo) + F.col("i").cast("double") * F.lit(step)
+    sums = points.groupBy("i").agg(F.sum(F.col("w") * F.exp(-F.pow(point - F.col("x"), 2) / F.lit(2.0 * h * h))).alias("s"))
+    return (join_sized(spark.range(grid).select(F.col("id").cast("int").alias("i")), sums, "i", "left", grid)
+            .select("i", point.alias("x"), (F.lit(width) * F.coalesce("s", F.lit(0.0)) / F.lit(h * math.sqrt(2.0 * math.pi))).alias("density")))
 
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_beyond"]

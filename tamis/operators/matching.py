@@ -2,9 +2,8 @@
 
 Everything runs on the vocabulary of distinct spellings, never on row pairs:
 
-* the exact similarity join uses prefix filtering (a pair reaching the threshold must share a token among
-  the rarest few of each side) plus a length filter folded into the join key, then verifies each candidate
-  with the exact score;
+* the exact similarity join deals the characters of each spelling to groups; a pair reaching the threshold must
+  nearly agree in one group, which gives it a common key; each candidate is then scored;
 * the approximate join uses MinHash banding over the same tokens and verifies candidates the same way;
 * clusters are connected components found by alternating large-star / small-star rounds, each round
   checkpointed, until the edge set stops changing.
@@ -42,8 +41,9 @@ def vocabulary(value_counts: DataFrame) -> DataFrame:
 
 
 def _tokens(vocab: DataFrame, col: str) -> DataFrame:
-    toks = char_tokens(sorted_words(F.col(col)))
-    return (vocab.select(F.col(col).alias("s"), toks.alias("toks"))
+    words = sorted_words(F.col(col))
+    return (vocab.select(F.col(col).alias("s"), char_tokens(words).alias("toks"),
+                         F.array_sort(F.regexp_extract_all(words, F.lit("(?s)."), 0)).alias("chars"))
             .withColumn("len", F.size("toks")).filter(F.col("len") > 0))
 
 
@@ -59,41 +59,66 @@ def _verify(cands: DataFrame, tok: DataFrame, threshold: int) -> DataFrame:
     return scored.filter(F.col("score") >= threshold).select("a", "b", "score")
 
 
+# Characters that may be deleted from a group of two similar spellings, taken together, until the group is equal.
+_DELETIONS = 3
+
+
+def _differing(length, threshold: int):
+    """Most characters that only one of two spellings may hold, given their joint length."""
+    return F.floor(length * (100 - threshold) / 100).cast("int")
+
+
+def _groups(length, threshold: int):
+    """Into how many groups the characters of two spellings are dealt, so that one group differs by few characters."""
+    return F.floor(_differing(length, threshold) / (_DELETIONS + 1)).cast("int") + 1
+
+
+def _hashed(texts, group):
+    return F.transform(texts, lambda v: F.xxhash64(group, v))
+
+
+def _keys(text, first: bool):
+    """A key for each way to delete up to ``_DELETIONS`` characters from this string and its partner; ``first`` tells which of the
+    two this string is."""
+    shorter, keys = F.array(text), []
+    for own in range(_DELETIONS + 1):
+        for other in range(_DELETIONS + 1 - own):
+            deleted = (own, other) if first else (other, own)
+            keys.append(_hashed(shorter, F.struct("g", "k", *map(F.lit, deleted))))
+        shorter = F.array_distinct(F.flatten(F.transform(F.filter(shorter, lambda v: F.length(v) > 0), lambda v: F.transform(
+            F.sequence(F.lit(1), F.length(v)), lambda i: F.concat(F.substring(v, F.lit(1), i - 1), F.substring(v, i + 1, F.length(v)))))))
+    return F.concat(*keys)
+
+
+def candidate_pairs(tok: DataFrame, threshold: int) -> DataFrame:
+    """(a, b), a < b: all pairs that may reach ``threshold``, from spellings with ``len`` and sorted ``chars``.
+
+    A pair at the threshold has at most d characters that only one of them holds. Dealt to d / 4 + 1 groups by character,
+    at least one group differs by three or fewer, so deleting these leaves equal strings: the key that both spellings share.
+    """
+    t, length = threshold, F.col("len")
+    least, most = (_groups(length + other, t) for other in (_min_overlap(length, t), F.floor(length * (200 - t) / t)))
+    grouped = tok.select("s", "len", "chars", F.explode(F.sequence(least, most)).alias("g"))
+    grouped = grouped.select("s", "len", "chars", "g", F.explode(F.sequence(F.lit(0), F.col("g") - 1)).alias("k"))
+    part = F.array_join(F.filter("chars", lambda c: F.ascii(c) % F.col("g") == F.col("k")), "")
+    a = grouped.select(F.col("s").alias("a"), F.col("len").alias("la"), "g", F.explode(_keys(part, True)).alias("key"))
+    b = grouped.select(F.col("s").alias("b"), F.col("len").alias("lb"), "g", F.explode(_keys(part, False)).alias("key"))
+    both = F.col("la") + F.col("lb")
+    return (a.join(b, ["key", "g"]).filter((F.col("a") < F.col("b")) & (F.col("g") == _groups(both, t))
+                                           & (F.abs(F.col("la") - F.col("lb")) <= _differing(both, t)))
+            .select("a", "b").distinct())
+
+
 def similarity_pairs(vocab: DataFrame, threshold: int = DEFAULT_THRESHOLD, col: str = "spelling") -> DataFrame:
-    """Every unordered pair (a < b) of distinct spellings scoring at least ``threshold``; exact.
+    """Every unordered pair (a < b) of distinct spellings scoring at least ``threshold``, an exact result.
 
-    Prefix filter: with tokens ordered globally rarest first, a pair with overlap c shares a token
-    among the first len - c + 1 tokens of each side, and c >= ceil(t * len / (200 - t)) for both
-    lengths. Partner lengths outside [ceil(t*l/(200-t)), floor((200-t)*l/t)] cannot reach the
-    threshold, so the join key is (token, partner length).
+    Candidates share most characters of one group (:func:`candidate_pairs`), which about one in sixty pairs of unrelated
+    names does; each is then scored.
     """
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be in (0, 100]")
     tok = _tokens(vocab, col)
-    exploded = tok.select("s", "len", F.explode("toks").alias("tok"))
-    # Token frequencies: bounded by distinct characters x longest spelling; adaptive execution
-    # broadcasts them once their measured size is known to be small.
-    freq = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "tok")
-    w = Window.partitionBy("s").orderBy("df", "tok")
-    prefix = (ranked.withColumn("rk", F.row_number().over(w))
-              .filter(F.col("rk") <= F.col("len") - _min_overlap(F.col("len"), threshold) + 1)
-              .select("s", "len", "tok", "rk"))
-    t = threshold
-    probe = prefix.select(
-        F.col("s").alias("a"), "tok", F.col("rk").alias("ra"), F.col("len").alias("la"),
-        F.explode(F.sequence(_min_overlap(F.col("len"), t),
-                             F.floor(F.col("len") * (200 - t) / t).cast("int"))).alias("lb"),
-    )
-    build = prefix.select(F.col("s").alias("b"), "tok", F.col("rk").alias("rb"), F.col("len").alias("lb"))
-    shared = probe.join(build, ["tok", "lb"]).filter(F.col("a") < F.col("b"))
-    # Positional filter: the first shared token (in global order) sits at ranks (ra, rb), so the
-    # overlap is at most 1 + min(la - ra, lb - rb); pairs that cannot reach the threshold are dropped
-    # before the exact score.
-    first = shared.groupBy("a", "b", "la", "lb").agg(F.min(F.struct("ra", "rb")).alias("f"))
-    bound = F.lit(1) + F.least(F.col("la") - F.col("f.ra"), F.col("lb") - F.col("f.rb"))
-    cands = first.filter(bound * 200 >= (F.col("la") + F.col("lb")) * t).select("a", "b")
-    return _verify(cands, tok, threshold)
+    return _verify(candidate_pairs(tok, threshold), tok, threshold)
 
 
 def approx_similarity_pairs(vocab: DataFrame, threshold: int = DEFAULT_THRESHOLD, col: str = "spelling",

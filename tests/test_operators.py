@@ -187,6 +187,14 @@ def test_similarity_join_equals_brute_force(spark, threshold):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_few_unrelated_names_become_candidates(spark):
+    rnd = random.Random(9)
+    names = sorted({"".join(rnd.choices("EEEAAAIISSNNRRTTOOLLUUDCMPGBVHFQ ", k=rnd.randint(8, 22))) for _ in range(600)})
+    vocab = spark.createDataFrame([(n,) for n in names], "spelling string")
+    candidates = matching.candidate_pairs(matching._tokens(vocab, "spelling"), 80).count()
+    assert candidates < 0.06 * len(names) * (len(names) - 1) / 2
+
+
 def test_approx_similarity_pairs_subset_with_recall(spark):
     words = invented_vocabulary(300, seed=5)
     vocab = spark.createDataFrame([(w, 1) for w in words], "spelling string, n bigint")

@@ -1,8 +1,13 @@
 """Reports over a small folder of tables, recomputed with pandas from the tables they start from."""
 
+import math
+
+import numpy as np
 import pandas as pd
+import pytest
 
 from tamis import schema as S
+from tamis.operators import profile
 from tamis.plans import queries
 
 
@@ -67,3 +72,79 @@ def test_column_kinds_follow_the_cleaned_table(spark, monkeypatch):
     monkeypatch.setattr(queries, "cleaned_table", lambda *_: spark.createDataFrame([], "season string, n_sched double"))
     got = queries.select_columns_by_kind(spark, "unused").collect()
     assert [tuple(r) for r in got] == [("season", 1, False, "label"), ("n_sched", 2, True, "measure")]
+
+
+def test_distinct_profile_lists_all_values(spark, small_dir):
+    got = {r["column"]: r for r in queries.distinct_profile(spark, small_dir).collect()}
+    typed, cleaned = queries.typed_punctuality(spark, small_dir).toPandas(), queries.clean_punctuality_table(spark, small_dir).toPandas()
+    for table, columns in ((typed, S.LABEL_COLUMNS), (cleaned, ["year", "month"])):
+        for c in columns:
+            expected = [str(v) for v in sorted(table[c].dropna().unique())]
+            assert got[c]["values"] == expected and got[c]["n_distinct"] == len(expected)
+
+
+def test_distinct_values_of_an_empty_column(spark):
+    got = profile.distinct_values(spark.createDataFrame([(None, 10), (None, 9)], "a string, b int"), ["a", "b"]).collect()
+    assert [tuple(r) for r in sorted(got)] == [("a", 0, []), ("b", 2, ["9", "10"])]
+
+
+def test_grouped_box_figures(spark, small_dir):
+    rows = queries.clean_punctuality_table(spark, small_dir).toPandas()
+    got = {(r.group_by, r.group_value): r for r in queries.grouped_box_stats(spark, small_dir).collect()}
+    seen = 0
+    for by, value in (("season", "arr_all"), ("service", "cancellation_rate")):
+        for group, series in rows.groupby(by)[value]:
+            series = series.dropna().sort_values()
+            if len(series):
+                r, (q1, q2, q3) = got[by, group], np.percentile(series, [25, 50, 75])
+                inside = series[(series >= q1 - 1.5 * (q3 - q1)) & (series <= q3 + 1.5 * (q3 - q1))]
+                assert np.allclose([r.q1, r.median, r.q3, r.lower_whisker, r.upper_whisker], [q1, q2, q3, inside.min(), inside.max()])
+                assert (r.n, r.n_beyond) == (len(series), len(series) - len(inside))
+                seen += 1
+    assert seen == len(got)
+
+
+def test_late_deliveries(spark, small_dir):
+    lines = queries.stream_validate_deliveries(spark, small_dir).toPandas()
+    got = {r.delivery_id: r for r in queries.late_delivery_report(spark, small_dir).collect()}
+    assert set(got) == set(lines["delivery_id"])
+    for delivery, own in lines.groupby("delivery_id"):
+        accepted = own[own["accepted"]]
+        closed = pd.to_datetime(accepted["date"]).dt.to_period("M").dt.end_time.dt.ceil("D")
+        lags = [(r - c) // pd.Timedelta(days=1) for r, c in zip(accepted["received_at"], closed)]
+        r = got[delivery]
+        assert (r.lines, r.accepted_lines, r.months) == (len(own), len(accepted), accepted["date"].nunique())
+        assert (r.min_lag_days, r.max_lag_days) == (min(lags, default=None), max(lags, default=None))
+        assert r.late_lines == sum(lag > 90 for lag in lags)
+
+
+def export_lines(spark, folder, dates):
+    """Export files with made-up trains, one line for each date."""
+    lines = [";".join(S.EXPORT_HEADERS)] + [";".join([d, "National", f"Gare {k % 7}A", f"Halte {k % 6}B", "60", str(k)] + [""] * 20)
+                                            for k, d in enumerate(dates)]
+    (spark.createDataFrame([("a.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+     .write.parquet(f"{folder}/csv_export_lines.parquet"))
+
+
+def test_cleaning_job_from_export_files(spark, scratch):
+    export_lines(spark, scratch, ["2020-01", "02/2020"] * 40)
+    got = queries.clean_csv_export(spark, scratch).toPandas()
+    assert list(got.columns) == S.CLEANED_COLUMNS and sorted(got["n_sched"]) == list(range(80))
+    assert set(got["date"].astype(str)) == {"2020-01-01", "2020-02-01"}
+
+
+def test_unreadable_date_stops_the_job_from_export_files(spark, scratch):
+    export_lines(spark, scratch, ["2020-01"] * 40 + ["??"])
+    with pytest.raises(Exception, match=r"unreadable date: '\?\?'"):
+        queries.clean_csv_export(spark, scratch)
+
+
+def test_comparison_holds_the_figures_of_both_runs(spark, small_dir):
+    got = {r.metric: r for r in queries.compare_cleaning_runs(spark, small_dir).collect()}
+    report = {r.metric: r.value for r in queries.cleaning_audit_report(spark, small_dir).collect()}
+    after = queries.refresh_cleaned_table(spark, small_dir).toPandas()
+    assert all(math.isclose(r.before, report[m]) for m, r in got.items() if r.before is not None)
+    assert got["final_rows"].after == len(after) != got["final_rows"].before
+    assert math.isclose(got["dist__arr_all__median"].after, after["arr_all"].median())
+    assert math.isclose(got["completeness__dep_station"].after, after["dep_station"].notna().mean())
+    assert len([m for m in got if m.startswith("completeness__")]) == 29 and len([m for m in got if m.startswith("validity__")]) == 9
