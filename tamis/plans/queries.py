@@ -672,16 +672,21 @@ def delivery_validity_checks(spark, data_dir):
     return out
 
 
+def accepted_revisions(spark, data_dir):
+    """The typed delivery lines that validation accepts, each once."""
+    from tamis.streaming.deliveries import LINE_ID, typed_lines
+
+    revisions = spark.read.parquet(table_path(data_dir, "punctuality_revisions"))
+    return typed_lines(revisions.dropDuplicates(LINE_ID)).filter("accepted")
+
+
 def upsert_route_month_revisions(spark, data_dir):
     """Merge the latest accepted revision of each route-month into the typed export; written and read back."""
     from tamis.operators.upsert import upsert_latest
-    from tamis.streaming.deliveries import LINE_ID, VERSION_ORDER, typed_lines
+    from tamis.streaming.deliveries import VERSION_ORDER
 
-    target = cleaning_run(spark, data_dir).typed
-    revisions = spark.read.parquet(table_path(data_dir, "punctuality_revisions"))
-    updates = typed_lines(revisions.dropDuplicates(LINE_ID)).filter("accepted")
-    merged = upsert_latest(target, updates, S.MERGE_KEY, VERSION_ORDER, S.KEPT_COLUMNS,
-                           ["received_at", "delivery_id", "line_no"])
+    merged = upsert_latest(cleaning_run(spark, data_dir).typed, accepted_revisions(spark, data_dir), S.MERGE_KEY, VERSION_ORDER,
+                           S.KEPT_COLUMNS, ["received_at", "delivery_id", "line_no"])
     path = write_table(merged, scratch_path(spark, "merged-route-months"))
     return spark.read.parquet(path)
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tamis import schema as S
 from tamis.operators import matching
 from tamis.operators.forest import components_by_threshold, maximum_spanning_forest
-from tamis.plans.queries import cleaning_run, table_path
+from tamis.plans.queries import accepted_revisions, cleaning_run, table_path
 from tamis.runtime import checkpointed, scratch_path
-from tamis.streaming.deliveries import LINE_ID, typed_lines
 
 STRICTEST = 100
 
@@ -136,8 +135,7 @@ def dictionary_history(lines: DataFrame, threshold: int = matching.DEFAULT_THRES
 
 def station_dictionary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries of all monthly runs over the accepted delivery lines, kept in one table with a folder for each run."""
-    revisions = spark.read.parquet(table_path(data_dir, "punctuality_revisions"))
-    history = dictionary_history(typed_lines(revisions.dropDuplicates(LINE_ID)).filter("accepted"))
+    history = dictionary_history(accepted_revisions(spark, data_dir))
     path = scratch_path(spark, "station-dictionary-history")
     history.repartition("built_on").write.partitionBy("built_on").parquet(path)
     return spark.read.schema(history.schema).parquet(path).select(*history.columns)
