@@ -7,7 +7,6 @@ the hits that a filter as full as its slice gives by chance, and the language wi
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from tamis.llm.sampling import fold, labelled_sample
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _GRAM_BYTES = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -33,35 +31,42 @@ def _grams(text: str) -> np.ndarray:
 
 
 class LanguageFilter:
-    """``masks[cell]`` has bit k set if a sequence of ``languages[k]`` hashes to the cell."""
+    """The mask of a cell has the bit of each language that has a sequence in the cell.
+
+    ``masks[w]`` holds the bits of up to 64 languages for all cells, so any number of languages takes as many rows as needed.
+    """
 
     def __init__(self, languages: list[str], bits: int = 20):
-        if len(languages) > 64:
-            raise ValueError("a filter holds at most 64 languages")
         self.languages, self.shift = languages, np.uint64(64 - bits)
-        self.masks = np.zeros(1 << bits, np.uint8 if len(languages) <= 8 else np.uint64)
+        few = len(languages) <= 8
+        self.width = 8 if few else 64
+        self.masks = np.zeros((-(-len(languages) // self.width), 1 << bits), np.uint8 if few else np.uint64)
         self.chance = np.zeros(len(languages))
 
     def _cells(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed = grams * _MIX
         return mixed >> self.shift, (mixed ^ (mixed >> np.uint64(29))) * _MIX >> self.shift
 
+    def _bit(self, k: int) -> tuple[int, np.generic]:
+        """Row and bit of the ``k``-th language."""
+        return k // self.width, self.masks.dtype.type(1 << k % self.width)
+
     def add(self, k: int, grams: np.ndarray) -> None:
-        bit = self.masks.dtype.type(1 << k)
+        row, bit = self._bit(k)
         for cells in self._cells(grams):
-            self.masks[cells] |= bit
-        self.chance[k] = np.mean(self.masks & bit != 0) ** 2
+            self.masks[row][cells] |= bit
+        self.chance[k] = np.mean(self.masks[row] & bit != 0) ** 2
 
     def shares(self, text: str) -> np.ndarray:
         """For each language the share of the text's sequences that it holds, beyond chance."""
         first, second = self._cells(_grams(text))
-        found = self.masks[first] & self.masks[second]
-        hits = np.array([np.count_nonzero(found & found.dtype.type(1 << k)) for k in range(len(self.languages))])
-        return np.clip((hits / len(found) - self.chance) / (1 - self.chance), 0, 1)
+        found = [masks[first] & masks[second] for masks in self.masks]
+        hits = np.array([np.count_nonzero(found[row] & bit) for row, bit in map(self._bit, range(len(self.languages)))])
+        return np.clip((hits / len(first) - self.chance) / (1 - self.chance), 0, 1)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of all languages' hits; ``und`` and 0 without letters or model."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         shares = self.shares(text)
         best = int(np.argmax(shares))
@@ -91,7 +96,12 @@ def fit_language_filter(labelled: DataFrame, texts_per_language: int = 1500, gra
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, keep: list[str]) -> DataFrame:
-    """``keep`` columns with lang_pred and score, from whole texts; every row gives one row."""
+    """``keep`` columns with lang_pred and score, from whole texts; every row gives one row.
+
+    Kept columns of these two names are replaced.
+    """
+    keep = [c for c in keep if c not in ("lang_pred", "score")]
+
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = [model.predict(t) for t in part.pop("text")]
