@@ -30,6 +30,15 @@ _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+# Matches whose places are summed up together; a fold copies its list for each match, so long lists are built from blocks.
+_BLOCK = 256
+
+
+def _with(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """All leftmost matches that do not overlap, with their places; those with a short secret are dropped.
 
@@ -38,6 +47,7 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -48,9 +58,19 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
         return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).cast(_SPAN).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return (F.when(text.rlike(pattern), F.aggregate(parts, first, step, lambda done: done["spans"]))
-            .otherwise(F.array().cast(_SPAN)))
+    def follow(done: Column, block: Column) -> Column:
+        """Appends a block whose places count from its own start."""
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), s["rank"].alias("rank"), (s["end"] + done["at"]).alias("end"),
+            s["kind"].alias("kind"), s["value"].alias("value")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], moved).cast(_SPAN).alias("spans"))
+
+    def places(all_parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(all_parts), F.lit(_BLOCK)),
+                             lambda first: F.aggregate(F.slice(all_parts, first, F.lit(_BLOCK)), empty, step))
+        return F.aggregate(blocks, empty, follow, lambda done: done["spans"])
+
+    return F.when(text.rlike(pattern), _with(parts, places)).otherwise(F.array().cast(_SPAN))
 
 
 def fixed_format_spans(text: Column) -> Column:
@@ -107,11 +127,23 @@ def random_string_spans(text: Column, ratios: list[float], threshold: float) ->
 
 
 def scan_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5) -> DataFrame:
-    """``docs`` with ``base`` (fixed formats) and ``found`` (those and random strings apart from them) spans."""
+    """``docs`` with ``base`` (fixed formats) and ``found`` (those and random strings apart from them) spans.
+
+    Columns of these two names are replaced.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    spans = docs.withColumn("base", fixed_format_spans(text)).withColumn("_more", random_string_spans(text, ratios, threshold))
-    apart = F.filter("_more", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return spans.withColumn("found", F.array_sort(F.concat("base", apart))).drop("_more")
+    # A candidate is compared with the reach of each block of fixed-format spans, and with the spans of those it meets.
+    blocks = F.transform(F.when(F.size("base") > 0, F.sequence(F.lit(1), F.size("base"), F.lit(_BLOCK))), lambda first: _with(
+        F.slice("base", first, F.lit(_BLOCK)), lambda own: F.struct(
+            own[0]["start"].alias("start"), F.array_max(own["end"]).alias("end"), own.alias("spans"))))
+
+    def meet(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    apart = _with(F.coalesce(blocks, F.array()), lambda all_blocks: F.filter(
+        random_string_spans(text, ratios, threshold),
+        lambda s: ~F.exists(all_blocks, lambda block: meet(s, block) & F.exists(block["spans"], lambda b: meet(s, b)))))
+    return docs.withColumn("base", fixed_format_spans(text)).withColumn("found", F.array_sort(F.concat("base", apart)))
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,16 @@ def test_language_of_held_out_texts(spark):
     rows = [(i, text(lang), lang) for i in range(40) for lang in syllables] + [(99, None, "aa"), (98, "x", None)]
     model = language.fit_language_filter(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert all(model.predict(text(lang))[0] == lang for lang in syllables for _ in range(20))
-    assert [model.predict(t) for t in (None, "", "12 !")] == [("und", 0.0)] * 3
+    assert [model.predict(t) for t in (None, "", "12 !", "²½①")] == [("und", 0.0)] * 4
+
+
+def test_many_languages_share_a_filter():
+    rnd = random.Random(7)
+    words = {f"l{k:02}": ["".join(rnd.choices("abcdefghijklmnop", k=6)) for _ in range(40)] for k in range(70)}  # made-up languages
+    model = language.LanguageFilter(sorted(words))
+    for k, lang in enumerate(model.languages):
+        model.add(k, language._grams(" ".join(words[lang])))
+    assert all(model.predict(" ".join(rnd.choices(own, k=20)))[0] == lang for lang, own in words.items())
 
 
 def test_toxicity_sees_through_disguise_and_spares_exceptions():
@@ -49,6 +58,23 @@ def test_secret_formats_and_random_strings(spark):
         assert [(s.start, s.end) for s in got[i].found] == expected
 
 
+def test_fixed_formats_equal_plain_patterns(spark):
+    """Base spans of all kinds against Python's own search, on made-up texts with many matches side by side."""
+    rnd = random.Random(6)
+    parts = ["token=", "Api_Key: '", "secret ", "=", "passwd\"=\"", "AKIA", "A1" * 7, "B" * 13, "0a1b2c3d", "0" * 16, "xyz/+_.", " ", "é", "\n"]
+    texts = ["".join(rnd.choices(parts, k=rnd.choice([5, 40, 3000]))) for _ in range(60)] + [None, ""]
+    patterns = {"assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+                "access": (r"AKIA[A-Z0-9]+", 0, 18), "hex": (r"[0-9a-f]+", 0, 16)}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, found string")
+    for r in secrets.scan_secrets(docs, [1.0] * 67 * 67).collect():
+        expected = sorted((m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(patterns.values())
+                          for m in re.finditer(pattern, texts[r.doc_id] or "") if len(m[group]) >= least)
+        assert [(s.start, s.rank, s.end) for s in r.base] == expected
+        random_ones = [s for s in r.found if s.kind == "random"]
+        candidates = [m.span() for m in re.finditer(secrets.CANDIDATE, texts[r.doc_id] or "")]
+        assert [(s.start, s.end) for s in random_ones] == [c for c in candidates if all(c[1] <= a or b <= c[0] for a, _, b in expected)]
+
+
 def test_mix_meets_targets(spark):
     rnd = random.Random(4)
     rows = [(i, " ".join(["w"] * rnd.randint(0, 300)) if i % 9 else None, rnd.choice(["a", "b", "c", None]), 5) for i in range(400)]
