@@ -6,7 +6,7 @@ method then gives every shard an integer number of blocks: seats go to the highe
 so on. A shard's documents, in seeded order, form a line of words that is read from its start, a second time if the
 quota exceeds its length; what lies inside the quota is taken. So reruns agree, and at most one document per shard
 lies across the quota's end; a mix of whole documents takes or leaves it. Sources that aim at a few blocks only are
-dealt to common shards: each alone could get no block, together they keep their share.
+apportioned in blocks of one word, so that each of many small sources keeps its own weight.
 
 A null text has no words. An empty table gives no rows.
 """
@@ -24,7 +24,7 @@ from tamis.llm.staging import staged
 from tamis.runtime import join_sized
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Sources with a target below so many blocks are apportioned together.
+# Sources with a target below so many blocks are apportioned in single words.
 _FEW_BLOCKS = 8
 # Sources are dealt to so many chains, each of which carries over what whole documents add to their quotas.
 _CHAINS = 64
@@ -102,26 +102,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_sha
     sources = staged(order.withColumn("weight", weight), "sources")
     n_sources, words = sources.agg(F.count(F.lit(1)), F.coalesce(F.sum("source_size"), F.lit(0))).first()
     targets = staged(fill_targets(sources, min(total_share, max_repeats) * words, max_repeats), "targets")
-    small = F.col("target") < _FEW_BLOCKS * block_words
-    total, *pooled = targets.agg(F.sum("target"), *[
-        F.coalesce(F.sum(F.when(small, F.col(c))), F.lit(0)) for c in ("source_size", "_rows", "target")]).first()
-    # Small sources form one party, numbered from -1 downwards in ``_shard``.
-    size, rows, aim = (F.when(small, F.lit(v)).otherwise(F.col(c)) for c, v in (
-        ("source_size", pooled[0]), ("_rows", pooled[1]), ("target", round(pooled[2], 3))))
     parties = targets.select(
-        F.col("source").alias("_source"), "source_size", "target", small.alias("_small"),
-        F.when(~small, F.col("source")).alias("_party"), size.alias("_party_size"), aim.alias("_party_target"),
+        F.col("source").alias("_source"), F.col("source").alias("_party"), "source_size", "target",
+        (F.col("target") < _FEW_BLOCKS * block_words).alias("_small"),
         # Rows count as well as words, so that many texts without words are spread, too.
-        F.ceil(F.greatest(size, rows) / shard_words).alias("_shards"))
-    shard = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards"))
+        F.ceil(F.greatest("source_size", "_rows") / shard_words).alias("_shards"))
     dealt = (join_sized(sized, parties, sized["source"].eqNullSafe(parties["_source"]), "inner", n_sources)
-             .withColumn("_shard", F.when(F.col("_small"), -1 - shard).otherwise(shard)).drop("source"))
-    shards = staged(dealt.groupBy("_party", "_shard").agg(
+             .withColumn("_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards"))).drop("source"))
+    shards = staged(dealt.groupBy("_party", "_shard", "_small").agg(
         F.sum("size").alias("_words"),
-        (F.first("_party_target") * F.sum("size") / F.greatest(F.first("_party_size"), F.lit(1))).alias("_votes")), "shards")
-    seats = round((total or 0) / block_words)
-    quotas = (apportion(shards, "_votes", seats, ["_party", "_shard"])
-              .select(F.col("_party").alias("_p"), F.col("_shard").alias("_h"), "_words", (F.col("quota") * block_words).alias("_quota")))
+        (F.first("target") * F.sum("size") / F.greatest(F.first("source_size"), F.lit(1))).alias("_votes")), "shards")
+    large = shards.filter("not _small")
+    seats = round((large.agg(F.sum("_votes")).first()[0] or 0) / block_words)
+    # Among blocks of one word and as many seats as rounded votes, the method gives every party its rounded votes.
+    quotas = (apportion(large, "_votes", seats, ["_party", "_shard"]).withColumn("quota", F.col("quota") * block_words)
+              .unionByName(shards.filter("_small").withColumn("quota", F.round("_votes").cast("long")))
+              .select(F.col("_party").alias("_p"), F.col("_shard").alias("_h"), "_words", F.col("quota").alias("_quota")))
     line = Window.partitionBy("_party", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = dealt.withColumn("_before", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     joined = placed.join(quotas, placed["_party"].eqNullSafe(quotas["_p"]) & (placed["_shard"] == quotas["_h"]))
@@ -169,12 +165,14 @@ def _round_to_documents(taken: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row for every reading of a document, with the columns of ``docs``.
 
-    A document taken twice gives two rows. Every row has its whole text. Documents without words are not part of a mix.
+    A document taken twice gives two rows, which lie apart: rows are dealt to partitions by document and reading. Every row
+    has its whole text. Documents without words are not part of a mix.
     """
     taken = mix_sources(docs, **options, whole_documents=True).filter("taken > 0").select(
-        F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("_readings"))
-    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
-            .withColumn("_reading", F.explode(F.sequence(F.lit(1), F.col("_readings")))).select(*docs.columns))
+        F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))).alias("_reading"))
+    most = options.get("max_repeats", 2)
+    readings = docs.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(most)))).hint("merge")
+    return readings.join(taken, (F.col("doc_id") == F.col("_id")) & (F.col("_again") == F.col("_reading"))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -112,12 +112,23 @@ def test_rows_without_words_are_spread(spark):
     assert len(tasks) == 400 and tasks.value_counts().max() < 200
 
 
-def test_tiny_sources_keep_their_joint_share(spark):
-    docs = spark.range(600).selectExpr(
-        "id AS doc_id", "repeat('w ', if(id < 300, 15, 40)) AS text", "if(id < 300, concat('host', id), 'large') AS source")
-    got = mixing.mix_sources(docs).toPandas()
-    tiny = got[got["source_size"] == 15]
-    assert len(tiny) == 300 and abs(tiny["taken"].sum() - tiny["target"].sum()) <= 64
+def test_small_sources_keep_their_own_weights(spark):
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('w ', 100) AS text", "concat('host', id % 300) AS source")
+    got = mixing.mix_sources(docs, whole_documents=False).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    totals = got.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert totals["target"].round().value_counts().to_dict() == {400: 100, 167: 100, 333: 100}
+    assert (totals["taken"] - totals["target"]).abs().max() <= 1
+
+
+def test_two_readings_of_a_document_lie_apart(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('d', id, repeat(' w', 50)) AS text", "concat('s', id % 3) AS source")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = mixing.mixed_documents(docs, block_words=10).select("doc_id", F.spark_partition_id().alias("task")).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    twice = rows.groupby("doc_id")["task"].agg(["size", "nunique"]).query("size == 2")
+    assert len(twice) > 20 and (twice["nunique"] == 2).mean() > 0.7
 
 
 def test_seats_go_to_highest_quotients(spark):
