@@ -4,7 +4,8 @@ A text is the set of its word shingles. 240 minima of hashes stand for the set:
 bits of each are kept, packed into eight integers. Documents that share a band key are candidates; comparing the packed
 bits estimates their similarity, corrected for bits that agree by chance, and discards pairs far below the threshold.
 A second small sketch, the parity of the shingles in each of 1024 cells, gives a lower bound of how many shingles
-differ and discards pairs that certainly miss the threshold. The others are confirmed on the full sets.
+differ and discards pairs that certainly miss the threshold. Sets that would crowd these cells have a finer sketch that
+grows with them, so that long texts from one template are told apart, too. The others are confirmed on the full sets.
 
 Large groups of similar documents are not expanded into all pairs. Documents with equal sets are one vertex. In each
 round every document is compared with the most similar of its bands' hubs only, as long as that links many; then pairs
@@ -37,6 +38,8 @@ _BITS = [f"bits{k}" for k in range(_WORDS)]
 _CELLS = 1024
 _ODD = [f"odd{k}" for k in range(_CELLS // 64)]
 _SKETCH = [*_BITS, *_ODD, "size"]
+# Sets beyond this size have a finer parity sketch, with at least so many cells for each member.
+_CROWDED, _CELLS_PER_MEMBER = 512, 1.4
 
 
 def minima(members: np.ndarray) -> np.ndarray:
@@ -71,28 +74,55 @@ def estimated_similarity(left: str, right: str) -> Column:
     return 1 - differ / (_MINIMA * 0.75)
 
 
-def parity(members: np.ndarray) -> np.ndarray:
-    """For each of 1024 cells whether an odd number of members falls into it, as packed bits."""
-    odd = np.bincount((members & np.uint64(_CELLS - 1)).astype(np.int64), minlength=_CELLS) & 1
+def parity(members: np.ndarray, cells: int = _CELLS) -> np.ndarray:
+    """For each cell whether an odd number of members falls into it, as packed bits; ``cells`` is a power of two."""
+    odd = np.bincount((members & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _fine_parity(members: np.ndarray) -> list[int] | None:
+    """The sketch of a large set; null for others."""
+    if len(members) <= _CROWDED:
+        return None
+    return parity(members, 1 << int(len(members) * _CELLS_PER_MEMBER).bit_length()).tolist()
+
+
+def _fine_difference(left: Column, right: Column) -> Column:
+    """Cells of two fine sketches that differ, 0 if a set has none.
+
+    Joining the halves of a sketch gives that of half as many cells. Sets that may be linked differ by one halving at most.
+    """
+    def halved(x: Column) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+
+    def differ(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+    a, b = F.size(left), F.size(right)
+    return F.coalesce(F.when(a == b, differ(left, right)).when(a == 2 * b, differ(halved(left), right))
+                      .when(b == 2 * a, differ(left, halved(right))), F.lit(0))
+
+
 def may_reach(left: str, right: str, percent: int) -> Column:
     """False only if the sets behind two sketches certainly share less than ``percent`` of their union.
 
     Every cell whose parity differs holds at least one shingle that only one of the sets has.
     """
-    differ = F.lit(0)
+    coarse = F.lit(0)
     for name in _ODD:
-        differ += F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")))
+        coarse += F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")))
     a, b = F.col(f"{left}.size"), F.col(f"{right}.size")
-    return F.greatest(differ, F.abs(a - b)) * (100 + percent) <= (a + b) * (100 - percent)
+    allowed = (a + b) * (100 - percent)
+    # The fine sketches are only looked at where the coarse ones leave a pair.
+    return ((F.greatest(coarse, F.abs(a - b)) * (100 + percent) <= allowed)
+            & (_fine_difference(F.col(f"{left}.fine"), F.col(f"{right}.fine")) * (100 + percent) <= allowed))
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, sketch, bands) of each text; the last three are null for empty sets."""
     types = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
-             ("sketch", pa.struct([(b, pa.int64()) for b in _SKETCH])), ("bands", pa.list_(pa.int64()))]
+             ("sketch", pa.struct([*[(b, pa.int64()) for b in _SKETCH], ("fine", pa.list_(pa.int64()))])), ("bands", pa.list_(pa.int64()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,12 +134,12 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                     least = minima(members)
                     row |= {"set_id": hashlib.blake2b(members.tobytes(), digest_size=16).digest(),
                             "sketch": dict(zip(_SKETCH, [*pack_bits(least).view(np.int64).tolist(),
-                                                         *parity(members).tolist(), len(members)])),
+                                                         *parity(members).tolist(), len(members)])) | {"fine": _fine_parity(members)},
                             "bands": band_keys(least).view(np.int64).tolist()}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(types))
 
-    sketch = ", ".join(f"{b}: bigint" for b in _SKETCH)
+    sketch = ", ".join([*[f"{b}: bigint" for b in _SKETCH], "fine: array<bigint>"])
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id long, n_shingles long, set_id binary, sketch struct<{sketch}>, bands array<long>")
 

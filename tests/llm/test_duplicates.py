@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tamis.llm import exact_dedup, fingerprint, near_dedup, repeats
 
@@ -56,6 +57,25 @@ def test_near_groups_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_long_texts_from_a_template_are_told_apart(spark):
+    """40 made-up texts share 3,000 of about 3,500 words: 75 % alike. Few of their pairs may need their texts compared."""
+    common = [f"w{k}" for k in range(3000)]
+    texts = [" ".join([*common, *[f"d{i}x{k}" for k in range(440 + 3 * i)]]) for i in range(40)] + [" ".join([*common, *["y" + str(k) for k in range(n)]]) for n in (500, 520)]
+    sketches = near_dedup.signatures(frame(spark, list(enumerate(texts))), 1).select("doc_id", "sketch")
+    a, b = (sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    left = {tuple(r) for r in a.join(b, F.col("a") < F.col("b")).filter(near_dedup.may_reach("sketch_a", "sketch_b", 80)).select("a", "b").collect()}
+    assert (40, 41) in left and len(left) < 0.05 * 42 * 41 / 2
+
+
+def test_sketches_never_exclude_similar_sets(spark):
+    """Pairs just above the threshold whose sketches have different numbers of cells."""
+    texts = [" ".join(f"w{k}" for k in range(n)) for size in (600, 731, 1462, 2925, 5851) for n in (size - size // 10, size + size // 10)]
+    sketches = near_dedup.signatures(frame(spark, list(enumerate(texts))), 1).select("doc_id", "sketch")
+    a, b = (sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    reach = a.join(b, F.col("a") < F.col("b")).filter(near_dedup.may_reach("sketch_a", "sketch_b", 80)).select("a", "b").collect()
+    assert {(k, k + 1) for k in range(0, 10, 2)} <= {tuple(r) for r in reach}
+
+
 def test_repeated_strings_removed(spark):
     rows, length = invented(3), 40
     data = {i: (t or "").encode() for i, t in rows}
