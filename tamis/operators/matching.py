@@ -117,7 +117,8 @@ def similarity_pairs(vocab: DataFrame, threshold: int = DEFAULT_THRESHOLD, col:
     """
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be in (0, 100]")
-    tok = _tokens(vocab, col)
+    # Many keys are made of each spelling, so even a small vocabulary is spread over all cores.
+    tok = checkpointed(_tokens(vocab.select(col).repartition(vocab.sparkSession.sparkContext.defaultParallelism, col), col))
     return _verify(candidate_pairs(tok, threshold), tok, threshold)
 
 
