@@ -232,12 +232,17 @@ class CleaningRun:
         return self.spark.read.parquet(path)
 
     # ---- repairs ----------------------------------------------------------------------------------
+    @property
+    def station_bound(self) -> int | None:
+        """A proven bound on the names in a station column, null included; None if one keeps its raw values."""
+        return self.dictionary_sizes[1] + 1 if set(S.STATION_COLUMNS) <= set(self.station_columns) else None
+
     @cached_property
     def route_bound(self) -> int | None:
         """A proven bound on the number of routes: distinct canonical names squared, or the counted
         number of routes when that bound is too loose for broadcasting."""
-        names = self.dictionary_sizes[1] + 1
-        if names * names <= broadcast_rows(len(S.ROUTE) + len(S.COUNT_COLUMNS), len(S.ROUTE)):
+        names = self.station_bound
+        if names and names * names <= broadcast_rows(len(S.ROUTE) + len(S.COUNT_COLUMNS), len(S.ROUTE)):
             return names * names
         return self.canonical.select(*S.ROUTE).distinct().count()
 
