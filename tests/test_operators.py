@@ -284,3 +284,13 @@ def test_approx_distinct_within_tolerance(spark):
     est = {r.column: r.n_distinct_est for r in profile.approx_distinct(df).collect()}
     for col, exact in (("a", 1000), ("b", 37), ("c", len({float(i % 4000) for i in range(20000) if i % 5}))):
         assert abs(est[col] - exact) <= 0.05 * exact
+
+
+def test_blocks_of_any_size_give_all_similar_pairs(spark, monkeypatch):
+    # Names made up for the test; a small matrix cuts them into many blocks.
+    words = invented_vocabulary(200, seed=3) + ["A" * 300, "A" * 299 + "B"]
+    vocab = spark.createDataFrame([(w,) for w in words], "spelling string")
+    monkeypatch.setattr(matching, "_BLOCK_CELLS", 20000)
+    assert matching._blocks(len(words), 400) > 3
+    pairs = [tuple(r) for r in matching.similarity_pairs(vocab).collect()]
+    assert len(pairs) == len(set(pairs)) and set(pairs) == similar_pairs(words)
