@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tamis import schema as S
 from tamis.operators import matching
-from tamis.operators.forest import components_by_threshold, maximum_spanning_forest
+from tamis.operators.forest import components_by_threshold, maximum_spanning_forest, thinned
 from tamis.plans.queries import accepted_revisions, cleaning_run, table_path
 from tamis.runtime import checkpointed, scratch_path
 
@@ -25,7 +25,7 @@ def reviewed_pairs(reviews: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def merges_by_threshold(pairs: DataFrame, lowest: int) -> DataFrame:
     """(threshold, spelling, cluster) of every spelling that is merged at a threshold from ``lowest`` to 100."""
-    forest = maximum_spanning_forest(pairs, "score")
+    forest = maximum_spanning_forest(thinned(pairs, "score"), "score")
     found = components_by_threshold(forest, F.sequence(F.lit(lowest), F.col("score")))
     return found.select("threshold", F.col("vertex").alias("spelling"), F.col("component").alias("cluster"))
 
@@ -121,7 +121,7 @@ def dictionary_history(lines: DataFrame, threshold: int = matching.DEFAULT_THRES
     for x in "ab":
         pairs = pairs.join(first.select(F.col("spelling").alias(x), F.col("first").alias(f"first_{x}")), x)
     # The earliest link is the strongest.
-    forest = maximum_spanning_forest(pairs.withColumn("level", -F.greatest("first_a", "first_b")), "level")
+    forest = maximum_spanning_forest(thinned(pairs.withColumn("level", -F.greatest("first_a", "first_b")), "level"), "level")
     clusters = components_by_threshold(forest, F.sequence(-F.col("level"), F.lit(last))).select(
         F.col("threshold").alias("run"), F.col("vertex").alias("spelling"), "component")
     placed = (spellings.join(clusters, ["run", "spelling"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tamis.functions.similarity import pair_score
 from tamis.operators import cleaning, explore, matching, profile, repair
+from tamis.operators.forest import thinned
 
 ROUTE = ["dep_station", "arr_station"]
 
@@ -294,3 +295,13 @@ def test_blocks_of_any_size_give_all_similar_pairs(spark, monkeypatch):
     assert matching._blocks(len(words), 400) > 3
     pairs = [tuple(r) for r in matching.similarity_pairs(vocab).collect()]
     assert len(pairs) == len(set(pairs)) and set(pairs) == similar_pairs(words)
+
+
+def test_thinned_edges_connect_the_same_at_every_threshold(spark):
+    rnd = random.Random(4)
+    edges = [(f"v{rnd.randrange(60)}", f"w{rnd.randrange(60)}", rnd.randint(80, 100)) for _ in range(900)]
+    few = [tuple(r) for r in thinned(spark.createDataFrame(edges, "a string, b string, score int").coalesce(1), "score", batch=100).collect()]
+    names = sorted({v for a, b, _ in edges for v in (a, b)})
+    assert len(few) < len(names)
+    for t in range(80, 101):
+        assert components(names, [e[:2] for e in few if e[2] >= t]) == components(names, [e[:2] for e in edges if e[2] >= t])
