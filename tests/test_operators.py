@@ -28,6 +28,18 @@ def test_duplicate_copies_counts_surplus(spark):
     assert sorted(tuple(r) for r in copies) == [("a", None), ("a", None)]
 
 
+@pytest.mark.parametrize("most", [1000, 0])
+def test_only_rows_that_may_be_repeated_are_shuffled(spark, monkeypatch, most):
+    # A null hashes to nothing, so the last two rows share their hash and still differ.
+    rows = [(str(i), "x") for i in range(50)] + [("7", "x")] * 3 + [("a", None), (None, "a")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    monkeypatch.setattr(cleaning, "broadcast_rows", lambda columns: most)
+    once, rest = cleaning._split_by_repetition(df, df.columns)
+    assert (once.count(), rest.count()) == (49, 6) if most else once is None
+    assert sorted(map(str, cleaning.drop_exact_duplicates(df).collect())) == sorted(map(str, df.distinct().collect()))
+    assert [tuple(r) for r in cleaning.duplicate_copies(df).collect()] == [("7", "x")] * 3
+
+
 def test_require_non_null_keeps_present_junk(spark):
     df = spark.createDataFrame([("abc", "x"), (None, "y"), ("0", None)], "n_sched string, other string")
     assert sorted(r[0] for r in cleaning.require_non_null(df, ["n_sched"]).collect()) == ["0", "abc"]
