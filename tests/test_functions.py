@@ -28,6 +28,11 @@ def test_parse_decimal_columns_matches_expression(spark):
     assert [tuple(r) for r in staged] == [(6.5, None), (None, 1000.0), (None, -4.0)]
 
 
+def test_numbers_that_need_no_trimming_parse_as_others_do(spark):
+    data = ["6,5", "7.", ",5", ".", "1,2,3", "-0", "12\n", "12\x85", "\u300012", "١٢", "", "1_0", "+-1"]
+    assert values(spark, data, parse_decimal) == [6.5, 7.0, 0.5, None, None, 0.0, 12.0, 12.0, 12.0, None, None, None, None]
+
+
 def test_parse_month_date_layouts(spark):
     data = ["2018-01", "2018-1", "01/2019", "2019/3", "2018-01-15", "02/28/2019", "28/02/2019", " 2020-07 ", None]
     got = values(spark, data, lambda c: parse_month_date(c, on_error="null"))
