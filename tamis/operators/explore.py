@@ -178,7 +178,8 @@ def box_stats(df: DataFrame, value: str, by: str | None = None, group_rows: int
     furthest values within 1.5 IQR of the quartiles, and n_beyond, the number of values outside the whiskers.
 
     Exact quartiles first, then one pass for whiskers and values beyond. ``group_rows`` is a proven bound on the number of
-    groups. Without ``by`` there is always one row; its n is 0 if there are no values.
+    groups; without it they are counted, so that the values of a few large groups never meet in one task to be sorted.
+    Without ``by`` there is always one row; its n is 0 if there are no values.
     """
     group = F.col(by).cast("string") if by else F.lit("all")
     vals = df.select(group.alias("g"), F.col(value).cast("double").alias("v")).filter("g is not null and v is not null")
@@ -186,7 +187,7 @@ def box_stats(df: DataFrame, value: str, by: str | None = None, group_rows: int
     q = checkpointed(q)
     reach = (F.col("q3") - F.col("q1")) * 1.5
     fences = q.select("g", (F.col("q1") - reach).alias("lo"), (F.col("q3") + reach).alias("hi"))
-    whiskers = join_sized(vals, fences, "g", "inner", group_rows if by else 1).groupBy("g").agg(
+    whiskers = join_sized(vals, fences, "g", "inner", q.count() if group_rows is None else group_rows).groupBy("g").agg(
         F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("upper_whisker"),
         F.count_if((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))).alias("n_beyond"))

@@ -153,6 +153,21 @@ def test_box_stats_whiskers(spark):
     assert (b.q1, b.median, b.q3, b.lower_whisker, b.upper_whisker, b.n_beyond) == (2.0, 3.0, 4.0, 1.0, 4.0, 1)
 
 
+def test_box_stats_of_few_groups_sorts_no_values(spark):
+    """A group's values are compared with its fences where they are, not gathered in one task."""
+    df = spark.range(3000).selectExpr("if(id % 3 = 0, 'a', 'b') as g", "cast(id as double) as v")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stats = explore.box_stats(df, "v", "g")
+        plan = stats._jdf.queryExecution().executedPlan().toString()
+        got = {r.g: (r.n, r.lower_whisker, r.upper_whisker, r.n_beyond) for r in stats.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
+    assert got == {"a": (1000, 0.0, 2997.0, 0), "b": (2000, 1.0, 2999.0, 0)}
+
+
 def test_density_scale(spark):
     vals = [float(v) for v in range(50)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
