@@ -95,3 +95,11 @@ def test_ratios_and_row_sum(spark):
     assert [r[0] for r in df.select(complement_ratio("a", "b")).collect()] == [None, 0.5, None]
     df2 = spark.createDataFrame([(1.0, None), (None, None), (2.5, 3.0)], "p double, q double")
     assert [r[0] for r in df2.select(row_sum(["p", "q"])).collect()] == [1.0, 0.0, 5.5]
+
+
+def test_number_columns_share_one_parser(spark):
+    """The generated code doesn't grow with the number of columns: too large a method is never compiled."""
+    df = spark.createDataFrame([("1,5", " 2 ", "-")], "a string, b string, c string")
+    parsed = parse_decimal_columns(df, df.columns)
+    assert tuple(parsed.first()) == (1.5, 2.0, None)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
