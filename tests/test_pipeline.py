@@ -3,9 +3,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tamis import schema as S
 from tamis.plans import queries as q
+from tamis.plans.model import FEATURES, predict_delay_category, train_delay_classifier
 from tamis.plans.rail import CleaningRun
 from tamis.sources.export import read_export
 
@@ -91,3 +93,19 @@ def test_held_out_accuracy(spark, small_dir):
     acc = (pred["delay_category"] == pred["predicted_category"]).mean()
     base = pred["delay_category"].value_counts(normalize=True).max()
     assert len(pred) > 100 and acc > base
+
+
+def test_classifier_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(month):
+        read.add(1)
+        return month
+
+    rows = spark.range(200).select(
+        counted((F.col("id") % 12 + 1).cast("int")).alias("month"), *[F.col("id").cast("double").alias(c) for c in FEATURES[1:]],
+        F.lit("NATIONAL").alias("service"), F.when(F.col("id") < 70, "early").when(F.col("id") < 130, "slight").otherwise("severe").alias("delay_category"))
+    model, back = train_delay_classifier(rows, num_trees=3, max_depth=3)
+    assert read.value == 200
+    assert predict_delay_category(model, back, rows).filter("predicted_category <> delay_category").count() <= 10
