@@ -103,3 +103,20 @@ def test_number_columns_share_one_parser(spark):
     parsed = parse_decimal_columns(df, df.columns)
     assert tuple(parsed.first()) == (1.5, 2.0, None)
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_rows_without_unusual_characters_are_only_cast(spark):
+    texts = ["1,5", " 2 ", "-", "+.5", "5.", ".", "1,234.5", "1 2", "1e3", "5d", "0x1p3", "inf", "\u00a07", "8\x01", "9\n", "-0", "", None]
+    df = spark.createDataFrame([(a, b) for a in texts for b in ("3", "x")], "a string, b string")
+    parsed = parse_decimal_columns(df.withColumn("one", parse_decimal("a")), ["a", "b"])
+    assert all(r.a == r.one for r in parsed.collect())
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE(concat_ws" in plan
+
+
+def test_usual_months_are_cast(spark):
+    texts = ["2018-01", "2018-1", "01/2019", " 2018-02", "2018-13", "2018-00", "2018-01\n", "9999-12", "2018-02-30", "3/25/2019", "2018", None]
+    df = spark.createDataFrame([(t,) for t in texts], "a string").withColumn("one", parse_month_date("a", on_error="null"))
+    parsed = parse_month_date_column(df, "a", on_error="null")
+    assert [r.a for r in parsed.collect()] == [r.one for r in parsed.collect()]
+    assert "cast(a" in parsed._jdf.queryExecution().optimizedPlan().toString()
